@@ -34,6 +34,12 @@ def touch(spark: SparkSession, path: str) -> None:
     store.create(location, False).close()
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run has written."""
+    store, location = _locate(spark, own_folder)
+    store.delete(location, True)
+
+
 def remove_on_exit(spark: SparkSession, new_folder: str) -> None:
     """Create a folder that is removed again when this Spark application shuts down."""
     store, location = _locate(spark, new_folder)

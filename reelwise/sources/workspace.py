@@ -7,6 +7,10 @@ its true size. Each run works in a new folder of its own, which goes away when t
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,8 @@ from reelwise.sources import filesystem
 
 _run_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +52,29 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, name)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _stored_at[table] = path
+    _temporary.get([]).append(table)
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Free the space of a table that ``store`` returned and that nothing reads any more."""
+    filesystem.remove(table.sparkSession, _stored_at.pop(table))
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Discard what this thread stores inside the block at its end, so that a long-running query does not grow."""
+    tables = []
+    outer = _temporary.set(tables)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for table in tables:
+            if table in _stored_at:
+                discard(table)
 
 
 def with_row_ids(stored: DataFrame) -> DataFrame:

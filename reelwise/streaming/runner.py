@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelwise.session import session_settings
+from reelwise.sources.workspace import store, temporary_tables
 
 # State grows with the events seen, so it is kept on disk rather than on the executors' heaps.
 _STATE_ON_DISK = {
@@ -33,12 +34,9 @@ def start(
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/progress").trigger(**trigger)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        # Caching runs the batch in full, and only once, however many tables it feeds or skips.
-        try:
-            batch.persist().count()
-            write(batch, f"batch{number}")
-        finally:
-            batch.unpersist()
+        # Storing runs the batch in full, and only once, however many tables it feeds or skips.
+        with temporary_tables():
+            write(store(batch, "batch"), f"batch{number}")
 
     with session_settings(rows.sparkSession, _STATE_ON_DISK):
         return writer.foreachBatch(write_batch).start()
