@@ -1,5 +1,7 @@
 """Arithmetic on scores and list positions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from reelwise.defaults import MAX_STARS, PRIOR_RATINGS, TIE_DIGITS
 
 def comparable(score: Column | str) -> Column:
     """The score at the precision at which ranks and ties are decided."""
-    return F.round(score, TIE_DIGITS)
+    # Spark's round goes through a decimal string for every double, which would dominate a large ranking.
+    return F.rint((F.col(score) if isinstance(score, str) else score) * 10.0**TIE_DIGITS) / 10.0**TIE_DIGITS
 
 
 def best_first(score: Column | str, tie_breaker: str = "movie_id") -> list[Column]:
@@ -56,6 +59,12 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(100.0 * part, whole)
 
 
+def column_sum(terms: Sequence[Column]) -> Column:
+    """The sum of many expressions, nested in halves so that the expression tree stays shallow."""
+    half = len(terms) // 2
+    return column_sum(terms[:half]) + column_sum(terms[half:]) if half else terms[0]
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of numbers."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -6,18 +6,19 @@ tree's last splits and its leaf values use exact residuals; its upper splits use
 few trees still growing ahead of it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 
 import numpy as np
 
-from reelwise.models.base import Model, best_constant, response
-from reelwise.models.training import Moments, TrainingSet, Trial, fitted_rows
+from reelwise.models.base import best_constant, response
+from reelwise.models.binning import CODE_VALUES, Binning, fit_binnings
+from reelwise.models.training import TrainingSet, Trial, fitted_rows
+from reelwise.models.trees import NODE, BoostedTrees, Tree, descend, summed_outputs
 from reelwise.operators.blocks import Block
 
-_BINS = 64
 # The blocks' running predictions are brought up to date and cached anew after this many passes.
 _PASSES_PER_REFRESH = 10
 
@@ -33,61 +34,20 @@ class BoostingSettings:
     min_split_rows: int = 2
 
 
-# A tree is complete, with its nodes numbered level by level. A row goes right if its value exceeds
-# ``threshold``, which is the upper edge of ``bin``. A node that is not split sends every row left.
-_NODE = np.dtype([("feature", np.int32), ("bin", np.uint8), ("threshold", float), ("gain", float)])
-Tree = tuple[np.ndarray, np.ndarray]
-
-
-@dataclass(frozen=True)
-class BoostedTrees(Model):
-    """A constant plus trees, each as its nodes and leaf values. ``fills`` replace missing inputs."""
-
-    fills: np.ndarray
-    constant: float
-    trees: list[Tree]
-    classifies: bool
-
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        return response(self.constant + _outputs(self.trees, self._columns(inputs), "threshold"), self.classifies)
-
-    def ceiling(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        total = np.full(len(low), self.constant)
-        low, high = self._columns(low), self._columns(high)
-        for nodes, leaves in self.trees:
-            best = leaves[:, None]
-            while len(best) > 1:
-                level = nodes[len(best) // 2 - 1 : len(best) - 1]
-                left = np.where(low[level["feature"]] <= level["threshold"][:, None], best[0::2], -np.inf)
-                right = np.where(high[level["feature"]] > level["threshold"][:, None], best[1::2], -np.inf)
-                best = np.maximum(left, right)
-            total += best[0]
-        return response(total, self.classifies)
-
-    def importances(self) -> np.ndarray:
-        """Each feature's share of the reduction in squared residuals over all splits."""
-        splits = np.concatenate([nodes for nodes, _ in self.trees])
-        gains = np.bincount(splits["feature"], splits["gain"], len(self.fills))
-        return gains / (gains.sum() or 1.0)
-
-    def _columns(self, inputs: np.ndarray) -> np.ndarray:
-        return _filled_columns(inputs, self.fills)
-
-
 def fit_boosted_trees(data: TrainingSet, trials: Sequence[Trial]) -> list[BoostedTrees]:
     """Fit one model per trial, with ``BoostingSettings``. Trials that differ only in length share their trees."""
     wanted = [(BoostingSettings(**trial.settings), trial.left_out) for trial in trials]
-    fills = {left_out: data.moments[left_out].scaler.mean for _, left_out in wanted}
-    edges = _bin_edges(data, fills)
+    binnings = fit_binnings(data, (trial.left_out for trial in trials))
     fits = {}
     for settings, left_out in sorted(wanted, key=lambda pair: pair[0].trees):
-        fit = _BoostingFit(settings, left_out, data.moments[left_out], edges[left_out], data.classifies)
-        fits[replace(settings, trees=0), left_out] = fit
-    _grow(data, list(fits.values()), fills, edges)
+        constant = best_constant(data.moments[left_out].label_mean, data.classifies)
+        fits[replace(settings, trees=0), left_out] = _BoostingFit(settings, left_out, constant, binnings[left_out])
+    _grow(data, list(fits.values()), binnings)
 
     def model(settings: BoostingSettings, left_out: int | None) -> BoostedTrees:
         fit = fits[replace(settings, trees=0), left_out]
-        return BoostedTrees(data.features, fills[left_out], fit.constant, fit.trees[: settings.trees], data.classifies)
+        trees = fit.trees[: settings.trees]
+        return BoostedTrees(data.features, binnings[left_out].fills, fit.constant, trees, data.classifies)
 
     return [model(*pair) for pair in wanted]
 
@@ -95,47 +55,54 @@ def fit_boosted_trees(data: TrainingSet, trials: Sequence[Trial]) -> list[Booste
 class _BoostingFit:
     """One model on its way: the finished ``trees``, and the nodes so far of those still ``growing``."""
 
-    def __init__(self, settings: BoostingSettings, left_out: int | None, moments: Moments, edges: list, classifies: bool):
-        self.settings, self.left_out = settings, left_out
-        self.constant = best_constant(moments.label_mean, classifies)
+    def __init__(self, settings: BoostingSettings, left_out: int | None, constant: float, binning: Binning):
+        self.settings, self.left_out, self.constant = settings, left_out, constant
         self.trees: list[Tree] = []
         self.growing: list[np.ndarray] = []
-        splits = [(feature, i, edge, 0.0) for feature, own in enumerate(edges) for i, edge in enumerate(own)]
-        self._splits = np.array([*splits, (0, 255, np.inf, 0.0)], dtype=_NODE)
+        self._binning, self._splits = binning, binning.splits()
 
     def start_tree(self) -> None:
         """Let the next tree join those that are growing."""
         if len(self.trees) + len(self.growing) < self.settings.trees:
-            self.growing.append(np.empty(0, dtype=_NODE))
+            self.growing.append(np.empty(0, dtype=NODE))
 
-    def add_levels(self, sums_by_tree: Sequence[np.ndarray]) -> None:
-        """Split the lowest nodes of every growing tree where that reduces the squared residuals most."""
+    def add_levels(self, histograms: Sequence[np.ndarray]) -> None:
+        """Split the lowest nodes of every growing tree, and give a tree that is deep enough its leaf values."""
         unfinished = []
-        for nodes, sums in zip(self.growing, sums_by_tree, strict=True):
-            whole, right = sums[..., -1:], sums.copy()
-            right[..., -1] = 0
-            left = whole - right
-            gain = sum(sign * side[1] ** 2 / np.maximum(side[0], 1) for sign, side in ((1, left), (1, right), (-1, whole)))
-            gain[(left[0] == 0) | (right[0] == 0) | (whole[0] < self.settings.min_split_rows) | (gain < 1e-12)] = -1
-            gain[:, -1] = 0
-            # At single precision, splits that are equally good stay equal whatever the order of the sums.
-            each, best = np.arange(len(gain)), gain.astype(np.float32).argmax(axis=1)
-            level = self._splits[best]
-            level["gain"] = gain[each, best]
+        for nodes, own in zip(self.growing, histograms, strict=True):
+            level, (_, residual, curvature) = self._best_splits(own)
             nodes = np.concatenate([nodes, level])
             if len(nodes) < 2**self.settings.depth - 1:
                 unfinished.append(nodes)
-                continue
-            _, residual, curvature = np.stack([left[:, each, best], right[:, each, best]], axis=-1).reshape(3, -1)
-            self.trees.append((nodes, self.settings.rate * residual / np.where(curvature > 1e-9, curvature, np.inf)))
+            else:
+                newton_steps = residual / np.where(curvature > 1e-9, curvature, np.inf)
+                self.trees.append((nodes, self.settings.rate * newton_steps))
         self.growing = unfinished
 
+    def _best_splits(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The splits that reduce the squared residuals most, and the three sums of each of their children."""
+        whole, right = histograms[0].sum(axis=-1, keepdims=True), self._binning.right_sums(histograms)
+        left = whole - right
+        gain = _explained(left) + _explained(right) - _explained(whole)
+        gain[(left[0] == 0) | (right[0] == 0) | (whole[0] < self.settings.min_split_rows) | (gain < 1e-12)] = 0
+        # At single precision, splits that are equally good stay equal whatever the order of the sums.
+        each, best = np.arange(len(gain)), gain.astype(np.float32).argmax(axis=1)
+        level = self._splits[best]
+        level["gain"] = gain[each, best]
+        return level, np.stack([left[:, each, best], right[:, each, best]], axis=-1).reshape(3, -1)
+
 
-def _grow(data: TrainingSet, fits: Sequence[_BoostingFit], fills: dict, edges: dict) -> None:
-    blocks = data.blocks.map(partial(_binned, fills, edges, [(fit.left_out, fit.constant) for fit in fits]))
+def _explained(sums: np.ndarray) -> np.ndarray:
+    n_rows, residual, _ = sums
+    return residual**2 / np.maximum(n_rows, 1)
+
+
+def _grow(data: TrainingSet, fits: Sequence[_BoostingFit], binnings: Mapping[int | None, Binning]) -> None:
+    blocks = data.blocks.map(partial(_encoded, binnings, [(fit.left_out, fit.constant) for fit in fits]))
     applied = [0] * len(fits)
 
     def progress() -> list[tuple]:
+        """Per model: settings, fold left out, the trees that the blocks lack, and the growing ones by number."""
         return [
             (fit.settings, fit.left_out, fit.trees[done:], dict(enumerate(fit.growing, start=len(fit.trees))))
             for fit, done in zip(fits, applied, strict=True)
@@ -147,126 +114,62 @@ def _grow(data: TrainingSet, fits: Sequence[_BoostingFit], fills: dict, edges: d
                 fit.start_tree()
             if not any(fit.growing for fit in fits):
                 return
-            stale = None
             if number % _PASSES_PER_REFRESH == 0:
-                stale, blocks = blocks, blocks.map(partial(_refreshed, progress()))
+                blocks.update(partial(_refreshed, progress()))
                 applied = [len(fit.trees) for fit in fits]
-            for fit, sums in zip(fits, blocks.total(partial(_split_sums, progress(), data.classifies)), strict=True):
-                fit.add_levels(sums)
-            if stale:
-                stale.release()
+            for fit, own in zip(fits, blocks.total(partial(_histograms, progress(), data.classifies)), strict=True):
+                fit.add_levels(own)
     finally:
         blocks.release()
 
 
-def _bin_edges(data: TrainingSet, fills: dict) -> dict:
-    """Split candidates per feature. Blocks are random samples, so their mean quantiles are close to the true."""
-    n_numeric = len(data.features.numeric)
-
-    def quantile_sums(block: Block) -> list[np.ndarray]:
-        sums = []
-        for left_out, fill in fills.items():
-            columns = _filled_columns(block.inputs[fitted_rows(block, left_out)], fill)[:n_numeric]
-            n_rows = columns.shape[1]
-            quantiles = np.sort(columns)[:, np.arange(1, _BINS) * n_rows // _BINS] if n_rows else 0.0
-            sums.append(np.zeros((n_numeric, _BINS - 1)) + n_rows * quantiles)
-        return sums
-
-    edges = {}
-    for left_out, sums in zip(fills, data.blocks.total(quantile_sums), strict=True):
-        # Edges lie between multiples of a millionth, where rounding noise cannot move a common value across.
-        quantiles = (sums / max(data.moments[left_out].n_rows, 1)).round(6) + 5e-7
-        edges[left_out] = [np.unique(own) for own in quantiles] + [np.array([0.5])] * len(data.features.genres)
-    return edges
-
-
-def _filled_columns(inputs: np.ndarray, fills: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(np.where(np.isnan(inputs), fills, inputs).T)
-
-
-def _binned(fills: dict, edges: dict, starts: Sequence[tuple], block: Block) -> Block:
-    """The bins and labels of the rows of each fold left out, and every model's running prediction."""
-    bins, labels = {}, {}
-    for left_out, fill in fills.items():
+def _encoded(binnings: Mapping[int | None, Binning], starts: Sequence[tuple], block: Block) -> Block:
+    """The bins, codes and labels of the rows for each fold left out, and every model's running prediction."""
+    scopes = {}
+    for left_out, binning in binnings.items():
         rows = fitted_rows(block, left_out)
-        columns = _filled_columns(block.inputs[rows], fill)
-        bins[left_out] = np.array(list(map(np.searchsorted, edges[left_out], columns)), dtype=np.uint8)
-        labels[left_out] = block.labels[rows].astype(np.float32)
-    margins = [np.full(len(labels[left_out]), constant, dtype=np.float32) for left_out, constant in starts]
-    n_edges = {left_out: np.array([len(own) for own in edges[left_out]]) for left_out in fills}
-    return Block(bins=bins, labels=labels, n_edges=n_edges, margins=margins, seed=block.seed)
+        scopes[left_out] = (*binning.encode(block.inputs[rows]), block.labels[rows].astype(np.float32))
+    margins = [np.full_like(scopes[left_out][-1], constant) for left_out, constant in starts]
+    return Block(scopes=scopes, margins=margins, seed=block.seed)
 
 
 def _refreshed(progress: Sequence[tuple], block: Block) -> Block:
     margins = [
-        (margin + _outputs(new_trees, block.bins[left_out], "bin")).astype(np.float32)
+        (margin + summed_outputs(new_trees, block.scopes[left_out][0], "bin")).astype(np.float32)
         for (_, left_out, new_trees, _), margin in zip(progress, block.margins, strict=True)
     ]
-    return Block(**{**vars(block), "margins": margins})
+    return Block(scopes=block.scopes, margins=margins, seed=block.seed)
 
 
-def _split_sums(progress: Sequence[tuple], classifies: bool, block: Block) -> list[list[np.ndarray]]:
-    """The sums that ``add_levels`` needs, for every growing tree of every model."""
-    histograms = {left_out: _Histogram(bins, block.n_edges[left_out]) for left_out, bins in block.bins.items()}
+def _histograms(progress: Sequence[tuple], classifies: bool, block: Block) -> list[list[np.ndarray]]:
+    """Per model and growing tree: rows, residual and curvature, indexed by code, sum, node and code value."""
     results = []
     for (settings, left_out, _, growing), margin in zip(progress, _refreshed(progress, block).margins, strict=True):
+        bins, codes, labels = block.scopes[left_out]
         predicted = response(margin.astype(float), classifies)
-        residual = block.labels[left_out] - predicted
-        sums_by_tree = []
+        residual, curvature = labels - predicted, predicted * (1 - predicted)
+        results.append([])
         for number, nodes in growing.items():
             width = len(nodes) + 1
-            node = _descend(nodes, block.bins[left_out], "bin").astype(np.intp)
+            node = descend(nodes, bins, "bin").astype(np.intp)
             if settings.subsample < 1:
-                node[np.random.default_rng([block.seed, number]).random(len(node)) >= settings.subsample] = width
+                skipped = np.random.default_rng([block.seed, number]).random(len(node)) >= settings.subsample
+                node = np.maximum(node, width * skipped)
+            # Only leaf values under log loss need a curvature; elsewhere the number of rows stands in.
             sets_leaves = classifies and 2 * width == 2**settings.depth
-            curvature = predicted * (1 - predicted) if sets_leaves else None
-            sums_by_tree.append(histograms[left_out].right_sums(node, width, residual, curvature))
-        results.append(sums_by_tree)
+            results[-1].append(_node_histograms(codes, node, width, residual, curvature if sets_leaves else None))
     return results
 
 
-class _Histogram:
-    """Sums rows by node and split. Only values above their feature's first bin are visited: few, for a genre."""
-
-    def __init__(self, bins: np.ndarray, n_edges: np.ndarray):
-        ends = np.cumsum(n_edges)
-        self._row, feature = np.nonzero(bins.T)
-        self._cell = (ends - n_edges)[feature] + bins[feature, self._row] - 1
-        self._last_of_feature = np.repeat(ends - 1, n_edges)
-
-    def right_sums(self, node: np.ndarray, width: int, residual: np.ndarray, curvature: np.ndarray | None) -> np.ndarray:
-        """Rows, residual and curvature to the right of every split, and lastly of the whole node.
-
-        Rows whose node is ``width`` are ignored. Without a curvature, every row has that of squared error.
-        """
-        n_splits = len(self._last_of_feature)
-        index = (node * n_splits)[self._row] + self._cell
-
-        def summed(values: np.ndarray | None) -> np.ndarray:
-            by_cell = np.bincount(index, None if values is None else values[self._row], (width + 1) * n_splits)
-            by_cell = by_cell.reshape(-1, n_splits)[:width]
-            up_to = by_cell.cumsum(axis=1)
-            above = up_to[:, self._last_of_feature] - up_to + by_cell
-            return np.column_stack([above, np.bincount(node, values, width + 1)[:width]])
-
-        rows = summed(None)
-        return np.stack([rows, summed(residual), rows if curvature is None else summed(curvature)], dtype=float)
-
-
-def _descend(nodes: np.ndarray, columns: np.ndarray, compare_with: str) -> np.ndarray:
-    """For each row, its place in the level below the given nodes."""
-    place = np.zeros(columns.shape[1], dtype=np.min_scalar_type(len(nodes)))
-    width = 1
-    while width <= len(nodes):
-        level = nodes[width - 1 : 2 * width - 1]
-        goes_right = columns[level["feature"]] > level[compare_with][:, None]
-        place = 2 * place + (goes_right & (place == np.arange(width, dtype=place.dtype)[:, None])).any(axis=0)
-        width *= 2
-    return place
-
-
-def _outputs(trees: Sequence[Tree], columns: np.ndarray, compare_with: str) -> np.ndarray:
-    total = np.zeros(columns.shape[1])
-    for nodes, leaves in trees:
-        total += leaves.take(_descend(nodes, columns, compare_with))
-    return total
+def _node_histograms(
+    codes: np.ndarray, node: np.ndarray, width: int, residual: np.ndarray, curvature: np.ndarray | None
+) -> np.ndarray:
+    """Rows whose node is ``width`` are not counted."""
+    size, start = width * CODE_VALUES, node * CODE_VALUES
+    histograms = np.empty((len(codes), 3, size))
+    for own, column in zip(histograms, codes, strict=True):
+        cell = start + column
+        own[0] = np.bincount(cell, None, size)[:size]
+        own[1] = np.bincount(cell, residual, size)[:size]
+        own[2] = own[0] if curvature is None else np.bincount(cell, curvature, size)[:size]
+    return histograms.reshape(len(codes), 3, width, CODE_VALUES)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelwise.functions.scores import array_sum
+from reelwise.functions.scores import column_sum
 from reelwise.models.base import Model, best_constant, response, sigmoid, summed_loss
 from reelwise.models.scaling import Scaler
 from reelwise.models.training import TrainingSet, Trial, fitted_rows
@@ -44,7 +44,12 @@ class LinearModel(Model):
         return [value * float(w) for value, w in zip(self.scaler.columns(self.features), self.weights, strict=True)]
 
     def column(self) -> Column:
-        margin = array_sum(F.array(*self.contributions())) + self.intercept
+        slopes = self.weights * self.scaler.factor
+        terms = [
+            F.coalesce((column - float(mean)) * float(slope), F.lit(0.0))
+            for column, mean, slope in zip(self.features.columns(), self.scaler.mean, slopes, strict=True)
+        ]
+        margin = column_sum([F.lit(self.intercept), *terms])
         return 0.5 + 0.5 * F.tanh(0.5 * margin) if self.classifies else margin
 
 

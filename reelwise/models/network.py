@@ -5,7 +5,8 @@ their numbers of rows. The same pass measures the shared weights on a held-out t
 is no substitute: it has no rectified units, Adam, penalty, early stopping or regression.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, pairwise
@@ -62,14 +63,17 @@ class Network(Model):
 def fit_networks(data: TrainingSet, trials: Sequence[Trial]) -> list[Network]:
     """Train one network per trial, with ``NetworkSettings``, and keep the best weights of each."""
     fits = [_NetworkFit(data, trial) for trial in trials]
-    for epoch in count():
-        running = [fit for fit in fits if not fit.done]
-        if not running:
-            return [fit.best for fit in fits]
-        starts = [(fit.settings, fit.left_out, fit.scaler, fit.state) for fit in running]
-        results = data.blocks.total(partial(_epoch, starts, data.classifies, epoch))
-        for fit, result in zip(running, results, strict=True):
-            fit.finish_epoch(epoch, *result)
+    blocks = data.blocks.map(partial(_scaled, {fit.left_out: fit.scaler for fit in fits}))
+    try:
+        for epoch in count():
+            running = [fit for fit in fits if not fit.done]
+            if not running:
+                return [fit.best for fit in fits]
+            starts = [(fit.settings, fit.left_out, fit.state) for fit in running]
+            for fit, result in zip(running, blocks.total(partial(_epoch, starts, data.classifies, epoch)), strict=True):
+                fit.finish_epoch(epoch, *result)
+    finally:
+        blocks.release()
 
 
 class _NetworkFit:
@@ -102,25 +106,33 @@ class _NetworkFit:
         self.state = state_sum / max(n_trained, 1)
 
 
-def _epoch(starts: Sequence[tuple], classifies: bool, epoch: int, block: Block) -> list[tuple]:
-    scaled, results = {}, []
-    for settings, left_out, scaler, state in starts:
+def _scaled(scalers: Mapping[int | None, Scaler], block: Block) -> Block:
+    """The standardized inputs and the labels of the rows for each fold left out, at single precision."""
+    scopes = {}
+    for left_out, scaler in scalers.items():
         rows = fitted_rows(block, left_out)
-        if left_out not in scaled:
-            scaled[left_out] = scaler.apply(block.inputs[rows])
-        inputs, labels = scaled[left_out], block.labels[rows]
+        scopes[left_out] = (scaler.apply(block.inputs[rows]).astype(np.float32), block.labels[rows].astype(np.float32))
+    return Block(scopes=scopes, seed=block.seed)
+
+
+def _epoch(starts: Sequence[tuple], classifies: bool, epoch: int, block: Block) -> list[tuple]:
+    """Per network, the arguments that this block contributes to ``finish_epoch``."""
+    results = []
+    for settings, left_out, state in starts:
+        inputs, labels = block.scopes[left_out]
         widths = (inputs.shape[1], *settings.layers, 1)
         # A block's rows are in random order, so its first ones are a fair sample to hold out.
-        n_held_out = int(np.ceil(settings.held_out_share * len(labels)))
+        n_held_out = math.ceil(settings.held_out_share * len(labels))
         margin = _forward(_as_layers(state[0], widths), inputs[:n_held_out])[-1][:, 0]
+        loss = summed_loss(margin, labels[:n_held_out], classifies)
+
         order = n_held_out + np.random.default_rng([block.seed, epoch]).permutation(len(labels) - n_held_out)
         batches = [order[start : start + settings.batch_rows] for start in range(0, len(order), settings.batch_rows)]
-
         state = state.copy()
         for step, batch in enumerate(batches, start=epoch * len(batches) + 1):
-            gradient = _gradient(state[0], widths, inputs[batch], labels[batch], settings.l2, classifies)
+            gradient = batch_gradient(state[0], widths, inputs.take(batch, 0), labels[batch], settings.l2, classifies)
             _adam_step(state, gradient, settings.rate, step)
-        results.append((summed_loss(margin, labels[:n_held_out], classifies), n_held_out, state * len(order), len(order)))
+        results.append((loss, n_held_out, state * len(order), len(order)))
     return results
 
 
@@ -144,11 +156,12 @@ def _forward(layers: Layers, inputs: np.ndarray) -> list[np.ndarray]:
     return activations
 
 
-def _gradient(
+def batch_gradient(
     parameters: np.ndarray, widths: Sequence[int], inputs: np.ndarray, labels: np.ndarray, l2: float, classifies: bool
 ) -> np.ndarray:
     """Per row of the batch, the gradient of its log loss or half squared error plus half the L2 penalty."""
-    layers, gradient = _as_layers(parameters, widths), np.empty_like(parameters)
+    # Weights that the penalty has all but erased become 0, because denormal numbers multiply very slowly.
+    layers, gradient = _as_layers(parameters.round(12).astype(inputs.dtype), widths), np.empty_like(parameters)
     *activations, output = _forward(layers, inputs)
     error = response(output, classifies) - labels[:, None]
     for depth, (by_weights, by_bias) in reversed(list(enumerate(_as_layers(gradient, widths)))):
@@ -156,7 +169,8 @@ def _gradient(
         by_weights[:] = activations[depth].T @ error + l2 * weights
         by_bias[:] = error.sum(axis=0)
         if depth:
-            error = (error @ weights.T) * (activations[depth] > 0)
+            error = np.dot(error, weights.T)
+            error *= activations[depth] > 0
     return gradient / len(labels)
 
 

@@ -4,9 +4,11 @@ This is the only module that uses RDDs. A pass is imperative work on a whole par
 reduction; as a DataFrame it would be planned and converted to Arrow again every time.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from functools import partial
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -24,6 +26,7 @@ class Blocks:
 
     def __init__(self, blocks: RDD):
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._outdated: list[RDD] = []
 
     @classmethod
     def pack(cls, rows: DataFrame, to_block: Callable[[pa.Table], Block]) -> "Blocks":
@@ -38,15 +41,31 @@ class Blocks:
     def total(self, summary: Callable[[Block], object]):
         """The sum of every block's summary: a number, an array, or nested lists and tuples of them."""
         depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _FAN_IN)))
-        return self._blocks.map(summary).treeReduce(add, depth)
+        result = self._blocks.map(partial(_summarise, summary)).treeReduce(add, depth)
+        while self._outdated:
+            self._outdated.pop().unpersist()
+        return result
 
     def map(self, change: Callable[[Block], Block]) -> "Blocks":
-        """New blocks made from these, cached by the next pass over them."""
+        """Further blocks made from these, cached by the first pass over them."""
         return Blocks(self._blocks.map(change))
 
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Change every block. The next pass caches the new blocks, and only then are the old ones freed."""
+        self._outdated.append(self._blocks)
+        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+
     def release(self) -> None:
         """Free the cache."""
-        self._blocks.unpersist()
+        for blocks in (self._blocks, *self._outdated):
+            blocks.unpersist()
+
+
+def _summarise(summary: Callable[[Block], object], block: Block) -> object:
+    # A reused worker collects garbage after every task. Scanning all its modules would outlast a small pass.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    return summary(block)
 
 
 def add(left, right):

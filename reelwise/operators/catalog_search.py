@@ -31,6 +31,7 @@ MAX_COHORTS = 50_000
 # Covers rounding differences between a score, its ceiling and the same score computed elsewhere.
 _SLACK = 1e-8
 _PAIRS_AT_ONCE = 16_384
+_LOW_FLOOR_SHARES = (0.03, 0.25)
 
 
 class PairScorer(Protocol):
@@ -98,14 +99,20 @@ def best_movies(
     first = search(users.withColumn("floor", F.coalesce(bar, no_floor)), partial(_most_promising, scorer, seeds), seeds)
     last = first.filter(F.col("rank") == k).select("user_id", F.col("score").alias("reached"))
     hopeful = users.join(last, "user_id", "left").filter(F.coalesce(reached <= bar + _SLACK, F.lit(True)))
-    # Users without a full list yet form cohorts of their own, so that they do not lower the others' floor.
-    regrouped = hopeful.withColumns(
-        {"floor": F.greatest(reached, bar, no_floor), "cohort": 2 * F.col("cohort") + reached.isNull().cast("int")}
-    )
-    second = search(store(regrouped, "floors"), partial(_reaching_floor, scorer), None)
+    floors = store(hopeful.withColumn("floor", F.greatest(reached, bar, no_floor)), "floors")
+    second = search(_split_by_floor(floors), partial(_reaching_floor, scorer), None)
     return second.select("user_id", "rank", "movie_id", "score")
 
 
+def _split_by_floor(users: DataFrame) -> DataFrame:
+    """Move the few users with the lowest floors to cohorts of their own, so that the others search less."""
+    borders = users.groupBy("cohort").agg(F.percentile_approx("floor", list(_LOW_FLOOR_SHARES), 1_000).alias("borders"))
+    # The borders are stored because their estimate may vary, and every use must see the same cohorts.
+    placed = lookup(users, store(borders, "borders"), ["cohort"])
+    tier = F.size(F.filter(F.array_append("borders", -math.inf), lambda border: F.col("floor") > border))
+    return placed.withColumn("cohort", F.col("cohort") * (len(_LOW_FLOOR_SHARES) + 2) + tier).drop("borders")
+
+
 def _boxes(users: DataFrame) -> list[_Box]:
     side = F.struct("pos", F.min("col").alias("low"), F.max("col").alias("high"))
     rows = (
@@ -180,12 +187,15 @@ def _best_in_tile(scorer: PairScorer, k: int, tile: pa.Table) -> pa.Table:
     movie_vectors = to_matrix(movies["vector"])
     chunks = np.array_split(to_matrix(users["vector"]), min(len(users), 1 + len(users) * len(movies) // _PAIRS_AT_ONCE))
     scores = np.vstack([scorer.scores(chunk, movie_vectors) for chunk in chunks])
-    merit = np.where(scores >= users["floor"].to_numpy()[:, None] - _SLACK, scores.round(TIE_DIGITS), -np.inf)
-    merit[np.searchsorted(user_ids, barred["user_id"]), np.searchsorted(movie_ids, barred["movie_id"])] = -np.inf
-
-    # Everything above a user's k-th merit, then as many of its ties as still fit, lowest ids first.
-    places = min(k, len(movie_ids))
-    last = np.partition(merit, -places, axis=1)[:, [-places]]
-    above, tied = merit > last, (merit == last) & (last > -np.inf)
-    user, movie = np.nonzero(above | tied & (tied.cumsum(axis=1) <= places - above.sum(axis=1, keepdims=True)))
+    scores[np.searchsorted(user_ids, barred["user_id"]), np.searchsorted(movie_ids, barred["movie_id"])] = -np.inf
+
+    # Where the floor lets many movies through, the tile's own k-th score replaces it. Few are left to sort.
+    floors = np.maximum(users["floor"].to_numpy(), np.finfo(float).min)[:, None]
+    crowded = np.count_nonzero(scores >= floors, axis=1) > 2 * k
+    if crowded.any():
+        floors[crowded] = np.partition(scores[crowded], -k, axis=1)[:, [-k]]
+    user, movie = np.nonzero(scores >= floors - _SLACK)
+    order = np.lexsort((-scores[user, movie].round(TIE_DIGITS), user))
+    kept = order[np.arange(len(user)) - np.searchsorted(user, user) < k]
+    user, movie = user[kept], movie[kept]
     return pa.table({"user_id": user_ids[user], "movie_id": movie_ids[movie], "score": scores[user, movie]})

@@ -10,7 +10,9 @@ from reelwise.sources.workspace import store
 
 # A key is hot from this share of the rows on. Milder skew is left to adaptive execution.
 _HOT_SHARE = 0.005
-_MAX_SALTS = 1024
+# Several salts per partition even out the collisions between their hashes.
+_SALTS_PER_PARTITION = 8
+_MAX_SALTS = 2_048
 
 Side = tuple[DataFrame, Sequence[str]]
 
@@ -51,7 +53,7 @@ def _hot_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int], how: str) -> DataFrame:
-    salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     is_hot = F.xxhash64(*keys).isin(hot)
     # The partition number scatters even exact copies, and a retried task arrives at the same salts.
     ids = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]

@@ -5,9 +5,11 @@ from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 _ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us", tz="UTC")
 _RATING = [("user_id", _ID), ("movie_id", _ID), ("rating", pa.float64()), ("ts", _ID)]
@@ -23,6 +25,13 @@ COLUMNS = {
 }
 
 
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A further session that takes the paths meant for large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def write_rows(path: Path, table: str, rows: Sequence[tuple]) -> None:
     """Write rows of one input table to a Parquet file."""
     schema = pa.schema(COLUMNS[table])
@@ -53,6 +62,29 @@ def sql_frame(statement: str, data_dir: str) -> pd.DataFrame:
     return run_sql(statement, data_dir).to_pandas()
 
 
+def feature_matrix(rows: pd.DataFrame, features) -> np.ndarray:
+    """The model inputs of feature rows."""
+    flags = [[genre in names for names in rows["genre_names"]] for genre in features.genres]
+    return np.column_stack([rows[list(features.numeric)].to_numpy(float), *flags])
+
+
+def standardized(train: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    """The matrices scaled by the first one's moments; a constant feature becomes 0."""
+    deviation = np.where(np.ptp(train, axis=0) > 1e-12, train.std(axis=0), np.inf)
+    return [(matrix - train.mean(axis=0)) / deviation for matrix in (train, *others)]
+
+
+def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The AUC by comparing every liked row with every other row."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def rmse(predicted: Sequence[float], actual: Sequence[float]) -> float:
+    """The root mean squared error."""
+    return float(np.sqrt(np.mean((np.asarray(predicted) - np.asarray(actual)) ** 2)))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-8) -> None:
     """Both tables have the same columns and, in any order, the same rows up to rounding."""
     assert actual.column_names == expected.column_names
