@@ -30,7 +30,7 @@ from reelwise.sources.workspace import store
 MAX_COHORTS = 50_000
 # Covers rounding differences between a score, its ceiling and the same score computed elsewhere.
 _SLACK = 1e-8
-_PAIRS_AT_ONCE = 16_384
+_PAIRS_AT_ONCE = 65_536
 _LOW_FLOOR_SHARES = (0.03, 0.25)
 
 
@@ -184,18 +184,28 @@ def _best_in_tile(scorer: PairScorer, k: int, tile: pa.Table) -> pa.Table:
     if len(users) == 0 or len(movies) == 0:
         return pa.table({"user_id": user_ids[:0], "movie_id": movie_ids[:0], "score": np.empty(0)})
 
-    movie_vectors = to_matrix(movies["vector"])
-    chunks = np.array_split(to_matrix(users["vector"]), min(len(users), 1 + len(users) * len(movies) // _PAIRS_AT_ONCE))
-    scores = np.vstack([scorer.scores(chunk, movie_vectors) for chunk in chunks])
-    scores[np.searchsorted(user_ids, barred["user_id"]), np.searchsorted(movie_ids, barred["movie_id"])] = -np.inf
-
-    # Where the floor lets many movies through, the tile's own k-th score replaces it. Few are left to sort.
-    floors = np.maximum(users["floor"].to_numpy(), np.finfo(float).min)[:, None]
-    crowded = np.count_nonzero(scores >= floors, axis=1) > 2 * k
+    user_vectors, movie_vectors = to_matrix(users["vector"]), to_matrix(movies["vector"])
+    floors = users["floor"].to_numpy()
+    is_barred = np.zeros((len(users), len(movies)), dtype=bool)
+    is_barred[np.searchsorted(user_ids, barred["user_id"]), np.searchsorted(movie_ids, barred["movie_id"])] = True
+    step, parts = max(1, _PAIRS_AT_ONCE // len(movies)), []
+    for rows in (slice(first, first + step) for first in range(0, len(users), step)):
+        scores = scorer.scores(user_vectors[rows], movie_vectors)
+        user, movie = _best_of_rows(scores, is_barred[rows], floors[rows], k)
+        found = {"user_id": user_ids[rows][user], "movie_id": movie_ids[movie], "score": scores[user, movie]}
+        parts.append(pa.table(found))
+    return pa.concat_tables(parts).combine_chunks()
+
+
+def _best_of_rows(scores: np.ndarray, barred: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each row's ``k`` best open scores that reach its floor, ties going to the left."""
+    in_play = (scores >= floors[:, None] - _SLACK) & ~barred
+    # Where the floor lets many scores through, the row's own k-th replaces it, so that few are left to sort.
+    crowded = np.count_nonzero(in_play, axis=1) > 2 * k
     if crowded.any():
-        floors[crowded] = np.partition(scores[crowded], -k, axis=1)[:, [-k]]
-    user, movie = np.nonzero(scores >= floors - _SLACK)
-    order = np.lexsort((-scores[user, movie].round(TIE_DIGITS), user))
-    kept = order[np.arange(len(user)) - np.searchsorted(user, user) < k]
-    user, movie = user[kept], movie[kept]
-    return pa.table({"user_id": user_ids[user], "movie_id": movie_ids[movie], "score": scores[user, movie]})
+        open_scores = np.where(in_play[crowded], scores[crowded], -np.inf)
+        in_play[crowded] = open_scores >= np.partition(open_scores, -k, axis=1)[:, [-k]] - _SLACK
+    row, column = np.divmod(np.flatnonzero(in_play), scores.shape[1])
+    order = np.lexsort((-scores[row, column].round(TIE_DIGITS), row))
+    kept = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
+    return row[kept], column[kept]

@@ -82,7 +82,7 @@ def factorize(
     if n_movies == 0:
         return Factors.empty(cells.sparkSession)
 
-    matrix = sparse_matrix(cells, n_cells, 8 * n_movies * (components + _OVERSAMPLING), broadcast_bytes)
+    matrix = sparse_matrix(cells, n_cells, n_movies * (components + _OVERSAMPLING), broadcast_bytes)
     try:
         movies = _double_svd(matrix, components, seed) if start == "nndsvd" else matrix.random(components, seed)
         explained = -math.inf

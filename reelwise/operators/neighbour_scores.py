@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.corating import TILE_WORK, Tile, map_tiles
 from reelwise.operators.neighbours import unit_vectors
-from reelwise.operators.skew import fan_out, lookup, spread
+from reelwise.operators.skew import bucket, fan_out, fits_broadcast, lookup, spread
+from reelwise.sources.workspace import store
 
 PAIR = ["user_id", "movie_id"]
 
+_FILTER_WORDS = 8
+
 
 def all_neighbour_scores(neighbours: DataFrame, cells: DataFrame) -> DataFrame:
     """``n_neighbours`` and ``user_sim_score`` for each user and every movie that a neighbour has rated."""
@@ -19,9 +22,23 @@ def all_neighbour_scores(neighbours: DataFrame, cells: DataFrame) -> DataFrame:
 
 def pair_neighbour_scores(pairs: DataFrame, neighbours: DataFrame, cells: DataFrame) -> DataFrame:
     """The rows of ``all_neighbour_scores`` for the given pairs only, at one lookup per pair and neighbour."""
-    lists = neighbours.groupBy("user_id").agg(F.collect_list(F.struct("neighbour_id", "similarity")).alias("nearest"))
-    asked = lookup(pairs.select(*PAIR).distinct(), lists, ["user_id"], "inner").select(*PAIR, F.inline("nearest"))
-    return _weighted_mean(lookup(asked, _as_neighbours(cells), ["neighbour_id", "movie_id"], "inner"))
+    rated, wanted = _as_neighbours(cells), pairs.select(*PAIR).distinct()
+    if fits_broadcast(rated):
+        asked = _with_each_neighbour(wanted, neighbours)
+    else:
+        # Most neighbours have not rated the movie. A small Bloom filter per user keeps them out of the shuffle.
+        word, bit = bucket(_FILTER_WORDS, "movie_id"), F.expr("shiftleft(1L, hash(movie_id))")
+        words = (F.bit_or(F.when(word == i, bit).otherwise(0)) for i in range(_FILTER_WORDS))
+        filters = rated.groupBy("neighbour_id").agg(F.array(*words).alias("rated"))
+        asked = _with_each_neighbour(wanted, store(lookup(neighbours, filters, ["neighbour_id"]), "neighbour-filters"))
+        asked = store(asked.filter(F.get("rated", word).bitwiseAND(bit) != 0).drop("rated"), "possible-votes")
+    return _weighted_mean(lookup(asked, rated, ["neighbour_id", "movie_id"], "inner"))
+
+
+def _with_each_neighbour(pairs: DataFrame, neighbours: DataFrame) -> DataFrame:
+    details = F.struct(*neighbours.drop("user_id", "rank").columns)
+    lists = neighbours.groupBy("user_id").agg(F.collect_list(details).alias("nearest"))
+    return lookup(pairs, lists, ["user_id"], "inner").select(*PAIR, F.inline("nearest"))
 
 
 def _as_neighbours(cells: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from reelwise.functions.arrow import to_matrix, to_vectors
 from reelwise.operators.blocks import Block, Blocks
 from reelwise.operators.skew import lookup
-from reelwise.sources.workspace import store
+from reelwise.sources.workspace import discard, store
 
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 _BLOCK_CELLS = 2_000_000
 _VECTORS = "id bigint, vector array<double>"
 
@@ -43,15 +43,15 @@ class BroadcastMatrix:
 
     def random(self, width: int, seed: int) -> np.ndarray:
         """Repeatable movie vectors with entries from 0 to 1."""
-        return np.random.default_rng(seed).random((len(self._ids), width))
+        return np.random.default_rng(seed).random((len(self._ids), width)).astype(np.float32)
 
     def transform(self, vectors: np.ndarray, change: RowFunction) -> np.ndarray:
         """Movie vectors changed row by row."""
-        return change(vectors)
+        return change(vectors).astype(np.float32)
 
     def summarise(self, vectors: np.ndarray, summary: RowFunction) -> np.ndarray:
         """A matrix summed over all movie vectors."""
-        return summary(vectors)
+        return summary(vectors.astype(np.float64))
 
     def through_users(self, vectors: np.ndarray, change: RowFunction, summary: UserSummary) -> tuple:
         """With ``users = change(R @ vectors)``: the movie vectors ``R.T @ users`` and the users' summary."""
@@ -63,8 +63,7 @@ class BroadcastMatrix:
             back = _product(np.ascontiguousarray(users.T), block.user, block.rating, block.movie, columns.shape[1])
             return back.astype(np.float32), summary(sums, users)
 
-        back, total = self._blocks.total(both_products)
-        return back.astype(np.float64), total
+        return self._blocks.total(both_products)
 
     def tables(self, vectors: np.ndarray, change: RowFunction) -> tuple[DataFrame, DataFrame]:
         """Stored ``id`` and ``vector`` tables of the users ``change(R @ vectors)`` and of the movies."""
@@ -100,16 +99,21 @@ class ShuffledMatrix:
 
     def __init__(self, cells: DataFrame):
         self._cells = cells
+        self._stored: list[DataFrame] = []
 
     def random(self, width: int, seed: int) -> DataFrame:
         """Repeatable movie vectors with entries from 0 to 1."""
-        entries = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.xxhash64(F.lit(seed), "id", i) / 2.0**64 + 0.5)
+        places = F.sequence(F.lit(1), F.lit(width))
+        entries = F.transform(places, lambda place: F.xxhash64(F.lit(seed), "id", place) / 2.0**64 + 0.5)
         return self._cells.select(F.col("movie_id").alias("id")).distinct().withColumn("vector", entries)
 
     def transform(self, vectors: DataFrame, change: RowFunction) -> DataFrame:
-        """Vectors changed row by row."""
+        """Vectors changed row by row. Only the last two results stay readable, which bounds the space in use."""
         changed = F.arrow_udf(lambda column: to_vectors(change(to_matrix(column))), "array<double>")
-        return store(vectors.withColumn("vector", changed("vector")), "vectors")
+        self._stored.append(store(vectors.withColumn("vector", changed("vector")), "vectors"))
+        if len(self._stored) > 2:
+            discard(self._stored.pop(0))
+        return self._stored[-1]
 
     def summarise(self, vectors: DataFrame, summary: Callable[..., np.ndarray]) -> np.ndarray:
         """A matrix summed over all vectors; ``summary`` gets one argument per column but ``id``."""
@@ -146,6 +150,6 @@ class ShuffledMatrix:
 SparseMatrix = BroadcastMatrix | ShuffledMatrix
 
 
-def sparse_matrix(cells: DataFrame, n_cells: int, vector_bytes: int, limit: int = BROADCAST_BYTES) -> SparseMatrix:
-    """The strategy that suits movie vectors of the given total size."""
-    return BroadcastMatrix(cells, n_cells) if vector_bytes <= limit else ShuffledMatrix(cells)
+def sparse_matrix(cells: DataFrame, n_cells: int, n_entries: int, limit: int = BROADCAST_BYTES) -> SparseMatrix:
+    """The strategy for movie vectors with this many entries in all, which take four bytes each to broadcast."""
+    return BroadcastMatrix(cells, n_cells) if 4 * n_entries <= limit else ShuffledMatrix(cells)

@@ -79,5 +79,5 @@ def temporary_tables() -> Iterator[None]:
 
 def with_row_ids(stored: DataFrame) -> DataFrame:
     """Add a unique ``row_id`` to a stored table. It is the row's place in the files, so every scan agrees."""
-    file_number = F.regexp_replace("_metadata.file_name", r"^part-(\d+)-.*[-.]c(\d+)\..*$", "$1-$2")
-    return stored.withColumn("row_id", F.concat_ws("-", file_number, "_metadata.row_index"))
+    file_hash = F.hex(F.xxhash64("_metadata.file_name"))
+    return stored.withColumn("row_id", F.concat_ws("-", file_hash, "_metadata.row_index"))
