@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrow import to_matrix
 from reelwise.operators.features import FeatureSet
 
 
@@ -32,8 +31,11 @@ class Model(ABC):
 
     def column(self) -> Column:
         """The score as an expression over feature rows."""
-        score = F.arrow_udf(lambda vectors: pa.array(self.predict(to_matrix(vectors)), pa.float64()), "double")
-        return score(self.features.vector())
+
+        def score(packed: pa.Array) -> pa.Array:
+            return pa.array(self.predict(self.features.matrix(packed)), pa.float64())
+
+        return F.arrow_udf(score, "double")(self.features.packed())
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.defaults import SEED
-from reelwise.functions.arrow import to_matrix
 from reelwise.models.scaling import Scaler
 from reelwise.operators.blocks import Block, Blocks
 from reelwise.operators.dataset import label_of
@@ -58,7 +57,7 @@ class TrainingSet:
         self.classifies = task == "classification"
         laid_out = rows.select(
             F.xxhash64(*ROW_KEY, F.lit(seed)).alias("draw"),
-            features.vector().alias("inputs"),
+            features.packed().alias("inputs"),
             F.col(label_of(task)).cast("double").alias("label"),
             (F.col(fold) if fold else F.lit(0)).alias("fold"),
         )
@@ -67,7 +66,8 @@ class TrainingSet:
         if n_rows == 0:
             raise ValueError("There are no train rows to learn from.")
         n_blocks = max(2, min(_SMALL_SET_BLOCKS, n_rows // _MIN_BLOCK_ROWS), math.ceil(n_rows / _MAX_BLOCK_ROWS))
-        self.blocks = Blocks.pack(laid_out.repartitionById(n_blocks, bucket(n_blocks, "draw")), _row_block)
+        shuffled = laid_out.repartitionById(n_blocks, bucket(n_blocks, "draw"))
+        self.blocks = Blocks.pack(shuffled, partial(_row_block, features))
         self.moments = _measure(self.blocks, [None, *self.fold_sizes] if fold else [None])
 
     def __enter__(self) -> "TrainingSet":
@@ -82,10 +82,10 @@ def fitted_rows(block: Block, left_out: int | None) -> np.ndarray | slice:
     return slice(None) if left_out is None else block.folds != left_out
 
 
-def _row_block(rows: pa.Table) -> Block:
+def _row_block(features: FeatureSet, rows: pa.Table) -> Block:
     rows = rows.sort_by("draw")
     return Block(
-        inputs=to_matrix(rows["inputs"]),
+        inputs=features.matrix(rows["inputs"]),
         labels=rows["label"].to_numpy(),
         folds=rows["fold"].to_numpy().astype(np.int16),
         seed=rows["draw"][0].as_py() % 2**32,

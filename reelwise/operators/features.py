@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +56,21 @@ class FeatureSet:
         """The value of every input in a feature row."""
         return [*(F.col(name) for name in self.numeric), *(genre_flag(genre) for genre in self.genres)]
 
-    def vector(self) -> Column:
-        """All inputs as one array of doubles."""
-        return F.array(*self.columns()).cast("array<double>")
+    def packed(self) -> Column:
+        """All inputs as one struct for a task. The genres travel as their few names rather than as flags."""
+        return F.struct(*self.numeric, *(["genre_names"] if self.genres else []))
+
+    def matrix(self, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """A column of ``packed`` inputs as a matrix with one column per name. Nulls become NaN."""
+        matrix = np.zeros((len(packed), len(self.names)))
+        for place, name in enumerate(self.numeric):
+            matrix[:, place] = pc.struct_field(packed, name).to_numpy(zero_copy_only=False)
+        if self.genres:
+            lists = pc.struct_field(packed, "genre_names")
+            row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists))
+            genre = pc.index_in(pc.list_flatten(lists), pa.array(self.genres)).fill_null(-1).to_numpy()
+            matrix[row[genre >= 0], len(self.numeric) + genre[genre >= 0]] = 1.0
+        return matrix
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.operators.skew import lookup
+from reelwise.session import shuffle_partitions
 from reelwise.sources.workspace import store
 
 Order = Sequence[Column | str]
@@ -42,9 +44,11 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts:
         )
     )
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    evenly = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    within = evenly.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
     return (
-        sliced.join(offsets, [*keys, "_slice"])
-        .withColumns({name: F.col(f"_{name}_before") + F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        lookup(within, store(offsets, "offsets"), [*keys, "_slice"], "inner")
+        .withColumns({name: F.col(f"_{name}_before") + F.col(name) for name in amounts})
         .drop("_slice", *(f"_{name}_before" for name in amounts))
     )
 
