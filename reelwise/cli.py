@@ -25,13 +25,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
             continue
         module = importlib.import_module(f"{plans.__name__}.{listed.name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            signature = inspect.signature(function)
-            is_job = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
-            if is_job and function.__module__ == module.__name__ and not name.startswith("_"):
+            if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function):
                 found[name] = function
     return found
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
     top = argparse.ArgumentParser(prog="reelwise", description="Ratings analytics and movie recommendation on Spark.")

@@ -10,7 +10,7 @@ from reelwise.defaults import MAX_STARS, PRIOR_RATINGS, TIE_DIGITS
 
 def comparable(score: Column | str) -> Column:
     """The score at the precision at which ranks and ties are decided."""
-    # Spark's round goes through a decimal string for every double, which would dominate a large ranking.
+    # Spark's own rounding goes through a decimal string for every double, which would dominate a large ranking.
     return F.rint((F.col(score) if isinstance(score, str) else score) * 10.0**TIE_DIGITS) / 10.0**TIE_DIGITS
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from reelwise.models.training import TrainingSet, fitted_rows
-from reelwise.models.trees import NO_SPLIT, NODE, filled_columns
+from reelwise.models.trees import NODE, NO_SPLIT, filled_columns
 from reelwise.operators.blocks import Block
 
 # A code is a numeric feature's bin, or the bits of this many genre flags.
@@ -41,7 +41,8 @@ class Binning:
         n_numeric = len(self.edges)
         from_top = histograms[:n_numeric, ..., ::-1].cumsum(axis=-1)[..., ::-1]
         numeric = [from_top[feature, ..., 1 : len(own) + 1] for feature, own in enumerate(self.edges)]
-        sums = np.concatenate([0 * histograms[0, ..., :1], *numeric, *(histograms[n_numeric:] @ _BITS_OF_CODE)], axis=-1)
+        nothing, flags = np.zeros_like(histograms[0, ..., :1]), histograms[n_numeric:] @ _BITS_OF_CODE
+        sums = np.concatenate([nothing, *numeric, *flags], axis=-1)
         return sums[..., : 1 + sum(map(len, self.edges)) + len(self.fills) - n_numeric]
 
 

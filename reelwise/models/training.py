@@ -19,7 +19,7 @@ from reelwise.models.scaling import Scaler
 from reelwise.operators.blocks import Block, Blocks
 from reelwise.operators.dataset import label_of
 from reelwise.operators.features import FeatureSet
-from reelwise.operators.skew import bucket
+from reelwise.operators.skew import bucket, grouped_evenly
 from reelwise.operators.splits import ROW_KEY
 
 # The number of blocks follows from the rows alone, so a fit does not depend on the size of the cluster.
@@ -66,7 +66,7 @@ class TrainingSet:
         if n_rows == 0:
             raise ValueError("There are no train rows to learn from.")
         n_blocks = max(2, min(_SMALL_SET_BLOCKS, n_rows // _MIN_BLOCK_ROWS), math.ceil(n_rows / _MAX_BLOCK_ROWS))
-        shuffled = laid_out.repartitionById(n_blocks, bucket(n_blocks, "draw"))
+        shuffled = grouped_evenly(laid_out, bucket(n_blocks, "draw"), n_blocks)
         self.blocks = Blocks.pack(shuffled, partial(_row_block, features))
         self.moments = _measure(self.blocks, [None, *self.fold_sizes] if fold else [None])
 

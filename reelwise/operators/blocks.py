@@ -1,19 +1,19 @@
-"""Partitions cached as NumPy arrays, for training that passes over the same rows hundreds of times.
+"""Groups of rows cached as NumPy arrays, for training that passes over the same rows hundreds of times.
 
-This is the only module that uses RDDs. A pass is imperative work on a whole partition followed by a tree
+This is the only module that uses RDDs. A pass is imperative work on a whole block followed by a tree
 reduction; as a DataFrame it would be planned and converted to Arrow again every time.
 """
 
 import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import GroupedData
 
 Block = SimpleNamespace
 
@@ -22,21 +22,17 @@ _FAN_IN = 16
 
 
 class Blocks:
-    """One block of arrays per non-empty partition. A lost block is recomputed from its lineage."""
+    """Cached blocks of arrays. A lost block is recomputed from its lineage."""
 
     def __init__(self, blocks: RDD):
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._outdated: list[RDD] = []
 
     @classmethod
-    def pack(cls, rows: DataFrame, to_block: Callable[[pa.Table], Block]) -> "Blocks":
-        """Turn each partition into a block. The caller sizes the partitions to fit in memory."""
-
-        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if filled := [batch for batch in batches if batch.num_rows]:
-                yield pa.record_batch({"block": [pickle.dumps(to_block(pa.Table.from_batches(filled)))]})
-
-        return cls(rows.mapInArrow(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
+    def pack(cls, groups: GroupedData, to_block: Callable[[pa.Table], Block]) -> "Blocks":
+        """Turn each group into a block. The caller sizes the groups to fit in a task's memory."""
+        packed = groups.applyInArrow(lambda rows: pa.table({"block": [pickle.dumps(to_block(rows))]}), "block binary")
+        return cls(packed.rdd.map(lambda row: pickle.loads(row.block)))
 
     def total(self, summary: Callable[[Block], object]):
         """The sum of every block's summary: a number, an array, or nested lists and tuples of them."""

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.skew import bucket, each_index, lookup
+from reelwise.operators.skew import bucket, each_index, grouped_evenly, lookup
+from reelwise.sources.workspace import store
 
 # The number of multiplications in one tile, which also bounds the list entries that it holds.
 TILE_WORK = 12_000_000
@@ -78,6 +79,7 @@ def map_tiles(
     blocks = max(asks.sparkSession.sparkContext.defaultParallelism, math.ceil(1.5 * work / tile_work))
     asks = asks.withColumn("block", bucket(blocks, "user_id"))
     shards = asks.groupBy("block").agg(_power_of_two(F.sum("n_raters") / tile_work).alias("shards"))
+    divided = store(shards.filter(F.col("shards") > 1), "divided-blocks")
 
     # Chunks and shards are powers of two of the same hash, so a chunk is rarely divided between shards.
     chunks = _power_of_two(F.col("n_raters") / _CHUNK_ENTRIES)
@@ -87,19 +89,17 @@ def map_tiles(
         .agg(_packed(asks, "asks"))
         .select("block", "movie_id", "asks", each_index(chunks).alias("chunk"))
     )
-    # The broadcast holds two integers per task of the next stage.
-    met = lookup(ask_lists, rater_lists, ["movie_id", "chunk"], "inner").join(F.broadcast(shards), "block")
+    met = lookup(lookup(ask_lists, divided, ["block"]), rater_lists, ["movie_id", "chunk"], "inner")
 
     def shard_of(rater: Column) -> Column:
         return bucket(F.col("shards"), rater["user_id"])
 
-    whole = F.col("shards") == 1
+    whole = F.col("shards").isNull()
     shards_met = F.when(whole, F.array(F.lit(0))).otherwise(F.array_distinct(F.transform("raters", shard_of)))
     own_raters = F.when(whole, F.col("raters")).otherwise(F.filter("raters", lambda r: shard_of(r) == F.col("shard")))
-    tiles = met.withColumn("shard", F.explode(shards_met)).select(
-        ((F.col("block") + F.col("shard")) % blocks).alias("task"), "shard", "movie_id", "asks", own_raters.alias("raters")
-    )
-    return tiles.repartitionById(blocks, "task").groupBy("task", "shard").applyInArrow(lambda t: keep(Tile(t)), schema)
+    rows = met.withColumn("shard", F.explode(shards_met)).withColumn("raters", own_raters).drop("chunk", "shards")
+    tiles = grouped_evenly(rows, F.col("block") + F.col("shard"), blocks, "shard")
+    return tiles.applyInArrow(lambda table: keep(Tile(table)), schema)
 
 
 def _power_of_two(at_least: Column) -> Column:

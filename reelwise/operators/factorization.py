@@ -41,8 +41,8 @@ class Factors:
     @classmethod
     def empty(cls, spark: SparkSession) -> "Factors":
         """The factors of a matrix without cells."""
-        sides = (small_frame(spark, [], f"{side}_id bigint, {side}_factors array<double>") for side in ("user", "movie"))
-        return cls(*sides, fit_error=0.0)
+        schemas = (f"{side}_id bigint, {side}_factors array<double>" for side in ("user", "movie"))
+        return cls(*(small_frame(spark, [], schema) for schema in schemas), fit_error=0.0)
 
     @property
     def sides(self) -> list[Side]:
@@ -77,7 +77,8 @@ def factorize(
     """
     if start not in STARTS:
         raise ValueError(f"start must be one of {STARTS}, not {start!r}")
-    per_movie = cells.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum(F.col("mean_rating") ** 2).alias("squares"))
+    square = F.col("mean_rating") ** 2
+    per_movie = cells.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum(square).alias("squares"))
     n_movies, n_cells, squares = per_movie.agg(F.count("*"), F.sum("n"), F.sum("squares")).first()
     if n_movies == 0:
         return Factors.empty(cells.sparkSession)

@@ -12,10 +12,12 @@ from reelwise.defaults import COMPONENTS, NEIGHBOURS
 from reelwise.functions.movies import GENRE_PREFIX, genre_flag
 from reelwise.operators.catalog import genres_found, median_year, with_year_and_genres
 from reelwise.operators.factorization import Factors, factor_score, factorize
-from reelwise.operators.neighbour_scores import PAIR, pair_neighbour_scores, unlimited_neighbour_scores
+from reelwise.operators.neighbour_scores import pair_neighbour_scores
 from reelwise.operators.neighbours import nearest_neighbours
 from reelwise.operators.skew import lookup_all
+from reelwise.operators.splits import PAIR
 from reelwise.operators.statistics import rating_cells, side_statistics
+from reelwise.operators.unlimited_neighbours import unlimited_neighbour_scores
 from reelwise.session import concurrently, small_frame
 from reelwise.sources import filesystem
 from reelwise.sources.outputs import write_tables

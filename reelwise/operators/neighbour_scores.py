@@ -1,17 +1,12 @@
 """Ratings predicted from similar users: the mean of their ratings of a movie, weighted by similarity."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.corating import TILE_WORK, Tile, map_tiles
-from reelwise.operators.neighbours import unit_vectors
 from reelwise.operators.skew import bucket, fan_out, fits_broadcast, lookup, spread
+from reelwise.operators.splits import PAIR
 from reelwise.sources.workspace import store
 
-PAIR = ["user_id", "movie_id"]
-
 _FILTER_WORDS = 8
 
 
@@ -50,46 +45,3 @@ def _weighted_mean(votes: DataFrame) -> DataFrame:
         F.count("*").cast("int").alias("n_neighbours"),
         (F.sum(F.col("similarity") * F.col("mean_rating")) / F.sum("similarity")).alias("user_sim_score"),
     )
-
-
-def unlimited_neighbour_scores(pairs: DataFrame, cells: DataFrame, tile_work: int = TILE_WORK) -> DataFrame:
-    """``n_raters`` and ``user_sim_score`` of the given pairs when every similar user counts as a neighbour.
-
-    Similarities exist only inside the tiles, which hand on three sums per pair. A pair whose movie no
-    similar user has rated gets no row.
-    """
-    vectors = unit_vectors(cells)
-    wanted = pairs.select(*PAIR).dropna().distinct()
-    wanted = lookup(wanted, vectors.select("movie_id", "n_raters").distinct(), ["movie_id"], "inner")
-    rated = lookup(vectors.drop("mean_rating"), pairs.select("user_id").distinct(), ["user_id"], "left_semi")
-    # A wanted movie joins the user's own with weight 0: it fetches its raters but adds to no similarity.
-    asks = rated.unionByName(wanted.withColumn("weight", F.lit(0.0)))
-    schema = "user_id bigint, movie_id bigint, n_raters double, weight double, weighted_rating double"
-    return (
-        map_tiles(asks, vectors, _vote_sums, schema, tile_work)
-        .groupBy(*PAIR)
-        .agg(
-            F.sum("n_raters").cast("bigint").alias("n_raters"),
-            (F.sum("weighted_rating") / F.sum("weight")).alias("user_sim_score"),
-        )
-    )
-
-
-def _vote_sums(tile: Tile) -> pa.Table:
-    is_wanted = tile.asks["weight"] == 0
-    sums = np.zeros((3, len(is_wanted)))
-    similarity = np.zeros(len(tile.rater_ids))
-    for user, own in tile.users():
-        wanted = own[is_wanted[own]]
-        if len(wanted) == 0:
-            continue
-        met, products = tile.products(user, own[~is_wanted[own]])
-        similarity[tile.rater_of[met]] = products
-        votes = tile.list_entries(wanted)
-        weights = similarity[tile.rater_of[votes]]
-        terms = np.stack([weights > 0, weights, weights * tile.raters["mean_rating"][votes]])
-        sums[:, wanted] = np.add.reduceat(terms, np.cumsum(tile.list_length[wanted]) - tile.list_length[wanted], axis=1)
-        similarity[tile.rater_of[met]] = 0
-    voted = sums[0] > 0
-    columns = [tile.asks["user_id"][voted], tile.asks["movie_id"][voted], *sums[:, voted]]
-    return pa.table(columns, [*PAIR, "n_raters", "weight", "weighted_rating"])

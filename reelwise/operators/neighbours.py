@@ -16,14 +16,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.defaults import NEIGHBOURS, TIE_DIGITS
-from reelwise.functions.scores import best_first
+from reelwise.functions.scores import best_first, total
 from reelwise.operators.corating import TILE_WORK, Tile, map_tiles
 from reelwise.operators.ordering import top_per_group
 from reelwise.operators.reshaping import union_all
 from reelwise.operators.skew import fan_out, lookup, lookup_all
 from reelwise.sources.workspace import store
 
+POPULAR_RATERS = 1_024
 _DEPTH_GROWTH = 8
+# The extra steps of a search with cut lists cost about as much as this many products per cell.
+_CUTTING_COST = 500
 # Rater lists are cut between these many levels of weight, which needs a histogram instead of a sort.
 _WEIGHT_LEVELS = 4_096
 # Two similarities closer than this may tie after rounding.
@@ -39,19 +42,20 @@ def unit_vectors(cells: DataFrame) -> DataFrame:
     return store(joined.select("user_id", "movie_id", "mean_rating", weight, "n_raters"), "unit-vectors")
 
 
-def nearest_neighbours(cells: DataFrame, k: int = NEIGHBOURS, depth: int = 1_024, tile_work: int = TILE_WORK) -> DataFrame:
+def nearest_neighbours(
+    cells: DataFrame, k: int = NEIGHBOURS, depth: int = POPULAR_RATERS, tile_work: int = TILE_WORK
+) -> DataFrame:
     """Up to ``k`` rows of ``rank``, ``neighbour_id`` and ``similarity`` per user.
 
     ``depth``, the number of a movie's raters read at first, and ``tile_work`` affect only the cost.
     """
     vectors = unit_vectors(cells)
-    longest = _longest_list(vectors)
     settled, open_users = [], None
 
     def of_open_users(rows: DataFrame) -> DataFrame:
         return rows if open_users is None else lookup(rows, open_users, ["user_id"], "left_semi")
 
-    while depth < longest:
+    while _worth_cutting(vectors, of_open_users(vectors), depth):
         lists = _CutLists.build(vectors, depth, k)
         asks = of_open_users(lists.entries)
         found = store(lists.search(asks, partial(_within_reach, k), k, tile_work), "neighbours")
@@ -63,21 +67,22 @@ def nearest_neighbours(cells: DataFrame, k: int = NEIGHBOURS, depth: int = 1_024
     return union_all([*settled, _search_whole_lists(of_open_users(vectors), vectors, k, tile_work)])
 
 
-def approximate_neighbours(cells: DataFrame, k: int = NEIGHBOURS, depth: int = 256, shortlist: int = 4) -> DataFrame:
+def approximate_neighbours(cells: DataFrame, k: int = NEIGHBOURS, depth: int = 128, shortlist: int = 4) -> DataFrame:
     """Nearly the same as ``nearest_neighbours``, in one search whose cost is linear in the number of cells.
 
     Only the ``shortlist * k`` most promising candidates of a user are completed. A true neighbour may be
-    missed, but every similarity returned is exact.
+    missed, but every similarity returned is exact. Lists that are cheap to read whole are not cut.
     """
     vectors = unit_vectors(cells)
-    if _longest_list(vectors) <= depth:
+    if not _worth_cutting(vectors, vectors, depth):
         return _search_whole_lists(vectors, vectors, k, TILE_WORK)
     lists = _CutLists.build(vectors, depth, k)
     return lists.search(lists.entries, partial(_leading, shortlist * k), k, TILE_WORK)
 
 
-def _longest_list(vectors: DataFrame) -> int:
-    return vectors.agg(F.max("n_raters")).first()[0] or 0
+def _worth_cutting(vectors: DataFrame, asks: DataFrame, depth: int) -> bool:
+    saved_products = asks.filter(F.col("n_raters") > depth).agg(total(F.col("n_raters") - depth)).first()[0]
+    return saved_products > 0 and saved_products > _CUTTING_COST * vectors.count()
 
 
 def _search_whole_lists(asks: DataFrame, vectors: DataFrame, k: int, tile_work: int) -> DataFrame:

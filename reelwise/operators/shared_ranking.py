@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import best_first, comparable
-from reelwise.operators.neighbour_scores import PAIR
 from reelwise.operators.ordering import running_totals, top_per_group, with_position
 from reelwise.operators.skew import expand, lookup, lookup_all
+from reelwise.operators.splits import PAIR
 from reelwise.sources.workspace import store
 
 

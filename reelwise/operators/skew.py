@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelwise.session import shuffle_partitions
@@ -13,6 +13,8 @@ _HOT_SHARE = 0.005
 # Several salts per partition even out the collisions between their hashes.
 _SALTS_PER_PARTITION = 8
 _MAX_SALTS = 2_048
+# A stage has no more tasks than this; beyond it, a task works through several groups in turn.
+_MAX_TASKS = 200_000
 
 Side = tuple[DataFrame, Sequence[str]]
 
@@ -96,6 +98,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def grouped_evenly(rows: DataFrame, number: Column, groups: int, *keys: str) -> GroupedData:
+    """Group by ``number`` modulo ``groups`` and by the keys, dealing the groups out to tasks in turn.
+
+    Hashing a few large groups, as a plain ``groupBy`` does, would give some tasks several and others none.
+    """
+    tasks = min(groups, _MAX_TASKS)
+    numbered = rows.withColumn("_group", number % groups).withColumn("_task", (F.col("_group") % tasks).cast("int"))
+    return numbered.repartitionById(tasks, "_task").groupBy("_task", "_group", *keys)
+
+
 def expand(rows: DataFrame, count: str, index: str, piece_rows: int = 10_000) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0 in ``index``. Long runs are made by many tasks."""
     times = F.col(count)

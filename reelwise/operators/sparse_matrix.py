@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.arrow import to_matrix, to_vectors
 from reelwise.operators.blocks import Block, Blocks
-from reelwise.operators.skew import lookup
+from reelwise.operators.skew import bucket, grouped_evenly, lookup
+from reelwise.operators.splits import PAIR
 from reelwise.sources.workspace import discard, store
 
 BROADCAST_BYTES = 32 * 2**20
@@ -36,8 +37,8 @@ class BroadcastMatrix:
 
     def __init__(self, cells: DataFrame, n_cells: int):
         self._spark = cells.sparkSession
-        partitions = max(self._spark.sparkContext.defaultParallelism, math.ceil(n_cells / _BLOCK_CELLS))
-        self._cells = cells.select("user_id", "movie_id", "mean_rating").repartition(partitions, "user_id")
+        n_blocks = max(self._spark.sparkContext.defaultParallelism, math.ceil(n_cells / _BLOCK_CELLS))
+        self._cells = grouped_evenly(cells.select(*PAIR, "mean_rating"), bucket(n_blocks, "user_id"), n_blocks)
         self._ids = ids = np.sort(cells.select("movie_id").distinct().toArrow()["movie_id"].to_numpy())
         self._blocks = Blocks.pack(self._cells, lambda table: _cell_block(table, ids))
 
@@ -69,14 +70,13 @@ class BroadcastMatrix:
         """Stored ``id`` and ``vector`` tables of the users ``change(R @ vectors)`` and of the movies."""
         ids, columns = self._ids, np.ascontiguousarray(vectors.T)
 
-        def user_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if filled := [batch for batch in batches if batch.num_rows]:
-                block = _cell_block(pa.Table.from_batches(filled), ids)
-                sums = _product(columns, block.movie, block.rating, block.user, len(block.user_ids))
-                yield pa.record_batch({"id": block.user_ids, "vector": to_vectors(change(sums))})
+        def user_vectors(cells: pa.Table) -> pa.Table:
+            block = _cell_block(cells, ids)
+            sums = _product(columns, block.movie, block.rating, block.user, len(block.user_ids))
+            return pa.table({"id": block.user_ids, "vector": to_vectors(change(sums))})
 
         movies = self._spark.createDataFrame(pa.table({"id": ids, "vector": to_vectors(vectors)}))
-        return store(self._cells.mapInArrow(user_vectors, _VECTORS), "user-vectors"), store(movies, "movie-vectors")
+        return store(self._cells.applyInArrow(user_vectors, _VECTORS), "user-vectors"), store(movies, "movie-vectors")
 
     def release(self) -> None:
         """Free the cached cells."""

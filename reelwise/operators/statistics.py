@@ -97,7 +97,9 @@ def level_statistics(totals: DataFrame) -> DataFrame:
     )
 
 
-def popularity(movie_tally: DataFrame, listed: DataFrame | None = None, threshold: float = LIKED_THRESHOLD) -> DataFrame:
+def popularity(
+    movie_tally: DataFrame, listed: DataFrame | None = None, threshold: float = LIKED_THRESHOLD
+) -> DataFrame:
     """Popularity of every movie that is rated or ``listed``, from a tally by split, movie and rating.
 
     ``rating_score`` pulls a movie's mean toward the mean train rating, and ``like_score`` toward the liked

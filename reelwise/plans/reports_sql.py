@@ -1,6 +1,5 @@
 """The headline figures that the jobs in ``reports`` return, as DuckDB statements."""
 
-from reelwise.plans import exploration_sql as sections
 
 DATA_REPORT = f"""
 SELECT sizes.* EXCLUDE (rated_sparsity), rating_mean, rating_median, rating_std,

@@ -3,26 +3,27 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path names an existing folder."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.isDirectory(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    store, location = _locate(spark, folder)
+    store, location = locate(spark, folder)
     if not store.exists(location):
         return []
     return sorted(status.getPath().getName() for status in store.listStatus(location))
@@ -30,20 +31,5 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists already."""
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     store.create(location, False).close()
-
-
-def remove(spark: SparkSession, own_folder: str) -> None:
-    """Remove a folder that this run has written."""
-    store, location = _locate(spark, own_folder)
-    store.delete(location, True)
-
-
-def remove_on_exit(spark: SparkSession, new_folder: str) -> None:
-    """Create a folder that is removed again when this Spark application shuts down."""
-    store, location = _locate(spark, new_folder)
-    if store.exists(location):
-        raise FileExistsError(new_folder)
-    store.mkdirs(location)
-    store.deleteOnExit(location)

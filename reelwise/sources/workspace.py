@@ -42,7 +42,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         shared = shared_folder(spark)
         if shared not in _run_folders:
             own = f"{shared}/reelwise-{uuid.uuid4().hex}"
-            filesystem.remove_on_exit(spark, own)
+            files, location = filesystem.locate(spark, own)
+            files.mkdirs(location)
+            files.deleteOnExit(location)
             _run_folders[shared] = own
     return f"{_run_folders[shared]}/{name}-{uuid.uuid4().hex[:12]}"
 
@@ -60,7 +62,8 @@ def store(rows: DataFrame, name: str) -> DataFrame:
 
 def discard(table: DataFrame) -> None:
     """Free the space of a table that ``store`` returned and that nothing reads any more."""
-    filesystem.remove(table.sparkSession, _stored_at.pop(table))
+    files, location = filesystem.locate(table.sparkSession, _stored_at.pop(table))
+    files.delete(location, True)
 
 
 @contextmanager

@@ -65,7 +65,8 @@ def test_components_beyond_the_rank_stay_unused(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [collaborative.nmf_factors, collaborative.nmf_calibrated_predictions, collaborative.rated_cell_factor_predictions]
+    "job",
+    [collaborative.nmf_factors, collaborative.nmf_calibrated_predictions, collaborative.rated_cell_factor_predictions],
 )
 def test_no_ratings_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

@@ -27,7 +27,8 @@ def made_up_rows(n_rows: int, seed: int) -> pd.DataFrame:
     """Feature rows whose rating has a linear part, an interaction and noise."""
     draw = np.random.default_rng(seed)
     score, steps, flags = draw.normal(size=n_rows), draw.integers(0, 8, n_rows), draw.random((n_rows, 7)) < 0.3
-    rating = 3 + 0.3 * score + np.where(steps > 3, 1, -1) * np.tanh(2 * score) + flags[:, 6] + draw.normal(0, 0.2, n_rows)
+    interaction = np.where(steps > 3, 1, -1) * np.tanh(2 * score)
+    rating = 3 + 0.3 * score + interaction + flags[:, 6] + draw.normal(0, 0.2, n_rows)
     return pd.DataFrame(
         {
             **dict.fromkeys(["user_id", "movie_id", "ts", "copy"], np.arange(n_rows)),
@@ -58,8 +59,8 @@ def scaled(train: pd.DataFrame, *others: pd.DataFrame) -> list[np.ndarray]:
 
 def ridge_weights(rows: pd.DataFrame, alpha: float) -> np.ndarray:
     inputs, width = scaled(rows)[0], len(FEATURES.names)
-    padded = np.vstack([inputs, np.sqrt(alpha) * np.eye(width)]), np.r_[rows.rating - rows.rating.mean(), np.zeros(width)]
-    return np.linalg.lstsq(*padded, rcond=1e-9)[0]
+    targets = np.r_[rows.rating - rows.rating.mean(), np.zeros(width)]
+    return np.linalg.lstsq(np.vstack([inputs, np.sqrt(alpha) * np.eye(width)]), targets, rcond=1e-9)[0]
 
 
 @pytest.fixture(scope="module")
@@ -138,8 +139,8 @@ def test_boosted_stumps_match_plain_boosting(train):
 
 def test_leaves_of_deep_trees_hold_exact_mean_residuals_and_small_nodes_stay_whole(train):
     settings = {"trees": 12, "depth": 3, "rate": 1.0, "subsample": 1.0}
+    trials = [Trial(settings | change) for change in ({}, {"trees": 11}, {"trees": 1, "min_split_rows": 3_000})]
     with TrainingSet(train, FEATURES, "regression") as data:
-        trials = [Trial(settings), Trial({**settings, "trees": 11}), Trial({**settings, "trees": 1, "min_split_rows": 3_000})]
         full, shorter, stump = (m.predict(feature_matrix(TRAIN, FEATURES)) for m in fit_boosted_trees(data, trials))
     left_over = (TRAIN.rating - full).groupby((full - shorter).round(9)).mean()
     assert 2 < len(left_over) <= 8 and left_over.abs().max() < 1e-5
@@ -164,7 +165,8 @@ def test_network_gradient_matches_finite_differences(classifies):
         return (losses.sum() + 0.3 / 2 * ((first[:3] ** 2).sum() + (second[:4] ** 2).sum())) / 20
 
     expected = [(objective(start + step) - objective(start - step)) / 2e-6 for step in 1e-6 * np.eye(21)]
-    assert network.batch_gradient(start, (3, 4, 1), inputs, labels, 0.3, classifies) == pytest.approx(expected, abs=1e-6)
+    gradient = network.batch_gradient(start, (3, 4, 1), inputs, labels, 0.3, classifies)
+    assert gradient == pytest.approx(expected, abs=1e-6)
 
 
 def test_a_network_that_only_overfits_stops_early(train):

@@ -6,13 +6,19 @@ import pyarrow as pa
 import pytest
 
 from reelwise.operators import corating, neighbours
-from reelwise.operators.neighbour_scores import unlimited_neighbour_scores
+from reelwise.operators.unlimited_neighbours import unlimited_neighbour_scores
 from reelwise.plans import collaborative, collaborative_sql, preparation_sql
 from reelwise.plans.inputs import load_cells
 from reelwise.sources.workspace import store
 from tests.support import assert_same_rows, sql_frame
 
 
+@pytest.fixture
+def always_cut(monkeypatch):
+    """Cut long lists even where reading them whole would be cheaper."""
+    monkeypatch.setattr(neighbours, "_CUTTING_COST", 0)
+
+
 def dense_similarities(cells: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
     matrix = cells.pivot(index="user_id", columns="movie_id", values="mean_rating").fillna(0.0)
     unit = matrix.to_numpy() / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -33,7 +39,8 @@ def dense_neighbours(cells: pd.DataFrame, k: int) -> pa.Table:
 def blockbuster_cells(n_users: int, seed: int) -> pd.DataFrame:
     """Three movies that most users rate, a long tail, a user who rates nearly all, and a crowd of twins."""
     draw = np.random.default_rng(seed)
-    rated = {user: {0, *draw.choice(3, draw.integers(3)), *draw.choice(n_users, draw.integers(6))} for user in range(n_users)}
+    users = range(n_users)
+    rated = {user: {0, *draw.choice(3, draw.integers(3)), *draw.choice(n_users, draw.integers(6))} for user in users}
     rated[-1] = set(range(0, n_users, 2))
     rows = [(user, int(movie), draw.integers(1, 11) / 2) for user, movies in rated.items() for movie in movies]
     rows += [(user, 0, 4.0) for user in range(n_users, 3 * n_users // 2)]
@@ -41,14 +48,14 @@ def blockbuster_cells(n_users: int, seed: int) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize(("k", "depth"), [(10, 6), (3, 40)])
-def test_cut_lists_and_small_tiles_stay_exact(spark, monkeypatch, k, depth):
+def test_cut_lists_and_small_tiles_stay_exact(spark, always_cut, monkeypatch, k, depth):
     monkeypatch.setattr(corating, "_CHUNK_ENTRIES", 8)
     cells = blockbuster_cells(240, seed=k)
     found = neighbours.nearest_neighbours(store(spark.createDataFrame(cells), "cells"), k, depth, tile_work=4_000)
     assert_same_rows(found.toArrow(), dense_neighbours(cells, k))
 
 
-def test_cut_lists_stay_exact_on_odd_rows_without_broadcasts(shuffling_spark, odd_dir):
+def test_cut_lists_stay_exact_on_odd_rows_without_broadcasts(shuffling_spark, always_cut, odd_dir):
     found = neighbours.nearest_neighbours(load_cells(shuffling_spark, odd_dir), depth=8)
     assert_same_rows(found.toArrow(), dense_neighbours(sql_frame(preparation_sql.RATING_MATRIX, odd_dir), 10))
 
@@ -68,7 +75,7 @@ def test_a_blockbuster_does_not_make_the_work_quadratic(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("depth", [None, 48])
-def test_approximate_neighbours_are_mostly_right_and_their_similarities_exact(spark, medium_dir, depth):
+def test_approximate_neighbours_are_mostly_right_and_their_similarities_exact(spark, always_cut, medium_dir, depth):
     exact = sql_frame(collaborative_sql.USER_NEIGHBOURS, medium_dir)
     if depth:
         found = neighbours.approximate_neighbours(load_cells(spark, medium_dir), depth=depth).toPandas()
@@ -81,8 +88,9 @@ def test_approximate_neighbours_are_mostly_right_and_their_similarities_exact(sp
     assert len(found.merge(exact, on=["user_id", "neighbour_id"])) >= 0.8 * len(exact)
 
 
-def test_unlimited_scores_add_up_across_tiles(spark):
-    cells = blockbuster_cells(120, seed=5)
+@pytest.mark.parametrize("popular_raters", [1_000, 15, 1], ids=["no blockbuster", "three", "as many as possible"])
+def test_unlimited_scores_add_up_across_tiles_and_blockbusters(spark, popular_raters):
+    cells = blockbuster_cells(120, seed=5).query("movie_id > 0 or user_id % 3 > 0")
     matrix, similarities = dense_similarities(cells)
     weights, votes = similarities @ (matrix > 0).to_numpy(), similarities @ matrix.to_numpy()
     raters = (similarities > 0).astype(int) @ (matrix > 0).to_numpy()
@@ -94,5 +102,5 @@ def test_unlimited_scores_add_up_across_tiles(spark):
         if raters[at]
     ]
     stored = store(spark.createDataFrame(cells), "cells")
-    actual = unlimited_neighbour_scores(spark.createDataFrame(pd.DataFrame(ids)), stored, tile_work=4_000)
+    actual = unlimited_neighbour_scores(spark.createDataFrame(pd.DataFrame(ids)), stored, popular_raters, 400)
     assert_same_rows(actual.toArrow(), pa.Table.from_pylist(expected))

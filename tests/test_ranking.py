@@ -49,7 +49,8 @@ def every_pair(spark, odd_dataset, models):
 
 
 def ranked(candidates: pd.DataFrame, score: str) -> pd.DataFrame:
-    rows = candidates.assign(score=candidates[score], order=-candidates[score].round(9)).sort_values(["order", "movie_id"])
+    rows = candidates.assign(score=candidates[score], order=-candidates[score].round(9))
+    rows = rows.sort_values(["order", "movie_id"])
     return rows.assign(rank=rows.groupby("user_id").cumcount() + 1)[["user_id", "rank", "movie_id", "score"]]
 
 
@@ -66,7 +67,8 @@ def test_every_model_recommends_its_true_best_movies(odd_dataset, models, every_
 def test_chosen_users_get_lists_and_unknown_ones_none(spark, odd_dataset, models, every_pair):
     chosen = [odd_rows.COMPLETIST, odd_rows.HERMIT, 77_777]
     lists = recommend(odd_dataset.tables, models["logistic"], 5, small_frame(spark, zip(chosen), "user_id bigint"))
-    assert_same_rows(lists.toArrow(), top(every_pair.query("listed and not seen and user_id in @chosen"), "logistic", 5))
+    candidates = every_pair[every_pair.user_id.isin(chosen)].query("listed and not seen")
+    assert_same_rows(lists.toArrow(), top(candidates, "logistic", 5))
 
 
 @pytest.mark.parametrize(("strategy", "k", "max_users"), [("unseen", 10, None), ("test_plus_sample", 3, 20)])
@@ -127,8 +129,9 @@ def test_factorizations_find_more_held_out_movies_than_popularity(spark, medium_
 
 
 def test_list_measures_on_a_worked_example(spark):
-    lists = small_frame(spark, [(1, 7, [4, 9, 5, None, 6, 8])], "list_id bigint, user_id bigint, movie_ids array<bigint>")
-    liked = small_frame(spark, [(7, 4, 4.0), (7, 5, 5.0), (7, 6, 4.0)], "user_id bigint, movie_id bigint, relevance double")
+    shown, ratings = [4, 9, 5, None, 6, 8], [(7, 4, 4.0), (7, 5, 5.0), (7, 6, 4.0)]
+    lists = small_frame(spark, [(1, 7, shown)], "list_id bigint, user_id bigint, movie_ids array<bigint>")
+    liked = small_frame(spark, ratings, "user_id bigint, movie_id bigint, relevance double")
     at_5, at_10 = list_metrics(lists, liked, [5, 10]).orderBy("k").collect()
     graded = (15 + 31 / 2 + 15 / np.log2(6)) / (31 + 15 / np.log2(3) + 15 / 2)
     assert (at_5.precision, at_5.recall, at_5.hit, at_10.precision) == (0.6, 1.0, 1.0, 0.3)

@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, without_broadcasts
 
 def skewed(session, hot_key):
     """Rows of which half are exact copies with one key."""
-    return session.range(0, 16_000, 1, 64).select(F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id")).alias("key"))
+    key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id"))
+    return session.range(0, 16_000, 1, 64).select(key.alias("key"))
 
 
 def largest_share(rows) -> float:
@@ -65,7 +66,8 @@ def test_expand_numbers_every_repeat_and_spreads_long_runs(uncoalesced_spark):
 
 
 def test_running_totals_equal_a_window(uncoalesced_spark):
-    rows = uncoalesced_spark.range(5_000).withColumns({"key": F.least(F.col("id") % 9, F.lit(2)), "x": F.hash("id") % 7})
+    columns = {"key": F.least(F.col("id") % 9, F.lit(2)), "x": F.hash("id") % 7}
+    rows = uncoalesced_spark.range(5_000).withColumns(columns)
     group = Window.partitionBy("key")
     expected = rows.withColumns({"s": F.sum("x").over(group.orderBy(F.desc("id"))), "s_total": F.sum("x").over(group)})
     actual = running_totals(rows, ["key"], [F.desc("id")], {"s": F.col("x")})
