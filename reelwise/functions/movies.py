@@ -27,4 +27,5 @@ def genre_names() -> Column:
 
 def genre_flag(genre: str) -> Column:
     """1 if ``genre_names`` holds the genre, else 0."""
-    return F.array_contains("genre_names", F.lit(genre)).cast("int")
+    # All flags of a row share the joined text, whereas each search of the array would decode it again.
+    return F.concat_ws("|", F.lit(""), "genre_names", F.lit("")).contains(f"|{genre}|").cast("int")

@@ -24,9 +24,14 @@ def bayesian_average(rating_sum, n_ratings, prior, strength: float = PRIOR_RATIN
     return (rating_sum + strength * prior) / (n_ratings + strength)
 
 
+def clip(value: Column, low: float, high: float) -> Column:
+    """The value limited to a range; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def clip_to_stars(score: Column) -> Column:
     """The score limited to the range from no stars to five."""
-    return F.when(score < 0, 0.0).when(score > MAX_STARS, MAX_STARS).otherwise(score)
+    return clip(score, 0.0, MAX_STARS)
 
 
 def stars_to_probability(stars: Column) -> Column:

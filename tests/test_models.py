@@ -217,6 +217,15 @@ def test_cross_validation_scores_each_fold_with_the_others(train):
     assert search.model.weights == pytest.approx(ridge_weights(TRAIN, 1.0), abs=1e-9)
 
 
+def test_an_outlying_fold_need_not_decide_the_search(train):
+    outlying = train.withColumn("nmf_score", F.when(F.col("user_id") % 300 == 0, 1_000).otherwise(F.col("nmf_score")))
+    spaces = {"ridge": Space({"alpha": (1.0, 1e7)})}
+    plain = cross_validate(outlying, FEATURES, "regression", "fold", spaces)["ridge"]
+    held = cross_validate(outlying, FEATURES, "regression", "fold", spaces, extrapolate=False)["ridge"]
+    assert plain.best.settings == {"alpha": 1e7}
+    assert held.best.settings == {"alpha": 1.0} and held.best.score < TRAIN.rating.std()
+
+
 def test_validation_judges_on_the_given_rows_and_refits_on_all(spark, train, fitted):
     held_out, spaces = spark.createDataFrame(HELD_OUT), {"logistic": Space({"C": (1.0, 1.0)})}
     search = validate(train, held_out, FEATURES, "classification", spaces)["logistic"]
