@@ -27,7 +27,7 @@ Layers = list[tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Training stops after ``patience`` epochs in which the held-out loss falls by less than ``min_gain``."""
+    """Training stops after ``patience`` epochs that raise the held-out accuracy or R2 by less than ``min_gain``."""
 
     layers: Sequence[int] = (64, 32)
     l2: float = 1e-4
@@ -61,7 +61,7 @@ class Network(Model):
 
 
 def fit_networks(data: TrainingSet, trials: Sequence[Trial]) -> list[Network]:
-    """Train one network per trial, with ``NetworkSettings``, and keep the best weights of each."""
+    """Train one network per trial, with ``NetworkSettings``, and keep the weights with the least held-out loss."""
     fits = [_NetworkFit(data, trial) for trial in trials]
     blocks = data.blocks.map(partial(_scaled, {fit.left_out: fit.scaler for fit in fits}))
     try:
@@ -92,13 +92,16 @@ class _NetworkFit:
 
         self._network = partial(Network, data.features, self.scaler, classifies=data.classifies)
         self.best, self.done = self._network(layers, epochs=0), False
-        self._best_loss, self._last_gain = np.inf, 0
+        label_variance = moments.products[-1, -1] / max(moments.n_rows, 1)
+        self._min_gain = self.settings.min_gain * (1.0 if data.classifies else label_variance)
+        self._best_loss, self._best_error, self._last_gain = np.inf, np.inf, 0
 
-    def finish_epoch(self, epoch: int, loss: float, n_held_out: int, state_sum: np.ndarray, n_trained: int) -> None:
+    def finish_epoch(self, epoch: int, held_out: Sequence[float], state_sum: np.ndarray, n_trained: int) -> None:
         """Judge the weights that the epoch started from, then move on to the average of the blocks' results."""
-        loss /= max(n_held_out, 1)
-        if loss < self._best_loss - self.settings.min_gain:
+        n_held_out, loss, error = held_out
+        if error < self._best_error - self._min_gain * n_held_out:
             self._last_gain = epoch
+        self._best_error = min(error, self._best_error)
         if loss < self._best_loss:
             self._best_loss, self.best = loss, self._network(_as_layers(self.state[0], self._widths), epochs=epoch)
         stalled = epoch - self._last_gain >= self.settings.patience
@@ -125,6 +128,7 @@ def _epoch(starts: Sequence[tuple], classifies: bool, epoch: int, block: Block)
         n_held_out = math.ceil(settings.held_out_share * len(labels))
         margin = _forward(_as_layers(state[0], widths), inputs[:n_held_out])[-1][:, 0]
         loss = summed_loss(margin, labels[:n_held_out], classifies)
+        error = np.count_nonzero((margin > 0) != labels[:n_held_out]) if classifies else loss
 
         order = n_held_out + np.random.default_rng([block.seed, epoch]).permutation(len(labels) - n_held_out)
         batches = [order[start : start + settings.batch_rows] for start in range(0, len(order), settings.batch_rows)]
@@ -132,7 +136,7 @@ def _epoch(starts: Sequence[tuple], classifies: bool, epoch: int, block: Block)
         for step, batch in enumerate(batches, start=epoch * len(batches) + 1):
             gradient = batch_gradient(state[0], widths, inputs.take(batch, 0), labels[batch], settings.l2, classifies)
             _adam_step(state, gradient, settings.rate, step)
-        results.append((loss, n_held_out, state * len(order), len(order)))
+        results.append(((n_held_out, loss, error), state * len(order), len(order)))
     return results
 
 

@@ -27,7 +27,7 @@ _POWER_ITERATIONS = 3
 # Coordinate descent within one turn: at most this many sweeps, until they change less than this share.
 _MAX_SWEEPS = 200
 _SWEEP_TOLERANCE = 1e-3
-_ROWS_IN_CACHE = 1_024
+_ROWS_IN_CACHE = 2_048
 
 
 @dataclass(frozen=True)
@@ -144,10 +144,10 @@ def non_negative_least_squares(gram: np.ndarray, pulls: np.ndarray) -> np.ndarra
     scale = np.diag(gram)
     used = np.flatnonzero(scale > 0)
     divisor = np.where(scale > 0, scale, 1.0)[:, None]
-    coupling = (gram - np.diag(scale)) / divisor
+    coupling = ((gram - np.diag(scale)) / divisor).astype(np.float32)
     solved = []
     for chunk in np.array_split(pulls, max(1, len(pulls) // _ROWS_IN_CACHE)):
-        alone = np.ascontiguousarray(chunk.T / divisor)
+        alone = np.ascontiguousarray(chunk.T / divisor, dtype=np.float32)
         values = np.zeros_like(alone)
         for _ in range(_MAX_SWEEPS):
             step = values.copy()
@@ -157,4 +157,4 @@ def non_negative_least_squares(gram: np.ndarray, pulls: np.ndarray) -> np.ndarra
             if scale @ np.vecdot(step, step) <= _SWEEP_TOLERANCE**2 * (scale @ np.vecdot(values, values)):
                 break
         solved.append(values)
-    return np.hstack(solved).T
+    return np.hstack(solved, dtype=np.float64).T

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.models.base import SuppliedModel
-from reelwise.models.evaluation import liked_targets, ranking_quality
+from reelwise.models.evaluation import RankingTest, liked_targets
 from reelwise.models.recommending import recommend, recommend_each
 from reelwise.models.registry import LINE_UPS, fit_models
 from reelwise.operators import catalog_search, metrics
@@ -78,7 +78,7 @@ def test_ranking_quality_matches_sorting_all_candidates(odd_dataset, models, eve
     candidates = every_pair.query("listed and not seen")
     if strategy == "test_plus_sample":
         candidates = every_pair.merge(sample_candidates(targets, tables.cells, tables.catalog).toPandas(), on=PAIR)
-    quality = ranking_quality(odd_dataset, models, k, strategy, max_users).collect()
+    quality = RankingTest(odd_dataset, k, strategy, max_users).quality(models).collect()
     assert {row.model for row in quality} == set(models)
     for name, *measures in quality:
         places = ranked(candidates, name).merge(wanted, on=PAIR).query("rank <= @k")["rank"]
@@ -86,11 +86,11 @@ def test_ranking_quality_matches_sorting_all_candidates(odd_dataset, models, eve
         assert measures == pytest.approx([len(wanted), *(value / len(wanted) for value in sums)])
 
 
-def test_impossible_ranking_options_are_rejected(odd_dataset, models):
+def test_impossible_ranking_options_are_rejected(odd_dataset):
     with pytest.raises(ValueError, match="strategy"):
-        ranking_quality(odd_dataset, models, strategy="everything")
+        RankingTest(odd_dataset, strategy="everything")
     with pytest.raises(ValueError, match="at least 1"):
-        ranking_quality(odd_dataset, models, k=0)
+        RankingTest(odd_dataset, k=0)
 
 
 @pytest.mark.parametrize("signed", [False, True])
