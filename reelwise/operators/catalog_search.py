@@ -15,13 +15,12 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelwise.defaults import TIE_DIGITS
 from reelwise.functions.arrow import to_matrix
-from reelwise.functions.scores import best_first
-from reelwise.operators.ordering import top_per_group
+from reelwise.operators.ordering import top_lists, top_per_group
 from reelwise.operators.skew import bucket, each_index, lookup, spread
 from reelwise.session import small_frame
 from reelwise.sources.workspace import store
@@ -62,46 +61,47 @@ class _Box:
     high: np.ndarray
 
 
-def best_movies(
-    users: DataFrame,
-    movies: DataFrame,
-    excluded: DataFrame,
-    scorer: PairScorer,
-    k: int,
-    scored: DataFrame | None = None,
-    tiling: Tiling = Tiling(),
-) -> DataFrame:
-    """Each user's ``k`` best movies: ``user_id``, ``rank``, ``movie_id`` and ``score``.
-
-    ``users`` has ``user_id``, ``vector`` and an integer ``cohort``; ``movies`` has ``movie_id`` and
-    ``vector``; both are stored. ``excluded`` pairs are not scored. ``scored`` pairs compete with the
-    ``score`` they bring. If ``users`` has a ``bar``, the question is only where that score would rank: a
-    list may end below it, and may be missing if ``k`` movies score higher.
-    """
-    if "bar" not in users.columns:
-        users = users.withColumn("bar", F.lit(None).cast("double"))
-    reached, bar, no_floor = F.col("reached"), F.col("bar"), F.lit(-math.inf)
-
-    def search(searchers: DataFrame, pick: Callable, limit: int | None) -> DataFrame:
-        boxes = _boxes(searchers)
-        picked = movies.mapInArrow(partial(_picked, pick, boxes), "cohort bigint, movie_id bigint, promise double")
-        if limit:
-            picked = top_per_group(picked, ["cohort"], [F.desc("promise"), "movie_id"], limit)
-        shortlist = store(picked.select("cohort", "movie_id"), "shortlist")
-        found = _tiles(searchers, boxes, shortlist, movies, excluded, tiling).applyInArrow(
+@dataclass(frozen=True)
+class CatalogSearch:
+    """A search for ``k`` movies per user, among stored ``movie_id`` and ``vector`` rows, bar ``excluded`` pairs."""
+
+    movies: DataFrame
+    excluded: DataFrame
+    scorer: PairScorer
+    k: int
+    tiling: Tiling = Tiling()
+
+    def floors(self, users: DataFrame) -> DataFrame:
+        """The first search: add a ``floor`` to stored rows of ``user_id``, ``vector`` and integer ``cohort``.
+
+        If the users have a ``bar``, the only question is where that score would rank. Their floor is then at
+        least the bar, and a user for whom ``k`` movies are found above it is answered and left out.
+        """
+        bar = F.col("bar") if "bar" in users.columns else F.lit(None).cast("double")
+        users = users.withColumn("floor", F.coalesce(bar, F.lit(-math.inf)))
+        seeds, boxes = max(self.tiling.seeds, self.k), _boxes(users)
+        promising = self._picks(partial(_most_promising, self.scorer, seeds), boxes)
+        lists = self._lists(users, boxes, top_per_group(promising, ["cohort"], [F.desc("promise"), "movie_id"], seeds))
+
+        last = lists.filter(F.col("rank") == self.k).select("user_id", "score")
+        hopeful = users.join(last, "user_id", "left").filter(F.coalesce(F.col("score") <= bar + _SLACK, F.lit(True)))
+        return store(hopeful.withColumn("floor", F.greatest("floor", "score")).drop("score"), "floors")
+
+    def best(self, floors: DataFrame) -> DataFrame:
+        """The second search: ``user_id``, ``rank``, ``movie_id`` and ``score`` of the best movies from the floor up."""
+        users = _split_by_floor(floors)
+        boxes = _boxes(users)
+        return self._lists(users, boxes, self._picks(partial(_reaching_floor, self.scorer), boxes))
+
+    def _picks(self, pick: Callable, boxes: list[_Box]) -> DataFrame:
+        return self.movies.mapInArrow(partial(_picked, pick, boxes), "cohort bigint, movie_id bigint, promise double")
+
+    def _lists(self, users: DataFrame, boxes: list[_Box], picks: DataFrame) -> DataFrame:
+        scorer, k, shortlist = self.scorer, self.k, store(picks.select("cohort", "movie_id"), "shortlist")
+        found = _tiles(users, boxes, shortlist, self.movies, self.excluded, self.tiling).applyInArrow(
             lambda tile: _best_in_tile(scorer, k, tile), "user_id bigint, movie_id bigint, score double"
         )
-        if scored is not None:
-            found = found.unionByName(scored.join(searchers, "user_id", "left_semi").select(*found.columns))
-        return top_per_group(found, ["user_id"], best_first("score"), k)
-
-    seeds = max(tiling.seeds, k)
-    first = search(users.withColumn("floor", F.coalesce(bar, no_floor)), partial(_most_promising, scorer, seeds), seeds)
-    last = first.filter(F.col("rank") == k).select("user_id", F.col("score").alias("reached"))
-    hopeful = users.join(last, "user_id", "left").filter(F.coalesce(reached <= bar + _SLACK, F.lit(True)))
-    floors = store(hopeful.withColumn("floor", F.greatest(reached, bar, no_floor)), "floors")
-    second = search(_split_by_floor(floors), partial(_reaching_floor, scorer), None)
-    return second.select("user_id", "rank", "movie_id", "score")
+        return top_lists(found, k)
 
 
 def _split_by_floor(users: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _reaching_floor(scorer: PairScorer, box: _Box, movies: np.ndarray) -> tuple[
 
 def _tiles(
     users: DataFrame, boxes: list[_Box], shortlist: DataFrame, movies: DataFrame, excluded: DataFrame, tiling: Tiling
-):
+) -> GroupedData:
     """Group each block of a cohort's users with each page of its shortlist and the exclusions between them."""
     n_blocks = [(box.cohort, math.ceil(box.n_users / tiling.users)) for box in boxes]
     # One row per cohort, so MAX_COHORTS bounds the broadcast.

@@ -1,6 +1,6 @@
 """The features of a user and movie pair, built the same way for training, evaluation and serving."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from reelwise.operators.catalog import genres_found, median_year, with_year_and_
 from reelwise.operators.factorization import Factors, factor_score, factorize
 from reelwise.operators.neighbour_scores import pair_neighbour_scores
 from reelwise.operators.neighbours import nearest_neighbours
-from reelwise.operators.skew import lookup_all
+from reelwise.operators.skew import fits_broadcast, lookup_all
 from reelwise.operators.splits import PAIR
 from reelwise.operators.statistics import rating_cells, side_statistics
 from reelwise.operators.unlimited_neighbours import unlimited_neighbour_scores
@@ -147,6 +147,20 @@ class FeatureTables:
             {"interaction": user_avg * movie_avg, "diff": user_avg - movie_avg, "abs_diff": F.abs(user_avg - movie_avg)}
         )
 
+    def narrowed_to(self, pairs: DataFrame) -> "FeatureTables":
+        """Only the rows that describe the stored ``pairs``. For a small batch this scans rather than shuffles."""
+
+        def narrowed(table: DataFrame, key: str, ids: DataFrame = pairs) -> DataFrame:
+            return table if fits_broadcast(table) else store(table.join(ids.select(key), key, "left_semi"), "narrowed")
+
+        changes = {"users": narrowed(self.users, "user_id"), "movies": narrowed(self.movies, "movie_id")}
+        if self.neighbours is not None:
+            changes["neighbours"] = nearest = narrowed(self.neighbours, "user_id")
+            changes["cells"] = narrowed(self.cells, "user_id", nearest.select(F.col("neighbour_id").alias("user_id")))
+        if self.factors:
+            changes["factors"] = Factors(*(narrowed(table, key) for table, (key,) in self.factors.sides))
+        return replace(self, **changes)
+
     def _neighbour_scores(self, pairs: DataFrame) -> DataFrame:
         if self.neighbours is None:
             return unlimited_neighbour_scores(pairs, self.cells)

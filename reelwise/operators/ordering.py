@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.functions.scores import best_first
 from reelwise.operators.skew import lookup
 from reelwise.session import shuffle_partitions
 from reelwise.sources.workspace import store
@@ -18,6 +19,11 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
     return ranked.filter(F.col("rank") <= k)
 
 
+def top_lists(scored: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` best scored pairs, as ``user_id``, ``rank``, ``movie_id`` and ``score``."""
+    return top_per_group(scored, ["user_id"], best_first("score"), k).select("user_id", "rank", "movie_id", "score")
+
+
 def top(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of a table with their ``rank``; only ``k`` rows leave each partition."""
     return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))

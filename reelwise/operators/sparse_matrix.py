@@ -99,7 +99,7 @@ class ShuffledMatrix:
 
     def __init__(self, cells: DataFrame):
         self._cells = cells
-        self._stored: list[DataFrame] = []
+        self._current: dict[str, DataFrame] = {}
 
     def random(self, width: int, seed: int) -> DataFrame:
         """Repeatable movie vectors with entries from 0 to 1."""
@@ -108,12 +108,8 @@ class ShuffledMatrix:
         return self._cells.select(F.col("movie_id").alias("id")).distinct().withColumn("vector", entries)
 
     def transform(self, vectors: DataFrame, change: RowFunction) -> DataFrame:
-        """Vectors changed row by row. Only the last two results stay readable, which bounds the space in use."""
-        changed = F.arrow_udf(lambda column: to_vectors(change(to_matrix(column))), "array<double>")
-        self._stored.append(store(vectors.withColumn("vector", changed("vector")), "vectors"))
-        if len(self._stored) > 2:
-            discard(self._stored.pop(0))
-        return self._stored[-1]
+        """Movie vectors changed row by row. They replace the previous result."""
+        return self._replace("movie", vectors, change)
 
     def summarise(self, vectors: DataFrame, summary: Callable[..., np.ndarray]) -> np.ndarray:
         """A matrix summed over all vectors; ``summary`` gets one argument per column but ``id``."""
@@ -130,16 +126,25 @@ class ShuffledMatrix:
     def through_users(self, vectors: DataFrame, change: RowFunction, summary: UserSummary) -> tuple:
         """With ``users = change(R @ vectors)``: the movie vectors ``R.T @ users`` and the users' summary."""
         sums = self._product(vectors, "movie_id", "user_id")
-        users = self.transform(sums.select("id", F.col("vector").alias("sums"), "vector"), change)
+        users = self._replace("user", sums.select("id", F.col("vector").alias("sums"), "vector"), change)
         return self._product(users.drop("sums"), "user_id", "movie_id"), self.summarise(users, summary)
 
     def tables(self, vectors: DataFrame, change: RowFunction) -> tuple[DataFrame, DataFrame]:
         """Stored ``id`` and ``vector`` tables of the users ``change(R @ vectors)`` and of the movies."""
-        return self.transform(self._product(vectors, "movie_id", "user_id"), change), vectors
+        return self._replace("user", self._product(vectors, "movie_id", "user_id"), change), vectors
 
     def release(self) -> None:
         """Nothing is cached."""
 
+    def _replace(self, side: str, vectors: DataFrame, change: RowFunction) -> DataFrame:
+        """Store one side's new vectors and free its old ones, so that space does not grow with the iterations."""
+        changed = F.arrow_udf(lambda column: to_vectors(change(to_matrix(column))), "array<double>")
+        stored = store(vectors.withColumn("vector", changed("vector")), f"{side}-vectors")
+        if side in self._current:
+            discard(self._current[side])
+        self._current[side] = stored
+        return stored
+
     def _product(self, vectors: DataFrame, source: str, target: str) -> DataFrame:
         width = len(vectors.first().vector)
         sums = (F.sum(F.col("mean_rating") * F.col("vector")[i]) for i in range(width))

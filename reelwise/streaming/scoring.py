@@ -1,5 +1,7 @@
 """Answering a stream of prediction requests from a saved model and saved feature tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +23,7 @@ def start_request_scoring(
     answers = predictions(requests.sparkSession, output)
 
     def write(batch: DataFrame, label: str) -> None:
-        answers.append(predictors.predict(model, batch), label)
+        narrowed = replace(predictors, tables=predictors.tables.narrowed_to(batch))
+        answers.append(narrowed.predict(model, batch), label)
 
     return start(requests, output, write, "append", interval)

@@ -3,9 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
-from reelwise.models import network
+from reelwise.models import network, training
 from reelwise.models.base import sigmoid
 from reelwise.models.baselines import CalibratedFactors
 from reelwise.models.boosting import fit_boosted_trees
@@ -14,6 +15,7 @@ from reelwise.models.registry import fit_models, line_up
 from reelwise.models.saving import models_from_frame, models_to_frame
 from reelwise.models.training import TrainingSet, Trial
 from reelwise.models.tuning import LIKE_SPACES, Space, cross_validate, validate
+from reelwise.operators import skew
 from reelwise.operators.features import FeatureSet
 from reelwise.sources.workspace import store
 from tests.support import feature_matrix, pairwise_auc, rmse, standardized
@@ -181,6 +183,20 @@ def test_fits_do_not_depend_on_the_layout_of_the_rows(train, fitted):
         assert model.predict(HELD_OUT_INPUTS) == pytest.approx(fitted["regression"][name].predict(HELD_OUT_INPUTS))
 
 
+def test_fits_survive_the_loss_of_all_cached_blocks(train, fitted, monkeypatch):
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: blocks)
+    for name, model in fit_models(train, FEATURES, "regression", list(QUICK), QUICK).items():
+        assert model.predict(HELD_OUT_INPUTS) == pytest.approx(fitted["regression"][name].predict(HELD_OUT_INPUTS))
+
+
+def test_many_blocks_add_up_through_a_tree_of_sums(train, fitted, monkeypatch):
+    monkeypatch.setattr(training, "_MAX_BLOCK_ROWS", 50)
+    monkeypatch.setattr(skew, "_MAX_TASKS", 20)
+    models = fit_models(train, FEATURES, "regression", ["linear", "boosted_trees"], {"boosted_trees": {"trees": 2}})
+    assert models["linear"].weights == pytest.approx(fitted["regression"]["linear"].weights)
+    assert len(models["boosted_trees"].trees) == 2
+
+
 @pytest.mark.parametrize("task", ["regression", "classification"])
 def test_columns_and_saved_models_score_like_the_models(spark, fitted, task):
     restored = models_from_frame(store(models_to_frame(spark, fitted[task]), "models"))
