@@ -63,7 +63,7 @@ class _Box:
 
 @dataclass(frozen=True)
 class CatalogSearch:
-    """A search for ``k`` movies per user, among stored ``movie_id`` and ``vector`` rows, bar ``excluded`` pairs."""
+    """A search for ``k`` movies per user, among stored ``movie_id`` and ``vector`` rows, skipping ``excluded``."""
 
     movies: DataFrame
     excluded: DataFrame
@@ -164,7 +164,7 @@ def _tiles(
     block, page = bucket(blocks, "user_id").alias("block"), bucket(pages, "movie_id").alias("page")
     every_block, every_page = each_index(blocks).alias("block"), each_index(pages).alias("page")
 
-    listed = lookup(shortlist, movies, ["movie_id"])
+    listed = spread(lookup(shortlist, movies, ["movie_id"]), "cohort", "movie_id")
     barred = lookup(excluded.select("user_id", "movie_id"), users.select("user_id", "cohort"), ["user_id"], "inner")
     barred = lookup(barred, shortlist, ["cohort", "movie_id"], "left_semi")
     user_rows = users.join(layout, "cohort").select("cohort", block, every_page, "user_id", "vector", "floor")

@@ -22,7 +22,7 @@ def pair_neighbour_scores(pairs: DataFrame, neighbours: DataFrame, cells: DataFr
         asked = _with_each_neighbour(wanted, neighbours)
     else:
         # Most neighbours have not rated the movie. A small Bloom filter per user keeps them out of the shuffle.
-        word, bit = bucket(_FILTER_WORDS, "movie_id"), F.expr("shiftleft(1L, hash(movie_id))")
+        word, bit = bucket(_FILTER_WORDS, "movie_id"), F.expr("shiftleft(1L, hash(movie_id) & 63)")
         words = (F.bit_or(F.when(word == i, bit).otherwise(0)) for i in range(_FILTER_WORDS))
         filters = rated.groupBy("neighbour_id").agg(F.array(*words).alias("rated"))
         asked = _with_each_neighbour(wanted, store(lookup(neighbours, filters, ["neighbour_id"]), "neighbour-filters"))

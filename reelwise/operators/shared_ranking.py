@@ -1,4 +1,4 @@
-"""Ranking the whole catalogue when a movie scores the same for every user, bar listed exceptions.
+"""Ranking the whole catalogue when a movie scores the same for every user, apart from listed exceptions.
 
 One sort of the catalogue then serves all users, and the work per user follows what they have seen.
 """
