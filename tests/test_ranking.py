@@ -10,16 +10,17 @@ from reelwise.models.base import SuppliedModel
 from reelwise.models.evaluation import RankingTest, liked_targets
 from reelwise.models.recommending import recommend, recommend_each
 from reelwise.models.registry import LINE_UPS, fit_models
-from reelwise.operators import catalog_search, metrics
+from reelwise.operators import catalog_search, metrics, neighbour_ranking
 from reelwise.operators.candidates import sample_candidates
 from reelwise.operators.catalog_search import Tiling
 from reelwise.operators.factor_recommendations import recommend_by_factors
 from reelwise.operators.factorization import Factors
+from reelwise.operators.neighbour_scores import all_neighbour_scores
 from reelwise.operators.ranking_metrics import list_metrics
-from reelwise.plans import inputs_sql, recommendation, recommendation_sql
+from reelwise.plans import evaluation, evaluation_sql, inputs_sql, recommendation, recommendation_sql
 from reelwise.session import small_frame
 from tests import odd_rows
-from tests.support import assert_same_rows, feature_matrix, pairwise_auc, sql_frame
+from tests.support import assert_same_rows, feature_matrix, pairwise_auc, run_sql, sql_frame
 
 PAIR = ["user_id", "movie_id"]
 SMALL_TILES = Tiling(seeds=8, users=7, movies=9)
@@ -64,6 +65,33 @@ def test_every_model_recommends_its_true_best_movies(odd_dataset, models, every_
         assert_same_rows(lists.toArrow(), top(every_pair.query("listed and not seen"), name, 4))
 
 
+@pytest.fixture
+def two_giants(monkeypatch):
+    """Treat the two neighbours with the most votes as giants, however small the data."""
+    monkeypatch.setattr(neighbour_ranking, "_GIANT_VOTES_PER_CELL", 0)
+    monkeypatch.setattr(neighbour_ranking, "_MAX_GIANTS", 2)
+
+
+def test_sharing_the_votes_of_giants_changes_no_model_list(odd_dataset, models, every_pair, two_giants):
+    tables = odd_dataset.tables
+    groups = neighbour_ranking.vote_groups(tables.users, tables.neighbours, tables.cells)
+    assert sum(group.own.count() for group in groups) < all_neighbour_scores(tables.neighbours, tables.cells).count()
+    lists = recommend(tables, models["logistic"], 4)
+    assert_same_rows(lists.toArrow(), top(every_pair.query("listed and not seen"), "logistic", 4))
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (recommendation.neighbour_recommendations, recommendation_sql.NEIGHBOUR_RECOMMENDATIONS),
+        (evaluation.baseline_ranking_full_catalog, evaluation_sql.BASELINE_RANKING_FULL_CATALOG),
+    ],
+    ids=["lists", "positions"],
+)
+def test_sharing_the_votes_of_giants_changes_no_neighbour_ranking(spark, odd_dir, two_giants, job, statement):
+    assert_same_rows(job(spark, odd_dir).toArrow(), run_sql(statement, odd_dir))
+
+
 def test_chosen_users_get_lists_and_unknown_ones_none(spark, odd_dataset, models, every_pair):
     chosen = [odd_rows.COMPLETIST, odd_rows.HERMIT, 77_777]
     lists = recommend(odd_dataset.tables, models["logistic"], 5, small_frame(spark, zip(chosen), "user_id bigint"))
