@@ -15,17 +15,21 @@ from reelwise.operators.features import FeatureSet
 
 @dataclass(frozen=True)
 class Popularity(Model):
-    """The movie's Bayesian average, the same for every user: the baseline that other models must beat."""
+    """The same score for every user, the baseline that other models must beat.
+
+    It is the movie's Bayesian average or, with ``by_count``, just its number of ratings.
+    """
 
     prior: float
     strength: float = PRIOR_RATINGS
+    by_count: bool = False
 
     @classmethod
-    def fit(cls, train: DataFrame, task: str, strength: float = PRIOR_RATINGS) -> "Popularity":
+    def fit(cls, train: DataFrame, task: str, **settings) -> "Popularity":
         """The prior is the mean rating, or for liking the liked share expressed in stars."""
         mean = train.agg(F.avg(label_of(task))).first()[0] or 0.0
         prior = MAX_STARS * mean if task == "classification" else mean
-        return cls(FeatureSet(("movie_avg", "movie_count")), prior, strength)
+        return cls(FeatureSet(("movie_avg", "movie_count")), prior, **settings)
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         return self._score(*inputs.T)
@@ -34,7 +38,7 @@ class Popularity(Model):
         return self._score(*self.features.columns())
 
     def _score(self, average, count):
-        return bayesian_average(average * count, count, self.prior, self.strength)
+        return 1.0 * count if self.by_count else bayesian_average(average * count, count, self.prior, self.strength)
 
 
 @dataclass(frozen=True)

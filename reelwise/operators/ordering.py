@@ -37,6 +37,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts:
     ``keys`` must not be null, and ``order`` should tell a group's rows apart.
     """
     sliced = store(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    # This window sees one row per slice, so Spark's warning about a single partition is harmless here.
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

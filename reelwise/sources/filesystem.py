@@ -26,7 +26,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     store, location = locate(spark, folder)
     if not store.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in store.listStatus(location))
+    # The listing crosses from the JVM as one text, because a long-running stream leaves very many entries.
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(store.listStatus(location)))
+    return sorted(path.rsplit("/", 1)[-1] for path in hadoop.util.StringUtils.join("\n", paths).splitlines())
 
 
 def touch(spark: SparkSession, path: str) -> None:
