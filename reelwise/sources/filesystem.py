@@ -21,15 +21,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return store.isDirectory(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder does not exist."""
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names of a folder's entries that match a glob pattern; none if the folder does not exist."""
+    return sorted(status.getPath().getName() for status in _entries(spark, folder, pattern))
+
+
+def count_in(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """The number of ``names_in`` the folder, without fetching them one by one."""
+    return len(_entries(spark, folder, pattern))
+
+
+def _entries(spark: SparkSession, folder: str, pattern: str):
     store, location = locate(spark, folder)
     if not store.exists(location):
         return []
-    # The listing crosses from the JVM as one text, because a long-running stream leaves very many entries.
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = spark._jvm.java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(store.listStatus(location)))
-    return sorted(path.rsplit("/", 1)[-1] for path in hadoop.util.StringUtils.join("\n", paths).splitlines())
+    return store.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
 
 
 def touch(spark: SparkSession, path: str) -> None:

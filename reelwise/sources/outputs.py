@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered folder, and an empty marker file then makes it visible. A stopped write
 has no marker and is never read. Nothing is overwritten or removed, so readers of an earlier state are not
-disturbed; retention is left to the owner of the folder. An output has one writer at a time.
+disturbed. The folder's owner may remove superseded data but must keep the markers. An output has one
+writer at a time.
 """
 
 import uuid
@@ -32,16 +33,20 @@ class Commit(NamedTuple):
     path: str
 
 
-def commits(spark: SparkSession, folder: str) -> list[Commit]:
-    """The finished writes to a folder, oldest first."""
-    names = filesystem.names_in(spark, f"{folder}/{_MARKERS}")
+def commits(spark: SparkSession, folder: str, last: int | None = None) -> list[Commit]:
+    """The finished writes to a folder, or only the ``last`` ones, oldest first."""
+    markers, pattern = f"{folder}/{_MARKERS}", "*"
+    if last and (count := filesystem.count_in(spark, markers)) > last:
+        pattern = "{" + ",".join(f"{number:010d}" for number in range(count - last, count)) + "}.*"
+    names = filesystem.names_in(spark, markers, pattern)
     return [Commit(*name.split(".")[1:3], f"{folder}/{name}") for name in names]
 
 
 @contextmanager
 def committing(spark: SparkSession, folder: str, kind: str, label: str) -> Iterator[str]:
     """Yield a new path to write to, and make it visible if the block ends without an error."""
-    name = f"{len(commits(spark, folder)):010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
+    number = filesystem.count_in(spark, f"{folder}/{_MARKERS}")
+    name = f"{number:010d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
     yield f"{folder}/{name}"
     filesystem.touch(spark, f"{folder}/{_MARKERS}/{name}")
 
@@ -60,7 +65,7 @@ def publishing(spark: SparkSession, output: str | None) -> Iterator[str]:
 
 def published(spark: SparkSession, output: str) -> str:
     """The folder with the results of the latest complete run."""
-    runs = commits(spark, output)
+    runs = commits(spark, output, last=1)
     if not runs:
         raise FileNotFoundError(f"{output} holds no complete run")
     return runs[-1].path
@@ -93,9 +98,9 @@ class _Table:
         self.spark, self.folder, self.schema = spark, folder, schema
         self.columns = StructType.fromDDL(schema).names
 
-    def labels(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return [commit.label for commit in commits(self.spark, self.folder)]
+    def last_label(self) -> str | None:
+        """The label of the latest finished write; None if there is none."""
+        return next((commit.label for commit in commits(self.spark, self.folder, last=1)), None)
 
     def _read(self, *parts: Commit) -> DataFrame:
         if not parts:
@@ -103,7 +108,7 @@ class _Table:
         return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        if label in self.labels():
+        if label and filesystem.count_in(self.spark, f"{self.folder}/{_MARKERS}", f"*.{label}.*"):
             return
         with committing(self.spark, self.folder, kind, label or "rows") as path:
             rows.select(*self.columns).write.parquet(path)
@@ -147,7 +152,7 @@ class KeyedTable(_Table):
 
     def _layers(self) -> list[DataFrame]:
         """The latest snapshot and each set of changes after it."""
-        parts = commits(self.spark, self.folder)
+        parts = commits(self.spark, self.folder, last=1 + _CHANGES_PER_SNAPSHOT)
         start = max((i for i, part in enumerate(parts) if part.kind == "snapshot"), default=0)
         return [self._read(part) for part in parts[start:]]
 
