@@ -67,17 +67,18 @@ def nearest_neighbours(
     return union_all([*settled, _search_whole_lists(of_open_users(vectors), vectors, k, tile_work)])
 
 
-def approximate_neighbours(cells: DataFrame, k: int = NEIGHBOURS, depth: int = 128, shortlist: int = 4) -> DataFrame:
+def approximate_neighbours(cells: DataFrame, k: int = NEIGHBOURS, depth: int = 128, shortlist: int = 3) -> DataFrame:
     """Nearly the same as ``nearest_neighbours``, in one search whose cost is linear in the number of cells.
 
-    Only the ``shortlist * k`` most promising candidates of a user are completed. A true neighbour may be
-    missed, but every similarity returned is exact. Lists that are cheap to read whole are not cut.
+    Only a user's ``shortlist * k`` candidates with the best lower bound, and as many with the best upper bound,
+    are completed. A true neighbour may be missed, but every similarity returned is exact. Lists that are
+    cheap to read whole are not cut.
     """
     vectors = unit_vectors(cells)
     if not _worth_cutting(vectors, vectors, depth):
         return _search_whole_lists(vectors, vectors, k, TILE_WORK)
     lists = _CutLists.build(vectors, depth, k)
-    return lists.search(lists.entries, partial(_leading, shortlist * k), k, TILE_WORK)
+    return lists.search(lists.entries, partial(_promising, shortlist * k), k, TILE_WORK)
 
 
 def _worth_cutting(vectors: DataFrame, asks: DataFrame, depth: int) -> bool:
@@ -194,12 +195,23 @@ def _leading(k: int, tile: Tile, ask: int, met: np.ndarray, sums: np.ndarray) ->
     return close[np.lexsort((tile.raters["user_id"][met[close]], -sums[close].round(TIE_DIGITS)))[:k]]
 
 
+def _most_missing(tile: Tile, ask: int, met: np.ndarray) -> np.ndarray:
+    """The most that unread entries can add to each sum, by the Cauchy-Schwarz inequality."""
+    return tile.asks["popular_length"][ask] * tile.raters["unread_length"][met]
+
+
+def _promising(count: int, tile: Tile, ask: int, met: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The sums that lead as they are, and those that would lead if all unread entries counted in full."""
+    bounds = (sums, sums + _most_missing(tile, ask, met))
+    return np.union1d(*(_leading(count, tile, ask, met, bound) for bound in bounds))
+
+
 def _within_reach(k: int, tile: Tile, ask: int, met: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """The leading sums and every other that its unread entries could, by Cauchy-Schwarz, lift among them."""
+    """The leading sums and every other that its unread entries could lift among them."""
     leading = _leading(k, tile, ask, met, sums)
     if len(sums) <= k:
         return leading
-    missing = tile.asks["popular_length"][ask] * tile.raters["unread_length"][met]
+    missing = _most_missing(tile, ask, met)
     chosen = (missing > 0) & (sums + missing >= sums[leading].min() - _TIE_MARGIN)
     chosen[leading] = True
     return np.flatnonzero(chosen)

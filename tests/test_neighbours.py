@@ -88,6 +88,16 @@ def test_approximate_neighbours_are_mostly_right_and_their_similarities_exact(sp
     assert len(found.merge(exact, on=["user_id", "neighbour_id"])) >= 0.8 * len(exact)
 
 
+def test_approximate_neighbours_hold_up_when_everybody_rates_one_movie(spark, always_cut):
+    draw = np.random.default_rng(8)
+    rated = [(user, int(movie)) for user in range(1_500) for movie in {0, *draw.choice(250, 1 + draw.integers(16))}]
+    stars = draw.integers(1, 11, len(rated)) / 2
+    cells = pd.DataFrame(rated, columns=["user_id", "movie_id"]).assign(mean_rating=stars)
+    found = neighbours.approximate_neighbours(store(spark.createDataFrame(cells), "cells")).toPandas()
+    exact = dense_neighbours(cells, 10).to_pandas()
+    assert len(found.merge(exact, on=["user_id", "neighbour_id"])) >= 0.98 * len(exact)
+
+
 @pytest.mark.parametrize("popular_raters", [1_000, 15, 1], ids=["no blockbuster", "three", "as many as possible"])
 def test_unlimited_scores_add_up_across_tiles_and_blockbusters(spark, popular_raters):
     cells = blockbuster_cells(120, seed=5).query("movie_id > 0 or user_id % 3 > 0")
