@@ -1,6 +1,6 @@
 """Joins and expansions that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ _MAX_SALTS = 2_048
 _MAX_TASKS = 200_000
 
 Side = tuple[DataFrame, Sequence[str]]
+# For sets of key columns, the hashes of their hot values: at most ``1 / _HOT_SHARE`` for each set.
+HotKeys = Mapping[tuple[str, ...], list[int]]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -25,33 +27,43 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
+    """The hot values of some key columns, for ``lookup``, from a table with the number of rows of each value."""
+    least = counts.agg(F.sum(count) * _HOT_SHARE).scalar()
+    hashes = counts.filter(F.col(count) > least).select(F.xxhash64(*keys))
+    return {tuple(keys): [row[0] for row in hashes.collect()]}
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
     """Join ``rows`` to a table that has each key at most once, however skewed the keys of ``rows`` are."""
-    return lookup_all(rows, [(table, keys)], how)
+    return lookup_all(rows, [(table, keys)], how, hot)
 
 
-def lookup_all(rows: DataFrame, sides: Sequence[Side], how: str = "left") -> DataFrame:
+def lookup_all(rows: DataFrame, sides: Sequence[Side], how: str = "left", hot: HotKeys | None = None) -> DataFrame:
     """``lookup`` in several tables, each by key columns of ``rows``.
 
-    A table that is small enough is broadcast. For the others, one pass over ``rows`` finds the hot keys;
-    their rows are scattered over many salts, and their single table row is repeated for every salt.
+    A table that is small enough is broadcast. For the others, the rows of hot keys are scattered over many salts,
+    and their single table row is repeated for every salt. One pass over ``rows`` finds the hot keys of the key
+    columns that ``hot`` does not cover already.
     """
-    large = [i for i, (table, _) in enumerate(sides) if not fits_broadcast(table)]
-    hot = dict(zip(large, _hot_hashes(rows, [sides[i][1] for i in large]), strict=True))
-    for i, (table, keys) in enumerate(sides):
-        if i in hot:
-            rows = _salted_join(rows, table, keys, hot[i], how)
-        else:
+    small = [fits_broadcast(table) for table, _ in sides]
+    unknown = {tuple(keys) for (_, keys), fits in zip(sides, small, strict=True) if not fits} - set(hot or ())
+    hot = {**(hot or {}), **_find_hot_keys(rows, sorted(unknown))}
+    for (table, keys), fits in zip(sides, small, strict=True):
+        if fits:
             rows = rows.join(F.broadcast(table), list(keys), how)
+        else:
+            rows = _salted_join(rows, table, keys, hot[tuple(keys)], how)
     return rows
 
 
-def _hot_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list[int]]:
-    """For each set of key columns, the hashes of its frequent values: at most ``1 / _HOT_SHARE`` of them."""
+def _find_hot_keys(rows: DataFrame, key_sets: Sequence[tuple[str, ...]]) -> HotKeys:
     if not key_sets:
-        return []
+        return {}
     hashes = rows.select(*(F.xxhash64(*keys).alias(f"key{i}") for i, keys in enumerate(key_sets)))
-    return list(hashes.freqItems(hashes.columns, _HOT_SHARE).first())
+    return dict(zip(key_sets, hashes.freqItems(hashes.columns, _HOT_SHARE).first(), strict=True))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int], how: str) -> DataFrame:

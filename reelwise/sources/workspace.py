@@ -7,7 +7,7 @@ its true size. Each run works in a new folder of its own, which goes away when t
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -67,12 +67,25 @@ def discard(table: DataFrame) -> None:
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Discard what this thread stores inside the block at its end, so that a long-running query does not grow."""
-    tables = []
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard what is stored inside the block at its end, so that a job holds only the tables that it still reads.
+
+    The block gets a function, ``keep``. It returns its argument, and hands the stored tables that this DataFrame
+    reads on to the enclosing block.
+    """
+    tables, enclosing = [], _temporary.get([])
+
+    def keep(result: DataFrame) -> DataFrame:
+        folders = {file.rsplit("/", 2)[1] for file in result.inputFiles()}
+        for table in list(tables):
+            if table is result or _stored_at.get(table, "").rpartition("/")[2] in folders:
+                tables.remove(table)
+                enclosing.append(table)
+        return result
+
     outer = _temporary.set(tables)
     try:
-        yield
+        yield keep
     finally:
         _temporary.reset(outer)
         for table in tables:
