@@ -1,12 +1,24 @@
 """Each corpus operator applied to its table in a data folder, with digests in place of bulky results."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.llm.byte_bpe import RANKS_FILE, ByteBpe
+from reelwise.llm.chat import ChatTemplate, maximal_conversations
 from reelwise.llm.decontamination import find_benchmark_overlap
 from reelwise.llm.language_id import LanguageModel
+from reelwise.llm.near_duplicates import NearDuplicates
 from reelwise.llm.secret_scan import RULES, SecretScanner
-from reelwise.llm.tables import read_corpus_table
+from reelwise.llm.sharding import shuffle_into_shards
+from reelwise.llm.tables import read_corpus_table, tokenizer_file
+from reelwise.llm.threshold_search import quantize, top_inner_products
+from reelwise.llm.token_counts import PIECES_FILE, count_tokens, read_piece_scores
+from reelwise.llm.warc_pages import archived_pages, write_pages
+from reelwise.llm.warc_reader import read_warc
+from reelwise.sources.workspace import scratch_path
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +39,59 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector id, the ten other vectors with the highest inner product, in 1,024ths."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding").alias("vector"))
+    return top_inner_products(vectors.filter(F.col("vec_id") % 100 == 0), vectors)
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that no longer one continues, rendered as ChatML with the spans to train on."""
+    return ChatTemplate().render(maximal_conversations(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive the pages in the new folder ``output``, and describe each one from what is read back."""
+    archives = write_pages(read_corpus_table(spark, data_dir, "pages"), output or scratch_path(spark, "warc"))
+    return archived_pages(read_warc(archives)).drop("html")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, a digest of their ids, and a digest of the bytes that they decode to."""
+
+    def digests(id_lists: pa.Array) -> pa.Array:
+        return pa.array(hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists)
+
+    tokenizer = ByteBpe(spark, tokenizer_file(RANKS_FILE, tokenizer_dir))
+    return tokenizer.encode(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.arrow_udf(digests, "string")("token_ids").alias("ids_sha256"),
+        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard, of 16 with equal numbers of rows, and its slot. A null text has no bytes."""
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    return shuffle_into_shards(read_corpus_table(spark, data_dir, "documents"), shards=16).select(
+        "doc_id",
+        (F.length(data).cast("bigint") + 1).alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's numbers of pre-tokens and of unigram tokens, and the log-probability of those tokens."""
+    scores = read_piece_scores(tokenizer_file(PIECES_FILE, tokenizer_dir))
+    return count_tokens(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), scores).drop("text")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A third of the ids, by checksum, is held out from learning; a null id is not."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -46,3 +111,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, among those that share 80% of their four-word shingles, and whether it stays."""
+    return NearDuplicates(shingle_words=4).groups(read_corpus_table(spark, data_dir, "documents"))

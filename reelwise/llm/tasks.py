@@ -40,7 +40,7 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result: str
     return F.arrow_udf(over_texts, result)(text.cast("string"))
 
 
-def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
+def slices[T: (pa.Array, pa.ChunkedArray, pa.RecordBatch)](values: T, sizes: pa.Array, limit: int) -> Iterator[T]:
     """Consecutive parts of ``values`` whose sizes add up to less than ``limit`` plus that of their first value."""
     part = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // limit
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(values)]
