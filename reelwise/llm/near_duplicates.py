@@ -141,9 +141,10 @@ class NearDuplicates:
             self._parts(F.max("bytes")).alias("main_parts"),
             self._parts(F.sum("bytes") - F.max("bytes")).alias("loose_parts"),
         )
-        loose, main = F.col("loose_parts"), F.col("main_parts")
-        own = F.when(F.col("label") == F.col("main"), loose + bucket(main, "doc_id")).otherwise(bucket(loose, "doc_id"))
-        paired = lookup(undecided, store(crowds, "crowds"), ["hub"], "inner").withColumn("other", each_index(loose))
+        loose, main, in_main = F.col("loose_parts"), F.col("main_parts"), F.col("label") == F.col("main")
+        own = F.when(in_main, loose + bucket(main, "doc_id")).otherwise(bucket(loose, "doc_id"))
+        other = each_index(F.when(in_main, loose).otherwise(loose + main))
+        paired = lookup(undecided, store(crowds, "crowds"), ["hub"], "inner").withColumn("other", other)
         return paired.withColumn("meeting", F.xxhash64("hub", F.least(own, "other"), F.greatest(own, "other")))
 
     def _links(self, attending: DataFrame, texts: DataFrame) -> DataFrame:
