@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.skew import bucket, fan_out, fits_broadcast, lookup, spread
+from reelwise.operators.skew import HotKeys, bucket, fan_out, fits_broadcast, lookup, spread
 from reelwise.operators.splits import PAIR
 from reelwise.sources.workspace import store
 
@@ -15,25 +15,28 @@ def all_neighbour_scores(neighbours: DataFrame, cells: DataFrame) -> DataFrame:
     return _weighted_mean(fan_out(spread(neighbours.drop("rank"), "user_id"), _as_neighbours(cells), "neighbour_id"))
 
 
-def pair_neighbour_scores(pairs: DataFrame, neighbours: DataFrame, cells: DataFrame) -> DataFrame:
+def pair_neighbour_scores(
+    pairs: DataFrame, neighbours: DataFrame, cells: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """The rows of ``all_neighbour_scores`` for the given pairs only, at one lookup per pair and neighbour."""
     rated, wanted = _as_neighbours(cells), pairs.select(*PAIR).distinct()
     if fits_broadcast(rated):
-        asked = _with_each_neighbour(wanted, neighbours)
+        asked = _with_each_neighbour(wanted, neighbours, hot)
     else:
         # Most neighbours have not rated the movie. A small Bloom filter per user keeps them out of the shuffle.
         word, bit = bucket(_FILTER_WORDS, "movie_id"), F.expr("shiftleft(1L, hash(movie_id) & 63)")
         words = (F.bit_or(F.when(word == i, bit).otherwise(0)) for i in range(_FILTER_WORDS))
         filters = rated.groupBy("neighbour_id").agg(F.array(*words).alias("rated"))
-        asked = _with_each_neighbour(wanted, store(lookup(neighbours, filters, ["neighbour_id"]), "neighbour-filters"))
+        filtered = store(lookup(neighbours, filters, ["neighbour_id"]), "neighbour-filters")
+        asked = _with_each_neighbour(wanted, filtered, hot)
         asked = store(asked.filter(F.get("rated", word).bitwiseAND(bit) != 0).drop("rated"), "possible-votes")
     return _weighted_mean(lookup(asked, rated, ["neighbour_id", "movie_id"], "inner"))
 
 
-def _with_each_neighbour(pairs: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _with_each_neighbour(pairs: DataFrame, neighbours: DataFrame, hot: HotKeys | None) -> DataFrame:
     details = F.struct(*neighbours.drop("user_id", "rank").columns)
     lists = neighbours.groupBy("user_id").agg(F.collect_list(details).alias("nearest"))
-    return lookup(pairs, lists, ["user_id"], "inner").select(*PAIR, F.inline("nearest"))
+    return lookup(pairs, lists, ["user_id"], "inner", hot).select(*PAIR, F.inline("nearest"))
 
 
 def _as_neighbours(cells: DataFrame) -> DataFrame:

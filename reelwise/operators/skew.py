@@ -1,6 +1,7 @@
 """Joins and expansions that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -17,21 +18,30 @@ _MAX_SALTS = 2_048
 _MAX_TASKS = 200_000
 
 Side = tuple[DataFrame, Sequence[str]]
-# For sets of key columns, the hashes of their hot values: at most ``1 / _HOT_SHARE`` for each set.
-HotKeys = Mapping[tuple[str, ...], list[int]]
+# For sets of key columns, a way to get the hashes of their hot values: at most ``1 / _HOT_SHARE`` for each set.
+HotKeys = Mapping[tuple[str, ...], Callable[[], list[int]]]
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that the optimizer assumes; for a table that is read as it is, that of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
-    """The hot values of some key columns, for ``lookup``, from a table with the number of rows of each value."""
-    least = counts.agg(F.sum(count) * _HOT_SHARE).scalar()
-    hashes = counts.filter(F.col(count) > least).select(F.xxhash64(*keys))
-    return {tuple(keys): [row[0] for row in hashes.collect()]}
+    """The hot values of key columns, from a table with each value's number of rows. They are read once, if needed."""
+
+    @cache
+    def hashes() -> list[int]:
+        least = counts.agg(F.sum(count) * _HOT_SHARE).scalar()
+        return [row[0] for row in counts.filter(F.col(count) > least).select(F.xxhash64(*keys)).collect()]
+
+    return {tuple(keys): hashes}
 
 
 def lookup(
@@ -50,16 +60,17 @@ def lookup_all(rows: DataFrame, sides: Sequence[Side], how: str = "left", hot: H
     """
     small = [fits_broadcast(table) for table, _ in sides]
     unknown = {tuple(keys) for (_, keys), fits in zip(sides, small, strict=True) if not fits} - set(hot or ())
-    hot = {**(hot or {}), **_find_hot_keys(rows, sorted(unknown))}
+    found = _find_hot_keys(rows, sorted(unknown))
     for (table, keys), fits in zip(sides, small, strict=True):
         if fits:
             rows = rows.join(F.broadcast(table), list(keys), how)
         else:
-            rows = _salted_join(rows, table, keys, hot[tuple(keys)], how)
+            hashes = found[tuple(keys)] if tuple(keys) in found else hot[tuple(keys)]()
+            rows = _salted_join(rows, table, keys, hashes, how)
     return rows
 
 
-def _find_hot_keys(rows: DataFrame, key_sets: Sequence[tuple[str, ...]]) -> HotKeys:
+def _find_hot_keys(rows: DataFrame, key_sets: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], list[int]]:
     if not key_sets:
         return {}
     hashes = rows.select(*(F.xxhash64(*keys).alias(f"key{i}") for i, keys in enumerate(key_sets)))
@@ -110,12 +121,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def grouped_evenly(rows: DataFrame, number: Column, groups: int, *keys: str) -> GroupedData:
+def grouped_evenly(
+    rows: DataFrame, number: Column, groups: int, *keys: str, max_tasks: int = _MAX_TASKS
+) -> GroupedData:
     """Group by ``number`` modulo ``groups`` and by the keys, dealing the groups out to tasks in turn.
 
     Hashing a few large groups, as a plain ``groupBy`` does, would give some tasks several and others none.
     """
-    tasks = min(groups, _MAX_TASKS)
+    tasks = min(groups, max_tasks, _MAX_TASKS)
     numbered = rows.withColumn("_group", number % groups).withColumn("_task", (F.col("_group") % tasks).cast("int"))
     return numbered.repartitionById(tasks, "_task").groupBy("_task", "_group", *keys)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelwise.defaults import FOLDS, MIN_RATINGS_PER_USER, SEED
 from reelwise.functions.ratings import is_usable, recency
 from reelwise.operators.ordering import running_totals, with_position
-from reelwise.operators.skew import expand, lookup
+from reelwise.operators.skew import expand, hot_keys, lookup
 from reelwise.sources.workspace import store
 
 PAIR = ["user_id", "movie_id"]
@@ -49,13 +49,9 @@ def leave_last_out(ratings: DataFrame, min_ratings: int = MIN_RATINGS_PER_USER)
     rather than a window, so a very active user is reduced inside each partition.
     """
     rows = numbered_ratings(ratings)
-    latest = (
-        rows.groupBy("user_id")
-        .agg(F.count("*").alias("n_ratings"), F.max(recency("copy")).alias("latest"))
-        .filter(F.col("n_ratings") >= min_ratings)
-        .drop("n_ratings")
-    )
-    marked = lookup(rows, latest, ["user_id"], "inner")
+    histories = rows.groupBy("user_id").agg(F.count("*").alias("n_ratings"), F.max(recency("copy")).alias("latest"))
+    latest = store(histories.filter(F.col("n_ratings") >= min_ratings), "latest")
+    marked = lookup(rows, latest, ["user_id"], "inner", hot_keys(latest, ["user_id"], "n_ratings"))
     return marked.select(_side(recency("copy") == F.col("latest")).alias("split"), *RATING_COLUMNS, "copy")
 
 

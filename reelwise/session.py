@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 
 import pyarrow as pa
@@ -50,9 +51,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run independent steps at the same time, in the caller's job group, and return their results in order."""
+    """Run independent steps at the same time, in the caller's job group and context; return their results."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 
 

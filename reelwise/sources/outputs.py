@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.session import concurrently, session_settings, small_frame
+from reelwise.operators.skew import estimated_bytes
+from reelwise.session import concurrently, concurrently_by_name, small_frame
 from reelwise.sources import filesystem
 from reelwise.sources.workspace import scratch_path
 
 _MARKERS = "_committed"
-# After this many sets of changes a keyed table is rewritten whole, which bounds the cost of reading it.
-_CHANGES_PER_SNAPSHOT = 8
+# After so many sets of changes they are merged into one, which bounds the cost of reading a keyed table.
+_MAX_CHANGE_SETS = 8
+# The table itself is rewritten then only if the changes have reached this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 class Commit(NamedTuple):
@@ -33,12 +36,12 @@ class Commit(NamedTuple):
     path: str
 
 
-def commits(spark: SparkSession, folder: str, last: int | None = None) -> list[Commit]:
-    """The finished writes to a folder, or only the ``last`` ones, oldest first."""
+def commits(spark: SparkSession, folder: str, last: int | None = None, kind: str = "*") -> list[Commit]:
+    """The finished writes to a folder, or only the ``last`` ones or those of one ``kind``, oldest first."""
     markers, pattern = f"{folder}/{_MARKERS}", "*"
     if last and (count := filesystem.count_in(spark, markers)) > last:
-        pattern = "{" + ",".join(f"{number:010d}" for number in range(count - last, count)) + "}.*"
-    names = filesystem.names_in(spark, markers, pattern)
+        pattern = "{" + ",".join(f"{number:010d}" for number in range(count - last, count)) + "}"
+    names = filesystem.names_in(spark, markers, f"{pattern}.{kind}.*")
     return [Commit(*name.split(".")[1:3], f"{folder}/{name}") for name in names]
 
 
@@ -87,8 +90,19 @@ def write_csv_tables(spark: SparkSession, folder: str, tables: Mapping[str, Data
     """Write each table under its name as CSV files with headers, keeping white space as it is."""
     options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     # Genre columns may differ only in case, which Spark otherwise rejects as duplicate names.
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        concurrently(spark, *(partial(rows.write.csv, f"{folder}/{name}", **options) for name, rows in tables.items()))
+    writer = spark.newSession()
+    writer.conf.set("spark.sql.caseSensitive", "true")
+
+    def write(name: str) -> None:
+        rows, view = tables[name], f"csv_{uuid.uuid4().hex}"
+        rows.toDF(*(f"column{i}" for i in range(len(rows.columns)))).createGlobalTempView(view)
+        try:
+            shared = writer.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+            shared.toDF(*rows.columns).write.csv(f"{folder}/{name}", **options)
+        finally:
+            spark.catalog.dropGlobalTempView(view)
+
+    concurrently_by_name(spark, write, tables)
 
 
 class _Table:
@@ -121,6 +135,10 @@ class AppendTable(_Table):
         """The table as it is now; later writes do not change the result."""
         return self._read(*commits(self.spark, self.folder))
 
+    def read_last(self) -> DataFrame:
+        """The rows that the latest finished write added."""
+        return self._read(*commits(self.spark, self.folder, last=1))
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all the rows, or none if the job stops."""
         self._write(rows, "added", label)
@@ -145,16 +163,21 @@ class KeyedTable(_Table):
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace all the rows, or none if the job stops. ``rows`` has each key at most once."""
         layers = self._layers()
-        if 0 < len(layers) <= _CHANGES_PER_SNAPSHOT:
+        rows = rows.select(*self.columns)
+        if 0 < len(layers) <= _MAX_CHANGE_SETS:
             self._write(rows, "changes", label)
+        elif layers and sum(map(estimated_bytes, layers[1:])) < _REWRITE_SHARE * estimated_bytes(layers[0]):
+            self._write(self._merge(*layers[1:], rows), "merged", label)
         else:
-            self._write(self._merge(*layers, rows.select(*self.columns)), "snapshot", label)
+            self._write(self._merge(*layers, rows), "snapshot", label)
 
     def _layers(self) -> list[DataFrame]:
-        """The latest snapshot and each set of changes after it."""
-        parts = commits(self.spark, self.folder, last=1 + _CHANGES_PER_SNAPSHOT)
-        start = max((i for i, part in enumerate(parts) if part.kind == "snapshot"), default=0)
-        return [self._read(part) for part in parts[start:]]
+        """The latest snapshot, the changes that have been merged since, and each later set of changes."""
+        parts = commits(self.spark, self.folder, last=1 + _MAX_CHANGE_SETS)
+        parts = parts[max((i for i, part in enumerate(parts) if part.kind != "changes"), default=0) :]
+        if parts and parts[0].kind == "merged":
+            parts.insert(0, commits(self.spark, self.folder, kind="snapshot")[-1])
+        return [self._read(part) for part in parts]
 
     def _merge(self, snapshot: DataFrame, *changes: DataFrame) -> DataFrame:
         if not changes:

@@ -71,16 +71,16 @@ def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Discard what is stored inside the block at its end, so that a job holds only the tables that it still reads.
 
     The block gets a function, ``keep``. It returns its argument, and hands the stored tables that this DataFrame
-    reads on to the enclosing block.
+    reads, outside of subqueries, on to the enclosing block.
     """
     tables, enclosing = [], _temporary.get([])
 
     def keep(result: DataFrame) -> DataFrame:
-        folders = {file.rsplit("/", 2)[1] for file in result.inputFiles()}
-        for table in list(tables):
-            if table is result or _stored_at.get(table, "").rpartition("/")[2] in folders:
-                tables.remove(table)
-                enclosing.append(table)
+        paths = [_stored_at[result]] if result in _stored_at else (f.rpartition("/")[0] for f in result.inputFiles())
+        folders = {path.rpartition("/")[2] for path in paths}
+        for table in [table for table in tables if _stored_at.get(table, "").rpartition("/")[2] in folders]:
+            tables.remove(table)
+            enclosing.append(table)
         return result
 
     outer = _temporary.set(tables)

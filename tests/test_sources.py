@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelwise.session import session_settings, small_frame
+from reelwise.sources import outputs
 from reelwise.sources.outputs import AppendTable, KeyedTable, commits, publish, published, publishing
 from reelwise.sources.tables import read_movies, read_ratings
 from reelwise.sources.workspace import discard, shared_folder, store, temporary_tables
@@ -101,3 +102,15 @@ def test_upserts_keep_the_latest_row_across_snapshots_and_failures(spark, tmp_pa
         table.upsert(failing)
     assert sorted(table.read().collect()) == sorted(expected.items())
     assert [commit.kind for commit in commits(spark, str(tmp_path))].count("snapshot") == 2
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "_MAX_CHANGE_SETS", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(spark.range(20_000).select(F.col("id").alias("key"), F.md5(F.col("id").cast("string")).alias("value")))
+    for step in range(6):
+        table.upsert(small_frame(spark, [(0, f"step {step}"), (step + 1, "step")], SCHEMA))
+    kinds = [commit.kind for commit in commits(spark, str(tmp_path))]
+    assert kinds == ["snapshot", "changes", "changes", "merged", "changes", "merged", "changes"]
+    assert dict(table.read().filter("value like 'step%'").collect()) == dict.fromkeys(range(7), "step") | {0: "step 5"}
+    assert table.read().count() == 20_000
