@@ -20,7 +20,8 @@ from reelwise.functions.scores import best_first, total
 from reelwise.operators.corating import TILE_WORK, Tile, map_tiles
 from reelwise.operators.ordering import top_per_group
 from reelwise.operators.reshaping import union_all
-from reelwise.operators.skew import fan_out, lookup, lookup_all
+from reelwise.operators.skew import fan_out, hot_keys, lookup, lookup_all
+from reelwise.session import concurrently
 from reelwise.sources.workspace import store
 
 POPULAR_RATERS = 1_024
@@ -35,9 +36,14 @@ _TIE_MARGIN = 2 * 10.0**-TIE_DIGITS
 
 def unit_vectors(cells: DataFrame) -> DataFrame:
     """The cells with ``weight``, the rating divided by the user's vector length, and the movie's ``n_raters``."""
-    lengths = cells.groupBy("user_id").agg(F.sqrt(F.sum(F.col("mean_rating") ** 2)).alias("length"))
-    raters = cells.groupBy("movie_id").agg(F.count("*").alias("n_raters"))
-    joined = lookup_all(cells, [(lengths, ["user_id"]), (raters, ["movie_id"])])
+    length = F.sqrt(F.sum(F.col("mean_rating") ** 2)).alias("length")
+    lengths, raters = concurrently(
+        cells.sparkSession,
+        lambda: store(cells.groupBy("user_id").agg(length, F.count("*").alias("n_movies")), "lengths"),
+        lambda: store(cells.groupBy("movie_id").agg(F.count("*").alias("n_raters")), "raters"),
+    )
+    hot = hot_keys(lengths, ["user_id"], "n_movies") | hot_keys(raters, ["movie_id"], "n_raters")
+    joined = lookup_all(cells, [(lengths, ["user_id"]), (raters, ["movie_id"])], hot=hot)
     weight = (F.col("mean_rating") / F.col("length")).alias("weight")
     return store(joined.select("user_id", "movie_id", "mean_rating", weight, "n_raters"), "unit-vectors")
 
@@ -71,13 +77,9 @@ def approximate_neighbours(cells: DataFrame, k: int = NEIGHBOURS, depth: int = 1
     """Nearly the same as ``nearest_neighbours``, in one search whose cost is linear in the number of cells.
 
     Only a user's ``shortlist * k`` candidates with the best lower bound, and as many with the best upper bound,
-    are completed. A true neighbour may be missed, but every similarity returned is exact. Lists that are
-    cheap to read whole are not cut.
+    are completed. A true neighbour may be missed, but every similarity returned is exact.
     """
-    vectors = unit_vectors(cells)
-    if not _worth_cutting(vectors, vectors, depth):
-        return _search_whole_lists(vectors, vectors, k, TILE_WORK)
-    lists = _CutLists.build(vectors, depth, k)
+    lists = _CutLists.build(unit_vectors(cells), depth, k)
     return lists.search(lists.entries, partial(_promising, shortlist * k), k, TILE_WORK)
 
 

@@ -75,7 +75,7 @@ def test_a_blockbuster_does_not_make_the_work_quadratic(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("depth", [None, 48])
-def test_approximate_neighbours_are_mostly_right_and_their_similarities_exact(spark, always_cut, medium_dir, depth):
+def test_approximate_neighbours_are_mostly_right_and_their_similarities_exact(spark, medium_dir, depth):
     exact = sql_frame(collaborative_sql.USER_NEIGHBOURS, medium_dir)
     if depth:
         found = neighbours.approximate_neighbours(load_cells(spark, medium_dir), depth=depth).toPandas()
@@ -88,7 +88,7 @@ def test_approximate_neighbours_are_mostly_right_and_their_similarities_exact(sp
     assert len(found.merge(exact, on=["user_id", "neighbour_id"])) >= 0.8 * len(exact)
 
 
-def test_approximate_neighbours_hold_up_when_everybody_rates_one_movie(spark, always_cut):
+def test_approximate_neighbours_hold_up_when_everybody_rates_one_movie(spark):
     draw = np.random.default_rng(8)
     rated = [(user, int(movie)) for user in range(1_500) for movie in {0, *draw.choice(250, 1 + draw.integers(16))}]
     stars = draw.integers(1, 11, len(rated)) / 2
