@@ -13,6 +13,8 @@ from reelwise.operators.blocks import Block
 _FLAGS_PER_CODE = 6
 CODE_VALUES = 2**_FLAGS_PER_CODE
 _BITS_OF_CODE = (np.arange(CODE_VALUES)[:, None] >> np.arange(_FLAGS_PER_CODE) & 1).astype(float)
+# Enough to tell any two years apart.
+_SKETCH_BITS = 13
 
 
 @dataclass(frozen=True)
@@ -46,23 +48,42 @@ class Binning:
         return sums[..., : 1 + sum(map(len, self.edges)) + len(self.fills) - n_numeric]
 
 
+@dataclass(frozen=True)
+class QuantileSketch:
+    """The counts of values rounded to a fixed relative precision, as in DDSketch (Masson et al., 2019).
+
+    Its size follows the range of the values rather than their number, and merging is exact in any order.
+    """
+
+    values: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, column: np.ndarray) -> "QuantileSketch":
+        """The sketch of some values. Those within a millionth of 0 count as 0."""
+        fraction, exponent = np.frexp(column.round(6))
+        rounded = np.ldexp(np.rint(fraction * 2**_SKETCH_BITS), exponent - _SKETCH_BITS)
+        return cls(*np.unique(rounded, return_counts=True))
+
+    def __add__(self, other: "QuantileSketch") -> "QuantileSketch":
+        values, places = np.unique(np.append(self.values, other.values), return_inverse=True)
+        return QuantileSketch(values, np.bincount(places, np.append(self.counts, other.counts), len(values)))
+
+    def edges(self, bins: int) -> np.ndarray:
+        """Up to ``bins - 1`` edges with about equal counts between them, each midway between two values."""
+        reached = np.unique(np.searchsorted(self.counts.cumsum(), np.arange(1, bins) * self.counts.sum() / bins))
+        below = np.unique(np.minimum(reached, len(self.values) - 2)) if len(self.values) > 1 else reached[:0]
+        return (self.values[below] + self.values[below + 1]) / 2
+
+
 def fit_binnings(data: TrainingSet, scopes: Iterable[int | None]) -> dict[int | None, Binning]:
-    """A binning for each fold left out. Blocks are random samples, so their mean quantiles serve as edges."""
+    """A binning for each fold left out, by the quantiles of all its rows, however they are divided into blocks."""
     n_numeric = len(data.features.numeric)
     fills = {left_out: data.moments[left_out].scaler.mean for left_out in scopes}
 
-    def quantile_sums(block: Block) -> list[np.ndarray]:
-        sums = []
-        for left_out, fill in fills.items():
-            columns = filled_columns(block.inputs[fitted_rows(block, left_out)], fill)[:n_numeric]
-            n_rows = columns.shape[1]
-            quantiles = np.sort(columns)[:, np.arange(1, CODE_VALUES) * n_rows // CODE_VALUES] if n_rows else 0.0
-            sums.append(np.zeros((n_numeric, CODE_VALUES - 1)) + n_rows * quantiles)
-        return sums
-
-    binnings = {}
-    for left_out, sums in zip(fills, data.blocks.total(quantile_sums), strict=True):
-        # Edges lie between multiples of a millionth, where rounding noise cannot move a common value across.
-        quantiles = (sums / max(data.moments[left_out].n_rows, 1)).round(6) + 5e-7
-        binnings[left_out] = Binning(fills[left_out], [np.unique(own) for own in quantiles])
-    return binnings
+    def sketches(block: Block) -> list[list[QuantileSketch]]:
+        columns = (filled_columns(block.inputs[fitted_rows(block, scope)], fill) for scope, fill in fills.items())
+        return [list(map(QuantileSketch.of, own[:n_numeric])) for own in columns]
+
+    merged = zip(fills, data.blocks.total(sketches), strict=True)
+    return {scope: Binning(fills[scope], [sketch.edges(CODE_VALUES) for sketch in own]) for scope, own in merged}

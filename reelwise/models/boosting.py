@@ -1,9 +1,8 @@
 """Gradient-boosted trees (Friedman, 2001 and 2002) grown from histograms that are summed over the blocks.
 
 MLlib's boosting runs one job per tree level and model, and takes no Newton step in the leaves. Here one pass
-serves every trial and a level of each of the next ``depth`` trees, so ``n`` trees take about ``n`` passes. A
-tree's last splits and its leaf values use exact residuals; its upper splits use residuals that lack the
-few trees still growing ahead of it.
+serves a level of the current tree of every trial. A tree is finished before the next one starts, so all its
+splits and leaves are fitted to the same, exact residuals.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,7 +19,7 @@ from reelwise.models.trees import NODE, BoostedTrees, Tree, descend, summed_outp
 from reelwise.operators.blocks import Block
 
 # The blocks' running predictions are brought up to date and cached anew after this many passes.
-_PASSES_PER_REFRESH = 10
+_PASSES_PER_REFRESH = 15
 
 
 @dataclass(frozen=True)
@@ -53,31 +52,37 @@ def fit_boosted_trees(data: TrainingSet, trials: Sequence[Trial]) -> list[Booste
 
 
 class _BoostingFit:
-    """One model on its way: the finished ``trees``, and the nodes so far of those still ``growing``."""
+    """One model on its way: the finished ``trees``, and the ``nodes`` so far of the next one."""
 
     def __init__(self, settings: BoostingSettings, left_out: int | None, constant: float, binning: Binning):
         self.settings, self.left_out, self.constant = settings, left_out, constant
         self.trees: list[Tree] = []
-        self.growing: list[np.ndarray] = []
+        self.nodes = np.empty(0, dtype=NODE)
         self._binning, self._splits = binning, binning.splits()
 
-    def start_tree(self) -> None:
-        """Let the next tree join those that are growing."""
-        if len(self.trees) + len(self.growing) < self.settings.trees:
-            self.growing.append(np.empty(0, dtype=NODE))
-
-    def add_levels(self, histograms: Sequence[np.ndarray]) -> None:
-        """Split the lowest nodes of every growing tree, and give a tree that is deep enough its leaf values."""
-        unfinished = []
-        for nodes, own in zip(self.growing, histograms, strict=True):
-            level, (_, residual, curvature) = self._best_splits(own)
-            nodes = np.concatenate([nodes, level])
-            if len(nodes) < 2**self.settings.depth - 1:
-                unfinished.append(nodes)
-            else:
-                newton_steps = residual / np.where(curvature > 1e-9, curvature, np.inf)
-                self.trees.append((nodes, self.settings.rate * newton_steps))
-        self.growing = unfinished
+    @property
+    def done(self) -> bool:
+        """Whether all trees are finished."""
+        return len(self.trees) >= self.settings.trees
+
+    def add_level(self, histograms: np.ndarray) -> None:
+        """Split the lowest nodes, and give a tree that is deep enough its leaf values."""
+        level, (_, residual, curvature) = self._best_splits(histograms)
+        self.nodes = np.concatenate([self.nodes, level])
+        if len(self.nodes) == 2**self.settings.depth - 1:
+            newton_steps = residual / np.where(curvature > 1e-9, curvature, np.inf)
+            self.trees.append((self.nodes, self.settings.rate * newton_steps))
+            self.nodes = self.nodes[:0]
+
+    def progress(self, applied: int) -> Block:
+        """What a task needs to know, if its running predictions include the first ``applied`` trees."""
+        return Block(
+            **vars(self.settings),
+            left_out=self.left_out,
+            new_trees=self.trees[applied:],
+            number=len(self.trees),
+            nodes=self.nodes,
+        )
 
     def _best_splits(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The splits that reduce the squared residuals most, and the three sums of each of their children."""
@@ -101,24 +106,19 @@ def _grow(data: TrainingSet, fits: Sequence[_BoostingFit], binnings: Mapping[int
     blocks = data.blocks.map(partial(_encoded, binnings, [(fit.left_out, fit.constant) for fit in fits]))
     applied = [0] * len(fits)
 
-    def progress() -> list[tuple]:
-        """Per model: settings, fold left out, the trees that the blocks lack, and the growing ones by number."""
-        return [
-            (fit.settings, fit.left_out, fit.trees[done:], dict(enumerate(fit.growing, start=len(fit.trees))))
-            for fit, done in zip(fits, applied, strict=True)
-        ]
+    def progress() -> dict[int, Block]:
+        return {i: fit.progress(applied[i]) for i, fit in enumerate(fits) if not fit.done}
 
     try:
         for number in count(1):
-            for fit in fits:
-                fit.start_tree()
-            if not any(fit.growing for fit in fits):
+            if all(fit.done for fit in fits):
                 return
             if number % _PASSES_PER_REFRESH == 0:
-                blocks.update(partial(_refreshed, progress()))
+                blocks = blocks.map(partial(_refreshed, progress())).replacing(blocks)
                 applied = [len(fit.trees) for fit in fits]
-            for fit, own in zip(fits, blocks.total(partial(_histograms, progress(), data.classifies)), strict=True):
-                fit.add_levels(own)
+            growing = progress()
+            for i, own in zip(growing, blocks.total(partial(_histograms, growing, data.classifies)), strict=True):
+                fits[i].add_level(own)
     finally:
         blocks.release()
 
@@ -133,31 +133,28 @@ def _encoded(binnings: Mapping[int | None, Binning], starts: Sequence[tuple], bl
     return Block(scopes=scopes, margins=margins, seed=block.seed)
 
 
-def _refreshed(progress: Sequence[tuple], block: Block) -> Block:
-    margins = [
-        (margin + summed_outputs(new_trees, block.scopes[left_out][0], "bin")).astype(np.float32)
-        for (_, left_out, new_trees, _), margin in zip(progress, block.margins, strict=True)
-    ]
+def _refreshed(growing: Mapping[int, Block], block: Block) -> Block:
+    margins = {
+        i: (block.margins[i] + summed_outputs(fit.new_trees, block.scopes[fit.left_out][0], "bin")).astype(np.float32)
+        for i, fit in growing.items()
+    }
     return Block(scopes=block.scopes, margins=margins, seed=block.seed)
 
 
-def _histograms(progress: Sequence[tuple], classifies: bool, block: Block) -> list[list[np.ndarray]]:
-    """Per model and growing tree: rows, residual and curvature, indexed by code, sum, node and code value."""
+def _histograms(growing: Mapping[int, Block], classifies: bool, block: Block) -> list[np.ndarray]:
+    """Per growing model: rows, residual and curvature, indexed by code, sum, node and code value."""
     results = []
-    for (settings, left_out, _, growing), margin in zip(progress, _refreshed(progress, block).margins, strict=True):
-        bins, codes, labels = block.scopes[left_out]
+    for i, margin in _refreshed(growing, block).margins.items():
+        fit = growing[i]
+        bins, codes, labels = block.scopes[fit.left_out]
         predicted = response(margin.astype(float), classifies)
-        residual, curvature = labels - predicted, predicted * (1 - predicted)
-        results.append([])
-        for number, nodes in growing.items():
-            width = len(nodes) + 1
-            node = descend(nodes, bins, "bin").astype(np.intp)
-            if settings.subsample < 1:
-                skipped = np.random.default_rng([block.seed, number]).random(len(node)) >= settings.subsample
-                node = np.maximum(node, width * skipped)
-            # Only leaf values under log loss need a curvature; elsewhere the number of rows stands in.
-            sets_leaves = classifies and 2 * width == 2**settings.depth
-            results[-1].append(_node_histograms(codes, node, width, residual, curvature if sets_leaves else None))
+        width, node = len(fit.nodes) + 1, descend(fit.nodes, bins, "bin").astype(np.intp)
+        if fit.subsample < 1:
+            skipped = np.random.default_rng([block.seed, fit.number]).random(len(node)) >= fit.subsample
+            node = np.maximum(node, width * skipped)
+        # Only leaf values under log loss need a curvature; elsewhere the number of rows stands in.
+        curvature = predicted * (1 - predicted) if classifies and 2 * width == 2**fit.depth else None
+        results.append(_node_histograms(codes, node, width, labels - predicted, curvature))
     return results
 
 

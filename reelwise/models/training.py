@@ -23,9 +23,8 @@ from reelwise.operators.skew import bucket, grouped_evenly
 from reelwise.operators.splits import ROW_KEY
 
 # The number of blocks follows from the rows alone, so a fit does not depend on the size of the cluster.
-_MAX_BLOCK_ROWS = 250_000
-_MIN_BLOCK_ROWS = 8_000
-_SMALL_SET_BLOCKS = 8
+BLOCK_ROWS = 25_000
+_BLOCKS_PER_TASK = 10
 
 
 @dataclass(frozen=True)
@@ -49,10 +48,18 @@ class Moments:
 class TrainingSet:
     """Numbered feature rows, shuffled by a hash of their key and cached. Use it in a ``with`` block.
 
-    Each block is a random sample of the rows, with ``inputs``, ``labels``, ``folds`` and a ``seed``.
+    Each block is a random sample of about ``block_rows``, with ``inputs``, ``labels``, ``folds`` and a ``seed``.
     """
 
-    def __init__(self, rows: DataFrame, features: FeatureSet, task: str, fold: str | None = None, seed: int = SEED):
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: FeatureSet,
+        task: str,
+        fold: str | None = None,
+        seed: int = SEED,
+        block_rows: int = BLOCK_ROWS,
+    ):
         self.spark, self.features, self.seed = rows.sparkSession, features, seed
         self.classifies = task == "classification"
         laid_out = rows.select(
@@ -65,8 +72,9 @@ class TrainingSet:
         n_rows = sum(self.fold_sizes.values())
         if n_rows == 0:
             raise ValueError("There are no train rows to learn from.")
-        n_blocks = max(2, min(_SMALL_SET_BLOCKS, n_rows // _MIN_BLOCK_ROWS), math.ceil(n_rows / _MAX_BLOCK_ROWS))
-        shuffled = grouped_evenly(laid_out, bucket(n_blocks, "draw"), n_blocks)
+        n_blocks = math.ceil(n_rows / block_rows)
+        tasks = max(self.spark.sparkContext.defaultParallelism, n_blocks // _BLOCKS_PER_TASK)
+        shuffled = grouped_evenly(laid_out, bucket(n_blocks, "draw"), n_blocks, max_tasks=tasks)
         self.blocks = Blocks.pack(shuffled, partial(_row_block, features))
         self.moments = _measure(self.blocks, [None, *self.fold_sizes] if fold else [None])
 

@@ -1,55 +1,71 @@
 """Groups of rows cached as NumPy arrays, for training that passes over the same rows hundreds of times.
 
 This is the only module that uses RDDs. A pass is imperative work on a whole block followed by a tree
-reduction; as a DataFrame it would be planned and converted to Arrow again every time.
+reduction or an exchange of arrays; as a DataFrame it would be planned and converted to Arrow again every time.
 """
 
 import gc
 import math
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+
+from reelwise.sources.workspace import shared_folder
 
 Block = SimpleNamespace
 
 # No step of a reduction receives many more partial results than this.
 _FAN_IN = 16
+# Blocks are checkpointed after so many changes, which bounds the work of recomputing a lost one.
+_MAX_LINEAGE = 20
 
 
 class Blocks:
-    """Cached blocks of arrays. A lost block is recomputed from its lineage."""
+    """Blocks of arrays, cached by the first pass over them. A lost one is recomputed from the last checkpoint."""
 
-    def __init__(self, blocks: RDD):
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, blocks: RDD, lineage: int = 0):
+        self._blocks = blocks
         self._outdated: list[RDD] = []
+        self._lineage = lineage % _MAX_LINEAGE
+        if lineage == _MAX_LINEAGE:
+            _cached(blocks).checkpoint()
 
     @classmethod
     def pack(cls, groups: GroupedData, to_block: Callable[[pa.Table], Block]) -> "Blocks":
         """Turn each group into a block. The caller sizes the groups to fit in a task's memory."""
-        packed = groups.applyInArrow(lambda rows: pa.table({"block": [pickle.dumps(to_block(rows))]}), "block binary")
-        return cls(packed.rdd.map(lambda row: pickle.loads(row.block)))
+        return cls(_packed(groups, to_block))
 
     def total(self, summary: Callable[[Block], object]):
         """The sum of every block's summary: a number, an array, or nested lists and tuples of them."""
         depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _FAN_IN)))
-        result = self._blocks.map(partial(_summarise, summary)).treeReduce(add, depth)
+        result = _cached(self._blocks).map(partial(_briefly, summary)).treeReduce(add, depth)
         while self._outdated:
             self._outdated.pop().unpersist()
         return result
 
     def map(self, change: Callable[[Block], Block]) -> "Blocks":
-        """Further blocks made from these, cached by the first pass over them."""
-        return Blocks(self._blocks.map(change))
+        """Further blocks made from these."""
+        return Blocks(self._blocks.map(partial(_briefly, change)), self._lineage + 1)
+
+    def replacing(self, earlier: "Blocks | None") -> "Blocks":
+        """These blocks. The earlier ones are freed once the next pass has cached them."""
+        if earlier:
+            self._outdated += [blocks for blocks in (earlier._blocks, *earlier._outdated) if blocks.is_cached]
+        return self
+
+    def to_frame(self, spark: SparkSession, rows_of: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows of all blocks as a table."""
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Change every block. The next pass caches the new blocks, and only then are the old ones freed."""
-        self._outdated.append(self._blocks)
-        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pickle.loads(rows.as_buffer()) for batch in batches for rows in batch["rows"])
+
+        packed = self._blocks.map(lambda block: [pickle.dumps(rows_of(block))])
+        return spark.createDataFrame(packed, "rows binary", verifySchema=False).mapInArrow(unpack, schema)
 
     def release(self) -> None:
         """Free the cache."""
@@ -57,11 +73,54 @@ class Blocks:
             blocks.unpersist()
 
 
-def _summarise(summary: Callable[[Block], object], block: Block) -> object:
+class Stations:
+    """Cached blocks that stay where they are and receive messages. Each has its own ``number`` below ``numbers``."""
+
+    def __init__(self, groups: GroupedData, to_block: Callable[[pa.Table], Block], numbers: int):
+        self._numbers = numbers
+        numbered = _packed(groups, to_block).keyBy(lambda block: block.number)
+        self._stations = _cached(numbered.partitionBy(numbers, int))
+
+    def map(self, change: Callable[[Block], Block]) -> Blocks:
+        """A block made from each station."""
+        return Blocks(self._stations.values().map(change))
+
+    def receive(
+        self,
+        senders: Blocks,
+        messages_of: Callable[[Block], Iterable[tuple[int, object]]],
+        combine: Callable[[Block, Iterator], Block],
+    ) -> Blocks:
+        """A block made from each station and the messages that the senders address to its number."""
+
+        def deliver(pairs: Iterator[tuple]) -> Iterator[Block]:
+            for _, station in pairs:
+                yield _briefly(combine, station, (message for _, message in pairs))
+
+        messages = senders._blocks.flatMap(partial(_briefly, messages_of)).partitionBy(self._numbers, int)
+        # A union of equally partitioned RDDs joins them partition by partition, the station first.
+        return Blocks(self._stations.union(messages).mapPartitions(deliver), senders._lineage + 1)
+
+    def release(self) -> None:
+        """Free the cache."""
+        self._stations.unpersist()
+
+
+def _cached(blocks: RDD) -> RDD:
+    return blocks if blocks.is_cached else blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _packed(groups: GroupedData, to_block: Callable[[pa.Table], Block]) -> RDD:
+    packed = groups.applyInArrow(lambda rows: pa.table({"block": [pickle.dumps(to_block(rows))]}), "block binary")
+    shared_folder(packed.sparkSession)
+    return packed.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _briefly[T](step: Callable[..., T], *arguments: object) -> T:
     # A reused worker collects garbage after every task. Scanning all its modules would outlast a small pass.
     if not gc.get_freeze_count():
         gc.freeze()
-    return summary(block)
+    return step(*arguments)
 
 
 def add(left, right):

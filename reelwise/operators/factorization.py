@@ -7,7 +7,7 @@ each other and so run wherever their rows are.
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 from reelwise.defaults import COMPONENTS, SEED
 from reelwise.functions.scores import dot
 from reelwise.operators.skew import Side, lookup_all
-from reelwise.operators.sparse_matrix import BROADCAST_BYTES, SparseMatrix, sparse_matrix
+from reelwise.operators.sparse_matrix import PART_CELLS, SparseMatrix, gram
 from reelwise.session import small_frame
+from reelwise.sources.workspace import temporary_tables
 
 STARTS = ("nndsvd", "random")
 
 # Randomized SVD (Halko, Martinsson and Tropp, 2011): extra directions to track, and passes to refine them.
 _OVERSAMPLING = 10
 _POWER_ITERATIONS = 3
-# Coordinate descent within one turn: at most this many sweeps, until they change less than this share.
+# Coordinate descent within one turn: at most this many sweeps, until one changes a row by less than this share.
 _MAX_SWEEPS = 200
 _SWEEP_TOLERANCE = 1e-3
-_ROWS_IN_CACHE = 2_048
+_ITERATIONS_PER_CHECK = 4
 
 
 @dataclass(frozen=True)
@@ -68,93 +69,90 @@ def factorize(
     max_iterations: int = 500,
     tolerance: float = 1e-4,
     seed: int = SEED,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    blocks: int | None = None,
+    part_cells: int = PART_CELLS,
 ) -> Factors:
     """Factorize stored cells. ``fit_error`` is the Frobenius norm of the residual, zeros included.
 
-    The fit has converged when an iteration raises the explained sum of squares by less than ``tolerance``
-    times that sum.
+    The fit has converged when the last few iterations raised the explained sum of squares by less than ``tolerance``
+    times that sum each. ``blocks`` and ``part_cells`` are those of ``SparseMatrix``, and affect only the cost.
     """
     if start not in STARTS:
         raise ValueError(f"start must be one of {STARTS}, not {start!r}")
-    square = F.col("mean_rating") ** 2
-    per_movie = cells.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum(square).alias("squares"))
-    n_movies, n_cells, squares = per_movie.agg(F.count("*"), F.sum("n"), F.sum("squares")).first()
-    if n_movies == 0:
+    squares = cells.agg(F.sum(F.col("mean_rating") ** 2)).first()[0]
+    if squares is None:
         return Factors.empty(cells.sparkSession)
 
-    matrix = sparse_matrix(cells, n_cells, n_movies * (components + _OVERSAMPLING), broadcast_bytes)
-    try:
-        movies = _double_svd(matrix, components, seed) if start == "nndsvd" else matrix.random(components, seed)
+    with temporary_tables() as keep, SparseMatrix(cells, blocks, part_cells) as matrix:
+        if start == "nndsvd":
+            _start_from_double_svd(matrix, components, seed)
+        else:
+            matrix.start("movie", components, seed)
+        matrix.fit("user", non_negative_least_squares)
         explained = -math.inf
-        for iteration in range(1, max_iterations + 1):
-            movie_gram = matrix.summarise(movies, _gram)
-            fit_users = partial(non_negative_least_squares, movie_gram)
-            pulls, summary = matrix.through_users(movies, fit_users, _gram_and_overlap)
-            user_gram, overlap = summary[:-1], summary[-1].sum()
-            before, explained = explained, 2 * overlap - (user_gram * movie_gram).sum()
-            if explained - before <= tolerance * explained or iteration == max_iterations:
+        for iterations in batched(range(max_iterations), _ITERATIONS_PER_CHECK):
+            for side in ("movie", "user") * len(iterations):
+                matrix.fit(side, non_negative_least_squares, measure=np.vdot)
+            overlap, user_gram, movie_gram = matrix.measured("user")
+            before, explained = explained, 2 * overlap - np.vdot(user_gram, movie_gram)
+            if explained - before <= len(iterations) * tolerance * explained:
                 break
-            movies = matrix.transform(pulls, partial(non_negative_least_squares, user_gram))
-        user_table, movie_table = matrix.tables(movies, fit_users)
-    finally:
-        matrix.release()
-    return Factors(
-        user_table.toDF("user_id", "user_factors"),
-        movie_table.toDF("movie_id", "movie_factors"),
-        math.sqrt(max(squares - explained, 0.0)),
-    )
-
-
-def _double_svd(matrix: SparseMatrix, components: int, seed: int):
-    """Start vectors by Boutsidis and Gallopoulos (2008): the heavier sign of each leading singular pair."""
-    basis = matrix.transform(matrix.random(components + _OVERSAMPLING, seed), lambda rows: rows - 0.5)
-    for _ in range(_POWER_ITERATIONS):
-        pulls, user_gram = matrix.through_users(basis, lambda sums: sums, lambda sums, _: _gram(sums))
-        basis = matrix.transform(pulls, _orthonormaliser(user_gram))
-        basis = matrix.transform(basis, _orthonormaliser(matrix.summarise(basis, _gram)))
-    _, user_mass = matrix.through_users(basis, lambda sums: sums, lambda sums, _: _mass_by_sign(sums))
-    positive, negative = user_mass * matrix.summarise(basis, _mass_by_sign)
-    signs = np.where(positive >= negative, 1.0, -1.0)
-    return matrix.transform(basis, lambda rows: np.maximum(rows * signs, 0.0)[:, :components])
+        return Factors(keep(matrix.table("user")), keep(matrix.table("movie")), math.sqrt(max(squares - explained, 0)))
 
 
-def _orthonormaliser(gram: np.ndarray):
-    """The change to orthonormal columns, strongest first. Directions beyond the rank become zero."""
-    strengths, directions = np.linalg.eigh(gram)
-    present = strengths > 1e-12 * strengths[-1]
-    change = (directions / np.sqrt(np.where(present, strengths, np.inf)))[:, ::-1].copy()
-    return lambda rows: rows @ change
+def _start_from_double_svd(matrix: SparseMatrix, components: int, seed: int) -> None:
+    """Movie vectors by Boutsidis and Gallopoulos (2008): the heavier sign of each leading singular pair."""
+    matrix.start("movie", components + _OVERSAMPLING, seed, -0.5, 0.5)
+    for side in ("user", "movie") * _POWER_ITERATIONS:
+        matrix.fit(side, _whitened)
+    movie_gram = matrix.total("movie", gram)
+    matrix.fit("user", _whitened)
+    _, directions = _principal_directions(matrix.total("user", gram))
 
+    def singular(movies: np.ndarray) -> np.ndarray:
+        return _whitened(movie_gram, movies) @ directions
 
-def _gram(rows: np.ndarray) -> np.ndarray:
-    return rows.T @ rows
+    user_mass = matrix.total("user", lambda users: _mass_by_sign(users @ directions))
+    positive, negative = user_mass * matrix.total("movie", lambda movies: _mass_by_sign(singular(movies)))
+    signs = np.where(positive >= negative, 1.0, -1.0)
+    matrix.change("movie", lambda movies: np.maximum(singular(movies) * signs, 0.0)[:, :components])
 
 
-def _gram_and_overlap(sums: np.ndarray, users: np.ndarray) -> np.ndarray:
-    return np.vstack([_gram(users), (sums * users).sum(axis=0)])
+def _principal_directions(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues and eigenvectors of a Gram matrix, strongest first. Directions beyond its rank are zero."""
+    strengths, directions = np.linalg.eigh(products)
+    present = strengths > 1e-12 * strengths[-1]
+    return np.where(present, strengths, 1.0)[::-1], (directions * present)[:, ::-1].copy()
+
+
+def _whitened(products: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The rows in the basis in which the vectors with this Gram matrix have orthonormal columns."""
+    strengths, directions = _principal_directions(products)
+    return rows @ (directions / np.sqrt(strengths) @ directions.T)
 
 
 def _mass_by_sign(rows: np.ndarray) -> np.ndarray:
     return np.stack([(np.maximum(rows, 0) ** 2).sum(axis=0), (np.minimum(rows, 0) ** 2).sum(axis=0)])
 
 
-def non_negative_least_squares(gram: np.ndarray, pulls: np.ndarray) -> np.ndarray:
-    """For each row ``b`` of ``pulls``, the ``x >= 0`` that minimizes ``x @ gram @ x - 2 * b @ x``."""
-    scale = np.diag(gram)
-    used = np.flatnonzero(scale > 0)
+def non_negative_least_squares(products: np.ndarray, pulls: np.ndarray) -> np.ndarray:
+    """For each row ``b`` of ``pulls``, the ``x >= 0`` that minimizes ``x @ products @ x - 2 * b @ x``.
+
+    Every row stops by its own progress, so its solution does not depend on the rows that are solved with it.
+    """
+    scale = np.diag(products)
     divisor = np.where(scale > 0, scale, 1.0)[:, None]
-    coupling = ((gram - np.diag(scale)) / divisor).astype(np.float32)
-    solved = []
-    for chunk in np.array_split(pulls, max(1, len(pulls) // _ROWS_IN_CACHE)):
-        alone = np.ascontiguousarray(chunk.T / divisor, dtype=np.float32)
-        values = np.zeros_like(alone)
-        for _ in range(_MAX_SWEEPS):
-            step = values.copy()
-            for component in used:
-                np.maximum(alone[component] - coupling[component] @ values, 0.0, out=values[component])
-            step -= values
-            if scale @ np.vecdot(step, step) <= _SWEEP_TOLERANCE**2 * (scale @ np.vecdot(values, values)):
-                break
-        solved.append(values)
-    return np.hstack(solved, dtype=np.float64).T
+    coupling, used = (products - np.diag(scale)) / divisor, np.flatnonzero(scale > 0).tolist()
+    alone, rows = np.ascontiguousarray(pulls.T / divisor), np.arange(len(pulls))
+    values, solved = np.zeros_like(alone), np.zeros(pulls.shape)
+    for sweep in range(1, _MAX_SWEEPS + 1):
+        before = values.copy()
+        for component in used:
+            np.maximum(alone[component] - coupling[component] @ values, 0.0, out=values[component])
+        done = (scale @ (values - before) ** 2 <= _SWEEP_TOLERANCE**2 * (scale @ values**2)) | (sweep == _MAX_SWEEPS)
+        if done.any():
+            solved[rows[done]] = values[:, done].T
+            alone, values, rows = alone.compress(~done, axis=1), values.compress(~done, axis=1), rows[~done]
+        if not len(rows):
+            break
+    return solved

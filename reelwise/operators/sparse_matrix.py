@@ -1,160 +1,235 @@
-"""Products of the sparse user-by-movie matrix with one vector per movie.
+"""The sparse user-by-movie matrix, laid out for fitting the vectors of either side from those of the other.
 
-There are two strategies with the same methods. While all movie vectors together stay under a fixed size,
-they are broadcast and a product shuffles no cells. Beyond that size they are a table like any other.
-User vectors are distributed in both.
+Users and movies are hashed into blocks, and the cells are partitioned once for each side. In a turn, every vector
+travels once to each block that needs it. An id with too many cells for one task is turned around: its cells lie
+with the other side, which sends their partial sums instead. The application's process sees only small summaries.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrow import to_matrix, to_vectors
-from reelwise.operators.blocks import Block, Blocks
+from reelwise.functions.arrow import to_vectors
+from reelwise.functions.hashing import uniform_rows
+from reelwise.operators.blocks import Block, Blocks, Stations
 from reelwise.operators.skew import bucket, grouped_evenly, lookup
-from reelwise.operators.splits import PAIR
-from reelwise.sources.workspace import discard, store
+from reelwise.session import concurrently_by_name
+from reelwise.sources.workspace import store
 
-BROADCAST_BYTES = 32 * 2**20
-_BLOCK_CELLS = 2_000_000
-_VECTORS = "id bigint, vector array<double>"
+PART_CELLS = 250_000
+OTHER_SIDE = {"user": "movie", "movie": "user"}
+
+_MIN_BLOCK_CELLS, _MAX_BLOCK_CELLS = 8_000, 2_000_000
+_IDS_AT_ONCE, _CELLS_AT_ONCE = 2_048, 131_072
+# So many blocks tell each other their Gram matrices, which spares a job in each turn. More add them up in a tree.
+_MAX_TELLING_BLOCKS = 256
 
 # Maps a matrix with one row per id to another such matrix, or to a summary that can be added up.
 RowFunction = Callable[[np.ndarray], np.ndarray]
-# Summarises users from their rows of the product and the vectors made of these.
-UserSummary = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-
-class BroadcastMatrix:
-    """Cells cached in blocks of users; movie vectors are one array, ordered by id, that every task receives.
-
-    A user has at most one cell per movie, so the bound on the movies also bounds the most active user.
-    """
-
-    def __init__(self, cells: DataFrame, n_cells: int):
-        self._spark = cells.sparkSession
-        n_blocks = max(self._spark.sparkContext.defaultParallelism, math.ceil(n_cells / _BLOCK_CELLS))
-        self._cells = grouped_evenly(cells.select(*PAIR, "mean_rating"), bucket(n_blocks, "user_id"), n_blocks)
-        self._ids = ids = np.sort(cells.select("movie_id").distinct().toArrow()["movie_id"].to_numpy())
-        self._blocks = Blocks.pack(self._cells, lambda table: _cell_block(table, ids))
-
-    def random(self, width: int, seed: int) -> np.ndarray:
-        """Repeatable movie vectors with entries from 0 to 1."""
-        return np.random.default_rng(seed).random((len(self._ids), width)).astype(np.float32)
-
-    def transform(self, vectors: np.ndarray, change: RowFunction) -> np.ndarray:
-        """Movie vectors changed row by row."""
-        return change(vectors).astype(np.float32)
-
-    def summarise(self, vectors: np.ndarray, summary: RowFunction) -> np.ndarray:
-        """A matrix summed over all movie vectors."""
-        return summary(vectors.astype(np.float64))
+# From the other side's vector and the rating of each cell, and where each id's cells start: a row of sums per id.
+CellSums = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# From the Gram matrix of all the other side's vectors, and the sums of some ids: their vectors.
+Solver = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# A figure that can be added up, from the sums of some ids and the vectors made of these.
+Measure = Callable[[np.ndarray, np.ndarray], float]
 
-    def through_users(self, vectors: np.ndarray, change: RowFunction, summary: UserSummary) -> tuple:
-        """With ``users = change(R @ vectors)``: the movie vectors ``R.T @ users`` and the users' summary."""
-        columns = np.ascontiguousarray(vectors.T)
 
-        def both_products(block: Block) -> tuple:
-            sums = _product(columns, block.movie, block.rating, block.user, len(block.user_ids))
-            users = change(sums)
-            back = _product(np.ascontiguousarray(users.T), block.user, block.rating, block.movie, columns.shape[1])
-            return back.astype(np.float32), summary(sums, users)
+def gram(rows: np.ndarray) -> np.ndarray:
+    """The products of all pairs of columns."""
+    return rows.T @ rows
 
-        return self._blocks.total(both_products)
 
-    def tables(self, vectors: np.ndarray, change: RowFunction) -> tuple[DataFrame, DataFrame]:
-        """Stored ``id`` and ``vector`` tables of the users ``change(R @ vectors)`` and of the movies."""
-        ids, columns = self._ids, np.ascontiguousarray(vectors.T)
+def weighted_sums(vectors: np.ndarray, ratings: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each id's row in the product of the matrix with the other side's vectors."""
+    return np.add.reduceat(vectors * ratings[:, None], starts)
 
-        def user_vectors(cells: pa.Table) -> pa.Table:
-            block = _cell_block(cells, ids)
-            sums = _product(columns, block.movie, block.rating, block.user, len(block.user_ids))
-            return pa.table({"id": block.user_ids, "vector": to_vectors(change(sums))})
 
-        movies = self._spark.createDataFrame(pa.table({"id": ids, "vector": to_vectors(vectors)}))
-        return store(self._cells.applyInArrow(user_vectors, _VECTORS), "user-vectors"), store(movies, "movie-vectors")
+class SparseMatrix:
+    """Stored cells, at least one, and the current vectors of each side. Use it in a ``with`` block.
 
-    def release(self) -> None:
-        """Free the cached cells."""
-        self._blocks.release()
+    ``blocks`` and ``part_cells``, from which on an id is summed in parts, change only the order of additions.
+    """
 
+    def __init__(self, cells: DataFrame, blocks: int | None = None, part_cells: int = PART_CELLS):
+        self._spark = cells.sparkSession
+        n_cells, marked = _mark_hot_ids(cells, part_cells)
+        busy = min(self._spark.sparkContext.defaultParallelism, n_cells // _MIN_BLOCK_CELLS)
+        self._blocks = blocks = blocks or max(busy, math.ceil(n_cells / _MAX_BLOCK_CELLS))
+        self._layouts = concurrently_by_name(self._spark, partial(_layout, marked, blocks), OTHER_SIDE)
+        self._vectors: dict[str, Blocks] = {}
 
-def _cell_block(cells: pa.Table, movie_ids: np.ndarray) -> Block:
-    cells = cells.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
-    user_ids, user = np.unique(cells["user_id"].to_numpy(), return_inverse=True)
-    movie = np.searchsorted(movie_ids, cells["movie_id"].to_numpy())
-    return Block(user_ids=user_ids, user=user, movie=movie, rating=cells["mean_rating"].to_numpy())
+    def __enter__(self) -> "SparseMatrix":
+        return self
 
+    def __exit__(self, *error) -> None:
+        for blocks in (*self._layouts.values(), *self._vectors.values()):
+            blocks.release()
 
-def _product(columns: np.ndarray, source: np.ndarray, rating: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(target, column[source] * rating, size) for column in columns]).T
+    def start(self, side: str, width: int, seed: int, low: float = 0.0, high: float = 1.0) -> None:
+        """Give a side repeatable random vectors."""
 
+        def drawn(layout: Block) -> Block:
+            return _with_vectors(layout, low + (high - low) * uniform_rows(layout.ids, width, seed))
 
-class ShuffledMatrix:
-    """Cells and both kinds of vectors as stored tables; a product is a salted join and a partial aggregate."""
+        self._set(side, self._layouts[side].map(drawn))
 
-    def __init__(self, cells: DataFrame):
-        self._cells = cells
-        self._current: dict[str, DataFrame] = {}
+    def change(self, side: str, change: RowFunction) -> None:
+        """Change a side's vectors row by row."""
+        self._set(side, self._vectors[side].map(lambda block: _with_vectors(block, change(block.vectors))))
 
-    def random(self, width: int, seed: int) -> DataFrame:
-        """Repeatable movie vectors with entries from 0 to 1."""
-        places = F.sequence(F.lit(1), F.lit(width))
-        entries = F.transform(places, lambda place: F.xxhash64(F.lit(seed), "id", place) / 2.0**64 + 0.5)
-        return self._cells.select(F.col("movie_id").alias("id")).distinct().withColumn("vector", entries)
+    def total(self, side: str, summary: RowFunction) -> np.ndarray:
+        """A summary of all of a side's vectors."""
+        return self._vectors[side].total(lambda block: summary(block.vectors.astype(np.float64)))
 
-    def transform(self, vectors: DataFrame, change: RowFunction) -> DataFrame:
-        """Movie vectors changed row by row. They replace the previous result."""
-        return self._replace("movie", vectors, change)
+    def fit(
+        self, side: str, solve: Solver, cell_sums: CellSums = weighted_sums, measure: Measure | None = None
+    ) -> None:
+        """Solve for each id's vector from its ``cell_sums``. Turns run only when a result is asked for."""
+        other, told = OTHER_SIDE[side], self._blocks if self._blocks <= _MAX_TELLING_BLOCKS else 0
+        combine = partial(_fitted, cell_sums, solve, measure, 0 if told else self.total(other, gram))
+        self._set(side, self._layouts[side].receive(self._vectors[other], partial(_messages, cell_sums, told), combine))
 
-    def summarise(self, vectors: DataFrame, summary: Callable[..., np.ndarray]) -> np.ndarray:
-        """A matrix summed over all vectors; ``summary`` gets one argument per column but ``id``."""
+    def measured(self, side: str) -> tuple[float, np.ndarray, np.ndarray]:
+        """The ``measure`` of the side's last fit, and the Gram matrices of the side and of what it was fitted to."""
 
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(summary(*map(to_matrix, batch.columns)) for batch in batches if batch.num_rows)
-            if isinstance(total, np.ndarray):
-                yield pa.record_batch({"id": np.arange(len(total)), "vector": to_vectors(total)})
+        def summary(block: Block) -> tuple:
+            return block.measure, gram(block.vectors.astype(np.float64)), block.fitted_to, 1
 
-        partial = vectors.drop("id").mapInArrow(partial_sums, _VECTORS).select("id", F.posexplode("vector"))
-        entries = sorted(partial.groupBy("id", "pos").sum("col").collect())
-        return np.array([value for _, _, value in entries]).reshape(entries[-1].id + 1, -1)
+        measure, own, fitted_to, blocks = self._vectors[side].total(summary)
+        return measure, own, fitted_to / blocks
 
-    def through_users(self, vectors: DataFrame, change: RowFunction, summary: UserSummary) -> tuple:
-        """With ``users = change(R @ vectors)``: the movie vectors ``R.T @ users`` and the users' summary."""
-        sums = self._product(vectors, "movie_id", "user_id")
-        users = self._replace("user", sums.select("id", F.col("vector").alias("sums"), "vector"), change)
-        return self._product(users.drop("sums"), "user_id", "movie_id"), self.summarise(users, summary)
+    def table(self, side: str) -> DataFrame:
+        """A side's vectors as a stored table of ``<side>_id`` and ``<side>_factors``."""
+        names = [f"{side}_id", f"{side}_factors"]
 
-    def tables(self, vectors: DataFrame, change: RowFunction) -> tuple[DataFrame, DataFrame]:
-        """Stored ``id`` and ``vector`` tables of the users ``change(R @ vectors)`` and of the movies."""
-        return self._replace("user", self._product(vectors, "movie_id", "user_id"), change), vectors
+        def rows(block: Block) -> pa.RecordBatch:
+            return pa.record_batch([block.ids, to_vectors(block.vectors)], names)
 
-    def release(self) -> None:
-        """Nothing is cached."""
+        schema = "{} bigint, {} array<double>".format(*names)
+        return store(self._vectors[side].to_frame(self._spark, rows, schema), f"{side}-factors")
 
-    def _replace(self, side: str, vectors: DataFrame, change: RowFunction) -> DataFrame:
-        """Store one side's new vectors and free its old ones, so that space does not grow with the iterations."""
-        changed = F.arrow_udf(lambda column: to_vectors(change(to_matrix(column))), "array<double>")
-        stored = store(vectors.withColumn("vector", changed("vector")), f"{side}-vectors")
-        if side in self._current:
-            discard(self._current[side])
-        self._current[side] = stored
-        return stored
+    def _set(self, side: str, vectors: Blocks) -> None:
+        self._vectors[side] = vectors.replacing(self._vectors.get(side))
 
-    def _product(self, vectors: DataFrame, source: str, target: str) -> DataFrame:
-        width = len(vectors.first().vector)
-        sums = (F.sum(F.col("mean_rating") * F.col("vector")[i]) for i in range(width))
-        joined = lookup(self._cells, vectors.withColumnRenamed("id", source), [source], "inner")
-        return joined.groupBy(F.col(target).alias("id")).agg(F.array(*sums).alias("vector"))
 
+def _mark_hot_ids(cells: DataFrame, part_cells: int) -> tuple[int, DataFrame]:
+    """The number of cells, and the cells with ``user_is_hot`` and ``movie_is_hot``."""
+    sizes = cells.unpivot([], ["user_id", "movie_id"], "key", "id").groupBy("key", "id").count()
+    n_ends, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    flags = [f"{side}_is_hot" for side in OTHER_SIDE]
+    if largest <= part_cells:
+        return n_ends // 2, cells.withColumns(dict.fromkeys(flags, F.lit(False)))
+    hot = store(sizes.filter(F.col("count") > part_cells), "hot-ids")
+    for key, flag in zip(("user_id", "movie_id"), flags, strict=True):
+        cells = lookup(cells, hot.filter(F.col("key") == key).select("id", F.lit(True)).toDF(key, flag), [key])
+    return n_ends // 2, cells.fillna(False, flags)
 
-SparseMatrix = BroadcastMatrix | ShuffledMatrix
 
+def _layout(cells: DataFrame, blocks: int, side: str) -> Stations:
+    """For each block of a side: its ids, their cells, and what it owes to each ``peer``, a block of the other side.
 
-def sparse_matrix(cells: DataFrame, n_cells: int, n_entries: int, limit: int = BROADCAST_BYTES) -> SparseMatrix:
-    """The strategy for movie vectors with this many entries in all, which take four bytes each to broadcast."""
-    return BroadcastMatrix(cells, n_cells) if 4 * n_entries <= limit else ShuffledMatrix(cells)
+    A cell is summed here for its ``own`` id unless that is hot, and ``for_peer`` if the other id is.
+    """
+    own, other = f"{side}_id", f"{OTHER_SIDE[side]}_id"
+    rows = cells.select(
+        bucket(blocks, own).alias("block"),
+        bucket(blocks, other).alias("peer"),
+        F.col(own).alias("id"),
+        F.col(other).alias("other"),
+        "mean_rating",
+        (~F.col(f"{side}_is_hot")).alias("own"),
+        F.col(f"{OTHER_SIDE[side]}_is_hot").alias("for_peer"),
+    )
+    summed_here = F.col("own") | F.col("for_peer")
+    routes = rows.filter(~summed_here).drop("other", "mean_rating").distinct()
+    needed = rows.filter(summed_here).unionByName(routes, allowMissingColumns=True)
+    return Stations(grouped_evenly(needed, F.col("block"), blocks), _block, blocks)
+
+
+def _block(rows: pa.Table) -> Block:
+    ids = np.unique(rows["id"].to_numpy())
+    own, for_peers = _ordered(rows.filter(rows["own"]), "id", "other"), _ordered(rows.filter(rows["for_peer"]), "other")
+    # Vectors are sent, and therefore arrive, ordered by block and then by id.
+    arriving = _ordered(own.group_by(["peer", "other"]).aggregate([]), "peer", "other")
+    sent = _ordered(rows.filter(pc.invert(rows["for_peer"])).group_by(["peer", "id"]).aggregate([]), "peer", "id")
+    summed = _cells(for_peers["other"], np.searchsorted(ids, for_peers["id"].to_numpy()), for_peers["mean_rating"])
+    owed = Block(
+        vector_peers=sent["peer"].to_numpy(),
+        vector_rows=np.searchsorted(ids, sent["id"].to_numpy()).astype(np.int32),
+        cells=summed,
+        sum_peers=for_peers["peer"].to_numpy()[summed.starts],
+    )
+    cells = _cells(own["id"], pc.index_in(own["other"], arriving["other"]).to_numpy(), own["mean_rating"])
+    return Block(number=rows["block"][0].as_py(), ids=ids, cells=cells, owed=owed)
+
+
+def _ordered(rows: pa.Table, *keys: str) -> pa.Table:
+    return rows.sort_by([(key, "ascending") for key in keys])
+
+
+def _cells(owners: pa.ChunkedArray, vector_rows: np.ndarray, ratings: pa.ChunkedArray) -> Block:
+    ids, starts = np.unique(owners.to_numpy(), return_index=True)
+    return Block(ids=ids, starts=starts, vector_rows=vector_rows, ratings=ratings.to_numpy())
+
+
+def _with_vectors(block: Block, vectors: np.ndarray, **notes: object) -> Block:
+    return Block(number=block.number, ids=block.ids, owed=block.owed, vectors=vectors.astype(np.float32), **notes)
+
+
+def _sums_in_chunks(cell_sums: CellSums, cells: Block, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and their sums, for a bounded number of ids and cells at a time."""
+    chunk = np.arange(len(cells.ids)) // _IDS_AT_ONCE + cells.starts // _CELLS_AT_ONCE
+    bounds = np.append(cells.starts, len(cells.ratings))
+    for first, end in pairwise([*np.unique(chunk, return_index=True)[1], len(chunk)]):
+        own = slice(bounds[first], bounds[end])
+        met = vectors.take(cells.vector_rows[own], axis=0).astype(np.float64)
+        yield cells.ids[first:end], cell_sums(met, cells.ratings[own], bounds[first:end] - bounds[first])
+
+
+def _messages(cell_sums: CellSums, told: int, block: Block) -> Iterator[tuple[int, tuple]]:
+    """For each peer the vectors that it needs, for ``told`` peers their Gram matrix, and for each hot id a sum."""
+    owed, products = block.owed, gram(block.vectors.astype(np.float64))
+    peers, starts = np.unique(owed.vector_peers, return_index=True)
+    for peer, rows in zip(peers.tolist(), np.split(owed.vector_rows, starts)[1:], strict=True):
+        yield peer, ("vectors", block.number, block.vectors[rows])
+    for peer in range(told):
+        yield peer, ("products", block.number, products)
+    chunks = (zip(*chunk, strict=True) for chunk in _sums_in_chunks(cell_sums, owed.cells, block.vectors))
+    for peer, (hot_id, sums) in zip(owed.sum_peers.tolist(), chain.from_iterable(chunks), strict=True):
+        yield peer, ("sums", hot_id, sums)
+
+
+def _fitted(
+    cell_sums: CellSums, solve: Solver, measure: Measure | None, products: np.ndarray, layout: Block, messages: Iterator
+) -> Block:
+    arrived, hot_sums = {}, {}
+    for kind, key, values in messages:
+        if kind == "vectors":
+            arrived[key] = values
+        elif kind == "products":
+            products = products + values
+        else:
+            hot_sums[key] = hot_sums.get(key, 0) + values
+
+    def all_sums() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if arrived:
+            others = np.vstack([arrived.pop(peer) for peer in sorted(arrived)])
+            yield from _sums_in_chunks(cell_sums, layout.cells, others)
+        if hot_sums:
+            yield np.array(list(hot_sums)), np.vstack(list(hot_sums.values()))
+
+    vectors, total = None, 0.0
+    for ids, sums in all_sums():
+        solved = solve(products, sums).astype(np.float32)
+        if vectors is None:
+            vectors = np.empty((len(layout.ids), solved.shape[1]), np.float32)
+        vectors[np.searchsorted(layout.ids, ids)] = solved
+        total += measure(sums, solved) if measure else 0.0
+    return _with_vectors(layout, vectors, measure=total, fitted_to=products)

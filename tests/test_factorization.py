@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelwise.operators.als import rated_cell_factors
+from reelwise.operators.als import implicit_factors, rated_cell_factors
 from reelwise.operators.factorization import factorize, non_negative_least_squares
 from reelwise.plans import collaborative, inputs_sql, preparation_sql
 from reelwise.plans.inputs import load_cells
@@ -21,6 +21,10 @@ def by_id(vectors) -> np.ndarray:
     return np.array([vector for _, vector in sorted(vectors.collect())])
 
 
+def scores(factors) -> np.ndarray:
+    return by_id(factors.users) @ by_id(factors.movies).T
+
+
 def assert_good_fit(matrix: np.ndarray, users: np.ndarray, movies: np.ndarray, fit_error: float) -> None:
     assert users.min() >= 0 and movies.min() >= 0
     assert fit_error == pytest.approx(np.linalg.norm(matrix - users @ movies.T), rel=1e-6)
@@ -38,15 +42,17 @@ def test_least_squares_meets_the_optimality_conditions():
     assert np.abs(slope[solved > 0]).max() < 2e-3 and slope[solved == 0].min() > -2e-3
 
 
-def test_default_factorization_explains_nearly_as_much_as_the_svd(spark, small_dir):
-    rows = collaborative.nmf_factors(spark, small_dir)
+def test_default_factorization_explains_nearly_as_much_as_the_svd_in_any_layout(spark, medium_dir):
+    rows = collaborative.nmf_factors(spark, medium_dir)
     users, movies = (by_id(rows.filter(rows.side == side).select("id", "factors")) for side in ("user", "movie"))
     assert users.shape[1] == 50
-    assert_good_fit(dense_matrix(small_dir).to_numpy(), users, movies, rows.first().fit_error)
+    assert_good_fit(dense_matrix(medium_dir).to_numpy(), users, movies, rows.first().fit_error)
+    in_parts = factorize(load_cells(spark, medium_dir), blocks=7, part_cells=100)
+    assert np.abs(scores(in_parts) - users @ movies.T).max() < 1e-3
 
 
-@pytest.mark.parametrize("options", [{"start": "random"}, {"broadcast_bytes": 0}], ids=["random start", "shuffled"])
-def test_other_starts_and_strategies_fit_as_well(spark, odd_dir, options):
+@pytest.mark.parametrize("options", [{"start": "random"}, {"blocks": 20, "part_cells": 0}], ids=["random", "parts"])
+def test_other_starts_and_layouts_fit_as_well(spark, odd_dir, options):
     factors = factorize(load_cells(spark, odd_dir), components=3, **options)
     assert_good_fit(dense_matrix(odd_dir).to_numpy(), by_id(factors.users), by_id(factors.movies), factors.fit_error)
 
@@ -101,9 +107,22 @@ def test_rated_cell_factors_beat_the_mean_on_held_out_ratings(spark, medium_dir)
     assert rmse(rows.predicted_rating, rows.rating) < 0.9 * rmse(mean, rows.rating)
 
 
-def test_ids_fitted_in_parts_get_one_vector_each(spark, odd_dir):
-    matrix = dense_matrix(odd_dir).to_numpy()
-    factors = rated_cell_factors(load_cells(spark, odd_dir), 3.4, part_cells=12)
+def test_rated_cell_factors_are_the_same_when_ids_are_summed_in_parts(spark, odd_dir):
+    matrix, cells = dense_matrix(odd_dir).to_numpy(), load_cells(spark, odd_dir)
+    factors = rated_cell_factors(cells, 3.4, blocks=3, part_cells=12)
     users, movies, rated = by_id(factors.users), by_id(factors.movies), matrix > 0
     assert (len(users), len(movies), users.shape[1]) == (*matrix.shape, 50)
     assert rmse((users @ movies.T)[rated], matrix[rated]) < 0.6 * matrix[rated].std()
+    assert users @ movies.T == pytest.approx(scores(rated_cell_factors(cells, 3.4)), abs=1e-5)
+
+
+@pytest.mark.parametrize("nonnegative", [False, True])
+def test_implicit_factors_minimize_the_dense_objective_whole_or_in_parts(spark, odd_dir, nonnegative):
+    matrix, cells = dense_matrix(odd_dir).to_numpy(), load_cells(spark, odd_dir)
+    options = {"components": 4, "iterations": 3, "nonnegative": nonnegative}
+    factors = implicit_factors(cells, **options, blocks=3, part_cells=5)
+    users, movies, rated = by_id(factors.users), by_id(factors.movies), matrix > 0
+    slope = ((1 + 2 * matrix) * (users @ movies.T - rated)) @ movies + 0.1 * rated.sum(axis=1)[:, None] * users
+    assert np.abs(slope[users != 0]).max() < 1e-3 and slope.min() > -1e-3
+    assert (users.min() >= 0) == nonnegative
+    assert users @ movies.T == pytest.approx(scores(implicit_factors(cells, **options)), abs=1e-5)

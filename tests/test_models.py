@@ -6,7 +6,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from reelwise.models import network, training
+from reelwise.models import network
 from reelwise.models.base import sigmoid
 from reelwise.models.baselines import CalibratedFactors
 from reelwise.models.boosting import fit_boosted_trees
@@ -15,7 +15,7 @@ from reelwise.models.registry import fit_models, line_up
 from reelwise.models.saving import models_from_frame, models_to_frame
 from reelwise.models.training import TrainingSet, Trial
 from reelwise.models.tuning import LIKE_SPACES, Space, cross_validate, validate
-from reelwise.operators import skew
+from reelwise.operators import blocks
 from reelwise.operators.features import FeatureSet
 from reelwise.sources.workspace import store
 from tests.support import feature_matrix, pairwise_auc, rmse, standardized
@@ -117,26 +117,40 @@ def test_trees_and_networks_learn_what_a_line_cannot(fitted, name):
     assert pairwise_auc(HELD_OUT.liked, fitted["classification"][name].predict(HELD_OUT_INPUTS)) > 0.95
 
 
-def best_stump(inputs: np.ndarray, residual: np.ndarray) -> np.ndarray:
-    """Which rows go right at the best of all possible splits."""
-    sides = [column > value for column in inputs.T for value in np.unique(column)[:-1]]
-    return max(sides, key=lambda right: sum(residual[side].sum() ** 2 / side.sum() for side in (right, ~right)))
+def plain_tree(inputs: np.ndarray, residual: np.ndarray, rows: np.ndarray, depth: int, gains: np.ndarray) -> list:
+    """The rows of each leaf, from trying every possible split. Adds each chosen split's gain to its feature."""
 
+    def explained(*sides):
+        return sum(residual[side].sum() ** 2 / len(side) for side in sides)
 
-def test_boosted_stumps_match_plain_boosting(train):
+    splits = [
+        (feature, rows[column <= value], rows[column > value])
+        for feature, column in enumerate(inputs[rows].T)
+        for value in np.unique(column)[:-1]
+    ]
+    if not depth or not splits:
+        return [rows]
+    feature, *sides = max(splits, key=lambda split: explained(*split[1:]))
+    gains[feature] += explained(*sides) - explained(rows)
+    return [leaf for side in sides for leaf in plain_tree(inputs, residual, side, depth - 1, gains)]
+
+
+@pytest.mark.parametrize("depth", [1, 3])
+def test_boosted_trees_match_plain_boosting(train, depth):
     features = FeatureSet(("steps",), FEATURES.genres)
-    with TrainingSet(train, features, "classification") as data:
-        settings = {"depth": 1, "rate": 0.5, "subsample": 1.0}
+    with TrainingSet(train, features, "classification", block_rows=1_000) as data:
+        settings = {"depth": depth, "rate": 0.5, "subsample": 1.0}
         short, long = fit_boosted_trees(data, [Trial({"trees": trees, **settings}) for trees in (3, 14)])
     inputs, labels = feature_matrix(TRAIN, features), TRAIN.liked.to_numpy()
-    margins = [np.full(len(labels), np.log(labels.mean() / (1 - labels.mean())))]
+    margins, gains = [np.full(len(labels), np.log(labels.mean() / (1 - labels.mean())))], np.zeros(inputs.shape[1])
     for _ in range(14):
-        probability = sigmoid(margins[-1])
-        side = best_stump(inputs, labels - probability).astype(int)
-        steps = np.bincount(side, labels - probability) / np.bincount(side, probability * (1 - probability))
-        margins.append(margins[-1] + 0.5 * steps[side])
+        probability, margin = sigmoid(margins[-1]), margins[-1].copy()
+        for leaf in plain_tree(inputs, labels - probability, np.arange(len(labels)), depth, gains):
+            margin[leaf] += 0.5 * (labels - probability)[leaf].sum() / (probability * (1 - probability))[leaf].sum()
+        margins.append(margin)
     assert short.predict(inputs) == pytest.approx(sigmoid(margins[3]), abs=1e-5)
     assert long.predict(inputs) == pytest.approx(sigmoid(margins[14]), abs=1e-5)
+    assert long.importances() == pytest.approx(gains / gains.sum(), abs=1e-6)
 
 
 def test_leaves_of_deep_trees_hold_exact_mean_residuals_and_small_nodes_stay_whole(train):
@@ -189,12 +203,23 @@ def test_fits_survive_the_loss_of_all_cached_blocks(train, fitted, monkeypatch):
         assert model.predict(HELD_OUT_INPUTS) == pytest.approx(fitted["regression"][name].predict(HELD_OUT_INPUTS))
 
 
-def test_many_blocks_add_up_through_a_tree_of_sums(train, fitted, monkeypatch):
-    monkeypatch.setattr(training, "_MAX_BLOCK_ROWS", 50)
-    monkeypatch.setattr(skew, "_MAX_TASKS", 20)
-    models = fit_models(train, FEATURES, "regression", ["linear", "boosted_trees"], {"boosted_trees": {"trees": 2}})
-    assert models["linear"].weights == pytest.approx(fitted["regression"]["linear"].weights)
-    assert len(models["boosted_trees"].trees) == 2
+def test_many_blocks_give_the_same_lines_and_trees_through_a_tree_of_sums(train, fitted, monkeypatch):
+    monkeypatch.setattr(blocks, "_FAN_IN", 2)
+    trees = Trial({"trees": 2, "subsample": 1.0})
+    with TrainingSet(train, FEATURES, "regression", block_rows=50) as data:
+        (linear,), (divided,) = fit_least_squares(data, [Trial()]), fit_boosted_trees(data, [trees])
+    with TrainingSet(train, FEATURES, "regression") as data:
+        (whole,) = fit_boosted_trees(data, [trees])
+    assert linear.weights == pytest.approx(fitted["regression"]["linear"].weights)
+    assert divided.predict(HELD_OUT_INPUTS) == pytest.approx(whole.predict(HELD_OUT_INPUTS))
+
+
+def test_a_network_averaged_over_64_blocks_is_as_good(spark, fitted):
+    with TrainingSet(spark.createDataFrame(made_up_rows(96_000, 3)), FEATURES, "regression", block_rows=1_500) as data:
+        assert data.blocks.total(lambda block: 1) == 64
+        (averaged,) = network.fit_networks(data, [Trial(QUICK["mlp"])])
+    from_one_block = fitted["regression"]["mlp"].predict(HELD_OUT_INPUTS)
+    assert rmse(averaged.predict(HELD_OUT_INPUTS), HELD_OUT.rating) < rmse(from_one_block, HELD_OUT.rating)
 
 
 @pytest.mark.parametrize("task", ["regression", "classification"])
@@ -233,13 +258,11 @@ def test_cross_validation_scores_each_fold_with_the_others(train):
     assert search.model.weights == pytest.approx(ridge_weights(TRAIN, 1.0), abs=1e-9)
 
 
-def test_an_outlying_fold_need_not_decide_the_search(train):
+def test_an_outlying_fold_is_scored_unclipped(train):
     outlying = train.withColumn("nmf_score", F.when(F.col("user_id") % 300 == 0, 1_000).otherwise(F.col("nmf_score")))
-    spaces = {"ridge": Space({"alpha": (1.0, 1e7)})}
-    plain = cross_validate(outlying, FEATURES, "regression", "fold", spaces)["ridge"]
-    held = cross_validate(outlying, FEATURES, "regression", "fold", spaces, extrapolate=False)["ridge"]
-    assert plain.best.settings == {"alpha": 1e7}
-    assert held.best.settings == {"alpha": 1.0} and held.best.score < TRAIN.rating.std()
+    search = cross_validate(outlying, FEATURES, "regression", "fold", {"ridge": Space({"alpha": (1.0, 1e7)})})["ridge"]
+    errors = search.outcomes[0].fold_scores
+    assert errors[0] > 10 * max(errors[1], errors[2]) and search.best.settings == {"alpha": 1e7}
 
 
 def test_validation_judges_on_the_given_rows_and_refits_on_all(spark, train, fitted):
