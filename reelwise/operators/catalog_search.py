@@ -7,7 +7,7 @@ Both score tiles of bounded size inside tasks and hand on at most ``k`` rows per
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -21,16 +21,14 @@ from pyspark.sql import functions as F
 from reelwise.defaults import TIE_DIGITS
 from reelwise.functions.arrow import to_matrix
 from reelwise.operators.ordering import top_lists, top_per_group
-from reelwise.operators.skew import bucket, each_index, lookup, spread
-from reelwise.session import small_frame
+from reelwise.operators.skew import bucket, each_index, grouped_evenly, hot_keys, lookup, spread
 from reelwise.sources.workspace import store
 
-# The boxes of all cohorts are sent to every task, so their number is limited.
-MAX_COHORTS = 50_000
 # Covers rounding differences between a score, its ceiling and the same score computed elsewhere.
 _SLACK = 1e-8
 _PAIRS_AT_ONCE = 65_536
 _LOW_FLOOR_SHARES = (0.03, 0.25)
+_MIN_USERS_TO_SPLIT = 8
 
 
 class PairScorer(Protocol):
@@ -42,6 +40,9 @@ class PairScorer(Protocol):
     def ceilings(self, low: np.ndarray, high: np.ndarray, movies: np.ndarray) -> np.ndarray:
         """Per movie, a score that no user vector between ``low`` and ``high`` exceeds."""
 
+    def limits(self, movies: np.ndarray) -> np.ndarray:
+        """Per movie, a score that no user at all exceeds. Movies are tried in this order, until it is too low."""
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -55,7 +56,6 @@ class Tiling:
 @dataclass(frozen=True)
 class _Box:
     cohort: int
-    n_users: int
     floor: float
     low: np.ndarray
     high: np.ndarray
@@ -93,10 +93,19 @@ class CatalogSearch:
         boxes = _boxes(users)
         return self._lists(users, boxes, self._picks(partial(_reaching_floor, self.scorer), boxes))
 
-    def _picks(self, pick: Callable, boxes: list[_Box]) -> DataFrame:
-        return self.movies.mapInArrow(partial(_picked, pick, boxes), "cohort bigint, movie_id bigint, promise double")
+    def _picks(self, pick: Callable, boxes: DataFrame) -> DataFrame:
+        """What ``pick`` chooses for each box, from each block of boxes with each page of the catalogue."""
+        blocks, pages = (1 + rows.count() // self.tiling.movies for rows in (boxes, self.movies))
+        box_rows = boxes.select("*", bucket(blocks, "cohort").alias("block"), each_index(F.lit(pages)).alias("page"))
+        movie_rows = self.movies.select(
+            "movie_id", "vector", each_index(F.lit(blocks)).alias("block"), bucket(pages, "movie_id").alias("page")
+        )
+        rows, scorer = box_rows.unionByName(movie_rows, allowMissingColumns=True), self.scorer
+        tiles = grouped_evenly(rows, F.col("block").cast("bigint") * pages + F.col("page"), blocks * pages)
+        schema = "cohort bigint, movie_id bigint, promise double"
+        return tiles.applyInArrow(lambda tile: _picked(scorer, pick, tile), schema)
 
-    def _lists(self, users: DataFrame, boxes: list[_Box], picks: DataFrame) -> DataFrame:
+    def _lists(self, users: DataFrame, boxes: DataFrame, picks: DataFrame) -> DataFrame:
         scorer, k, shortlist = self.scorer, self.k, store(picks.select("cohort", "movie_id"), "shortlist")
         found = _tiles(users, boxes, shortlist, self.movies, self.excluded, self.tiling).applyInArrow(
             lambda tile: _best_in_tile(scorer, k, tile), "user_id bigint, movie_id bigint, score double"
@@ -106,14 +115,17 @@ class CatalogSearch:
 
 def _split_by_floor(users: DataFrame) -> DataFrame:
     """Move the few users with the lowest floors to cohorts of their own, so that the others search less."""
-    borders = users.groupBy("cohort").agg(F.percentile_approx("floor", list(_LOW_FLOOR_SHARES), 1_000).alias("borders"))
+    floors = F.percentile_approx("floor", list(_LOW_FLOOR_SHARES), 1_000)
+    worthwhile = F.when(F.count("*") >= _MIN_USERS_TO_SPLIT, floors).otherwise(F.array())
+    borders = users.groupBy("cohort").agg(worthwhile.alias("borders"))
     # The borders are stored because their estimate may vary, and every use must see the same cohorts.
     placed = lookup(users, store(borders, "borders"), ["cohort"])
     tier = F.size(F.filter(F.array_append("borders", -math.inf), lambda border: F.col("floor") > border))
     return placed.withColumn("cohort", F.col("cohort") * (len(_LOW_FLOOR_SHARES) + 2) + tier).drop("borders")
 
 
-def _boxes(users: DataFrame) -> list[_Box]:
+def _boxes(users: DataFrame) -> DataFrame:
+    """Each cohort's ``n_users``, its lowest ``floor``, and the ``low`` and ``high`` corners around its vectors."""
     side = F.struct("pos", F.min("col").alias("low"), F.max("col").alias("high"))
     rows = (
         users.select("cohort", "floor", F.posexplode("vector"))
@@ -122,21 +134,33 @@ def _boxes(users: DataFrame) -> list[_Box]:
         .groupBy("cohort", "n_users", "floor")
         .agg(F.sort_array(F.collect_list("side")).alias("sides"))
         .select("cohort", "n_users", "floor", "sides.low", "sides.high")
-        .orderBy("cohort")
-        .take(MAX_COHORTS + 1)
     )
-    if len(rows) > MAX_COHORTS:
-        raise ValueError(f"The users fall into more than {MAX_COHORTS} cohorts.")
-    return [_Box(row.cohort, row.n_users, row.floor, np.array(row.low), np.array(row.high)) for row in rows]
+    return store(rows, "boxes")
+
+
+def _picked(scorer: PairScorer, pick: Callable, tile: pa.Table) -> pa.Table:
+    boxes, movies = (tile.filter(tile[key].is_valid()) for key in ("cohort", "movie_id"))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(boxes) and len(movies):
+        ids, vectors, limits = _highest_limit_first(scorer, movies)
+        corners = to_matrix(boxes["low"]), to_matrix(boxes["high"])
+        for box in map(_Box, boxes["cohort"].to_numpy(), boxes["floor"].to_numpy(), *corners):
+            if reach := _reach(limits, box.floor):
+                chosen, promise = pick(box, vectors[:reach])
+                found.append((np.full(len(chosen), box.cohort), ids[chosen], promise[chosen]))
+    return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["cohort", "movie_id", "promise"])
 
 
-def _picked(pick: Callable, boxes: list[_Box], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, vectors = batch["movie_id"].to_numpy(), to_matrix(batch["vector"])
-        for box in boxes:
-            chosen, promise = pick(box, vectors)
-            cohort = np.full(len(chosen), box.cohort)
-            yield pa.record_batch({"cohort": cohort, "movie_id": ids[chosen], "promise": promise[chosen]})
+def _highest_limit_first(scorer: PairScorer, movies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    vectors = to_matrix(movies["vector"])
+    limits = scorer.limits(vectors)
+    order = np.argsort(-limits)
+    return movies["movie_id"].to_numpy()[order], vectors[order], limits[order]
+
+
+def _reach(limits: np.ndarray, floor: float) -> int:
+    """How many of the descending limits reach the floor."""
+    return len(limits) - np.searchsorted(limits[::-1], floor - _SLACK)
 
 
 def _most_promising(scorer: PairScorer, seeds: int, box: _Box, movies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,16 +174,13 @@ def _reaching_floor(scorer: PairScorer, box: _Box, movies: np.ndarray) -> tuple[
 
 
 def _tiles(
-    users: DataFrame, boxes: list[_Box], shortlist: DataFrame, movies: DataFrame, excluded: DataFrame, tiling: Tiling
+    users: DataFrame, boxes: DataFrame, shortlist: DataFrame, movies: DataFrame, excluded: DataFrame, tiling: Tiling
 ) -> GroupedData:
     """Group each block of a cohort's users with each page of its shortlist and the exclusions between them."""
-    n_blocks = [(box.cohort, math.ceil(box.n_users / tiling.users)) for box in boxes]
-    # One row per cohort, so MAX_COHORTS bounds the broadcast.
-    layout = F.broadcast(
-        shortlist.groupBy("cohort")
-        .agg(F.ceil(F.count("*") / tiling.movies).alias("pages"))
-        .join(small_frame(users.sparkSession, n_blocks, "cohort bigint, blocks int"), "cohort")
-    )
+    paged = shortlist.groupBy("cohort").agg(F.ceil(F.count("*") / tiling.movies).alias("pages"))
+    blocked = boxes.select("cohort", F.ceil(F.col("n_users") / tiling.users).alias("blocks"))
+    layout = store(paged.join(blocked, "cohort"), "layout")
+    by_users, by_movies = hot_keys(layout, ["cohort"], "blocks"), hot_keys(layout, ["cohort"], "pages")
     blocks, pages = F.col("blocks"), F.col("pages")
     block, page = bucket(blocks, "user_id").alias("block"), bucket(pages, "movie_id").alias("page")
     every_block, every_page = each_index(blocks).alias("block"), each_index(pages).alias("page")
@@ -167,9 +188,11 @@ def _tiles(
     listed = spread(lookup(shortlist, movies, ["movie_id"]), "cohort", "movie_id")
     barred = lookup(excluded.select("user_id", "movie_id"), users.select("user_id", "cohort"), ["user_id"], "inner")
     barred = lookup(barred, shortlist, ["cohort", "movie_id"], "left_semi")
-    user_rows = users.join(layout, "cohort").select("cohort", block, every_page, "user_id", "vector", "floor")
-    movie_rows = listed.join(layout, "cohort").select("cohort", every_block, page, "movie_id", "vector")
-    pair_rows = barred.join(layout, "cohort").select("cohort", block, page, "user_id", "movie_id")
+    users, barred = (lookup(rows, layout, ["cohort"], "inner", by_users) for rows in (users, barred))
+    listed = lookup(listed, layout, ["cohort"], "inner", by_movies)
+    user_rows = users.select("cohort", block, every_page, "user_id", "vector", "floor")
+    movie_rows = listed.select("cohort", every_block, page, "movie_id", "vector")
+    pair_rows = barred.select("cohort", block, page, "user_id", "movie_id")
 
     rows = user_rows.unionByName(movie_rows, allowMissingColumns=True).unionByName(pair_rows, allowMissingColumns=True)
     return spread(rows, "cohort", "block", "page").groupBy("cohort", "block", "page")
@@ -177,28 +200,31 @@ def _tiles(
 
 def _best_in_tile(scorer: PairScorer, k: int, tile: pa.Table) -> pa.Table:
     has_user, has_movie = tile["user_id"].is_valid(), tile["movie_id"].is_valid()
-    users = tile.filter(pc.invert(has_movie)).sort_by("user_id")
-    movies = tile.filter(pc.invert(has_user)).sort_by("movie_id")
-    barred = tile.filter(pc.and_(has_user, has_movie))
-    user_ids, movie_ids = users["user_id"].to_numpy(), movies["movie_id"].to_numpy()
+    users = tile.filter(pc.invert(has_movie)).sort_by("floor")
+    movies, barred = tile.filter(pc.invert(has_user)), tile.filter(pc.and_(has_user, has_movie))
+    user_ids = users["user_id"].to_numpy()
     if len(users) == 0 or len(movies) == 0:
-        return pa.table({"user_id": user_ids[:0], "movie_id": movie_ids[:0], "score": np.empty(0)})
+        return pa.table({"user_id": user_ids[:0], "movie_id": user_ids[:0], "score": np.empty(0)})
 
-    user_vectors, movie_vectors = to_matrix(users["vector"]), to_matrix(movies["vector"])
-    floors = users["floor"].to_numpy()
+    user_vectors, floors = to_matrix(users["vector"]), users["floor"].to_numpy()
+    movie_ids, movie_vectors, limits = _highest_limit_first(scorer, movies)
     is_barred = np.zeros((len(users), len(movies)), dtype=bool)
-    is_barred[np.searchsorted(user_ids, barred["user_id"]), np.searchsorted(movie_ids, barred["movie_id"])] = True
+    barred_users = pc.index_in(barred["user_id"], users["user_id"]).to_numpy()
+    is_barred[barred_users, pc.index_in(barred["movie_id"], pa.array(movie_ids)).to_numpy()] = True
     step, parts = max(1, _PAIRS_AT_ONCE // len(movies)), []
     for rows in (slice(first, first + step) for first in range(0, len(users), step)):
-        scores = scorer.scores(user_vectors[rows], movie_vectors)
-        user, movie = _best_of_rows(scores, is_barred[rows], floors[rows], k)
+        reach = max(_reach(limits, floors[rows.start]), 1)
+        scores = scorer.scores(user_vectors[rows], movie_vectors[:reach])
+        user, movie = _best_of_rows(scores, is_barred[rows, :reach], floors[rows], movie_ids, k)
         found = {"user_id": user_ids[rows][user], "movie_id": movie_ids[movie], "score": scores[user, movie]}
         parts.append(pa.table(found))
     return pa.concat_tables(parts).combine_chunks()
 
 
-def _best_of_rows(scores: np.ndarray, barred: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of each row's ``k`` best open scores that reach its floor, ties going to the left."""
+def _best_of_rows(
+    scores: np.ndarray, barred: np.ndarray, floors: np.ndarray, ids: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each row's ``k`` best open scores that reach its floor, ties going to the lower id."""
     in_play = (scores >= floors[:, None] - _SLACK) & ~barred
     # Where the floor lets many scores through, the row's own k-th replaces it, so that few are left to sort.
     crowded = np.count_nonzero(in_play, axis=1) > 2 * k
@@ -206,6 +232,6 @@ def _best_of_rows(scores: np.ndarray, barred: np.ndarray, floors: np.ndarray, k:
         open_scores = np.where(in_play[crowded], scores[crowded], -np.inf)
         in_play[crowded] = open_scores >= np.partition(open_scores, -k, axis=1)[:, [-k]] - _SLACK
     row, column = np.divmod(np.flatnonzero(in_play), scores.shape[1])
-    order = np.lexsort((-scores[row, column].round(TIE_DIGITS), row))
+    order = np.lexsort((ids[column], -scores[row, column].round(TIE_DIGITS), row))
     kept = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
     return row[kept], column[kept]
