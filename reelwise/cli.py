@@ -16,9 +16,16 @@ from pyspark.sql import DataFrame
 from reelwise import plans
 from reelwise.session import build_session
 
+# The folders that a job may start from, with their help texts.
+_FOLDERS = {
+    "data_dir": "the folder that holds the input tables or, for a model job, a published preparation",
+    "saved": "the output folder of an earlier job",
+}
+_LEADING_PARAMETERS = [["spark", folder] for folder in _FOLDERS]
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that turn a session and a data folder into a result."""
+    """The public functions that turn a session and a folder, of data or of a saved run, into a result."""
     found = {}
     for listed in pkgutil.iter_modules(plans.__path__):
         if listed.name == "inputs" or listed.name.endswith("_sql"):
@@ -32,7 +39,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    return list(signature.parameters)[:2] in _LEADING_PARAMETERS and signature.return_annotation is DataFrame
 
 
 def parser() -> argparse.ArgumentParser:
@@ -43,9 +50,10 @@ def parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        _, folder, *parameters = inspect.signature(job).parameters.values()
+        command.add_argument(folder.name, help=_FOLDERS[folder.name])
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder as Parquet")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in parameters:
             _add_option(command, parameter)
     return top
 
@@ -55,6 +63,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
     common = {"default": parameter.default, "help": None if parameter.default is None else "default: %(default)s"}
+    if parameter.default is parameter.empty:
+        common = {"required": True}
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif get_origin(kind) is Sequence:

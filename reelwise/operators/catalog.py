@@ -9,8 +9,8 @@ from reelwise.functions.movies import GENRE_PREFIX, genre_flag, genre_names, tit
 from reelwise.operators.skew import lookup
 from reelwise.sources.workspace import store
 
-# Every genre becomes a column and a model weight, so a catalogue with more than this is taken to be corrupt.
-MAX_GENRES = 2_000
+# Every genre becomes a column and a model weight, so this session setting limits their number.
+MAX_GENRES_SETTING, MAX_GENRES = "spark.reelwise.maxGenres", 2_000
 
 
 def median_year(movies: DataFrame) -> DataFrame:
@@ -25,11 +25,12 @@ def with_year_and_genres(movies: DataFrame) -> DataFrame:
     return parsed.select("movie_id", "title", "title_year", year.alias("year"), "genre_names")
 
 
-def genres_found(movies: DataFrame) -> tuple[str, ...]:
-    """The catalogue's genres in code point order."""
-    found = movies.select(F.explode(genre_names()).alias("genre")).distinct().orderBy("genre").take(MAX_GENRES + 1)
-    if len(found) > MAX_GENRES:
-        raise ValueError(f"The catalogue has more than {MAX_GENRES} distinct genres; check its genres column.")
+def genres_found(catalog: DataFrame) -> tuple[str, ...]:
+    """All ``genre_names`` in code point order. Only jobs that build a column for each have to ask."""
+    limit = int(catalog.sparkSession.conf.get(MAX_GENRES_SETTING, str(MAX_GENRES)))
+    found = catalog.select(F.explode("genre_names").alias("genre")).distinct().orderBy("genre").take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"The catalogue has over {limit} genres; check that column or raise {MAX_GENRES_SETTING}.")
     return tuple(row.genre for row in found)
 
 

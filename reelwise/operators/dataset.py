@@ -1,16 +1,16 @@
 """From ratings and catalogue to the labelled feature rows that models learn from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.defaults import COMPONENTS, LIKED_THRESHOLD, MIN_RATINGS_PER_USER, NEIGHBOURS
 from reelwise.functions.ratings import liked
 from reelwise.operators.catalog import with_genre_flags
 from reelwise.operators.features import FeatureSet, FeatureTables
 from reelwise.operators.splits import held_out_rows, leave_last_out, train_rows
-from reelwise.sources.outputs import write_csv_tables
-from reelwise.sources.workspace import store, with_row_ids
+from reelwise.sources.outputs import published, write_csv_tables, write_tables
+from reelwise.sources.workspace import discard, store, temporary_tables, with_row_ids
 
 # The column that each task predicts.
 LABELS = {"classification": "liked", "regression": "rating"}
@@ -29,7 +29,6 @@ class Dataset:
 
     rows: DataFrame
     tables: FeatureTables
-    liked_threshold: float = LIKED_THRESHOLD
 
     @classmethod
     def from_ratings(
@@ -40,9 +39,15 @@ class Dataset:
         neighbours: int = NEIGHBOURS,
         min_ratings: int = MIN_RATINGS_PER_USER,
         components: int = COMPONENTS,
+        save_in: str | None = None,
     ) -> "Dataset":
-        """Hold out each user's last rating and build all features from the others."""
-        return cls.from_split(leave_last_out(ratings, min_ratings), movies, liked_threshold, neighbours, components)
+        """Hold out each user's last rating and build all features from the others.
+
+        With ``save_in``, the folder of a run that is being published, ``rows`` and ``feature_tables`` go there.
+        """
+        with temporary_tables() as keep:
+            split = keep(store(leave_last_out(ratings, min_ratings), "split"))
+        return cls._described(split, movies, liked_threshold, neighbours, components, save_in)
 
     @classmethod
     def from_split(
@@ -54,9 +59,36 @@ class Dataset:
         components: int = COMPONENTS,
     ) -> "Dataset":
         """Build the features of ratings that are split already. Test rows feed no feature."""
-        split = store(split.withColumn("liked", liked(liked_threshold)), "split")
+        return cls._described(store(split, "split"), movies, liked_threshold, neighbours, components, None)
+
+    @classmethod
+    def _described(
+        cls, split: DataFrame, movies: DataFrame, threshold: float, neighbours: int, components: int, folder: str | None
+    ) -> "Dataset":
         tables = FeatureTables.fit(train_rows(split), movies, neighbours, components)
-        return cls(store(tables.describe(split), "feature-rows"), tables, liked_threshold)
+        with temporary_tables() as keep:
+            rows = tables.describe(split.withColumn("liked", liked(threshold)), tables.hot_in_train())
+            if folder:
+                tables.save(f"{folder}/feature_tables")
+                rows = write_tables(split.sparkSession, folder, {"rows": rows})["rows"]
+            else:
+                rows = keep(store(rows, "feature-rows"))
+        discard(split)
+        return cls(rows, tables)
+
+    @classmethod
+    def load(cls, spark: SparkSession, output: str) -> "Dataset":
+        """The dataset of the latest complete preparation published under ``output``."""
+        run = published(spark, output)
+        return cls(spark.read.parquet(f"{run}/rows"), FeatureTables.load(spark, f"{run}/feature_tables"))
+
+    def without_factors(self) -> "Dataset":
+        """The same rows, as if they had been prepared without the factorization."""
+        return Dataset(self.rows.drop("nmf_score"), replace(self.tables, factors=None))
+
+    def relabelled(self, liked_threshold: float) -> "Dataset":
+        """The same rows, liked from another number of stars on. No feature depends on that number."""
+        return replace(self, rows=self.rows.withColumn("liked", liked(liked_threshold)))
 
     @property
     def train(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """How the raw ratings spread over stars, users, movies, genres and years. Every row counts, valid or not."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,53 +12,85 @@ from reelwise.functions.scores import percent, total
 from reelwise.operators.catalog import with_titles
 from reelwise.operators.ordering import exact_quantiles, top
 from reelwise.operators.reshaping import as_figures, labelled, side_by_side
+from reelwise.sources.workspace import store
 
 SIDES = ("user", "movie")
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+_COUNTED_BY = ("user_id", "movie_id", "rating", "date")
 
-def _rated(ratings: DataFrame) -> DataFrame:
-    return ratings.dropna(subset="rating")
 
+@dataclass(frozen=True)
+class RatingCounts:
+    """Ratings counted by ``user_id``, ``movie_id``, ``rating`` or ``date``: all that their distributions need."""
 
-def _counts(ratings: DataFrame, *keys: Column | str) -> DataFrame:
-    return ratings.groupBy(*keys).agg(F.count("*").alias("n_ratings"))
+    ratings: DataFrame
+    stored: DataFrame | None = None
 
+    @classmethod
+    def shared(cls, ratings: DataFrame) -> "RatingCounts":
+        """All four counts from one scan, for a report whose sections would each count again."""
+        rows = _with_date_and_stars(ratings)
+        key = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in _COUNTED_BY)).alias("key")
+        counts = rows.groupingSets([[name] for name in _COUNTED_BY], *_COUNTED_BY).agg(key, *_figures())
+        return cls(ratings, store(counts, "rating-counts"))
 
-def activity(ratings: DataFrame, side: str) -> DataFrame:
+    def by(self, key: str) -> DataFrame:
+        """Per value of the key, ``n_ratings``, the ``n_given`` of them that have stars, and their ``avg_rating``."""
+        if self.stored is None:
+            return _with_date_and_stars(self.ratings).groupBy(key).agg(*_figures())
+        return self.stored.filter(F.col("key") == key).select(key, "n_ratings", "n_given", "avg_rating")
+
+
+def _with_date_and_stars(ratings: DataFrame) -> DataFrame:
+    return ratings.withColumns({"date": rating_date(), "stars": F.nanvl("rating", F.lit(None))})
+
+
+def _figures() -> list[Column]:
+    return [F.count("*").alias("n_ratings"), F.count("stars").alias("n_given"), F.avg("stars").alias("avg_rating")]
+
+
+def activity(counts: RatingCounts, side: str) -> DataFrame:
     """``n_ratings`` of each ``user`` or each ``movie``."""
-    return _counts(ratings, f"{side}_id")
+    return counts.by(f"{side}_id").select(f"{side}_id", "n_ratings")
+
 
+def _stars_given(counts: RatingCounts) -> DataFrame:
+    return counts.by("rating").dropna(subset="rating").select("rating", "n_ratings")
 
-def star_counts(ratings: DataFrame) -> DataFrame:
+
+def star_counts(counts: RatingCounts) -> DataFrame:
     """Per rating value, ``n_ratings``, their ``percent`` of all ratings given, and whether it is ``liked``."""
-    counts = _counts(_rated(ratings), "rating")
-    share = percent(F.col("n_ratings"), counts.agg(F.sum("n_ratings")).scalar())
-    return counts.withColumns({"percent": share, "liked": liked()})
+    given = _stars_given(counts)
+    share = percent(F.col("n_ratings"), given.agg(F.sum("n_ratings")).scalar())
+    return given.withColumns({"percent": share, "liked": liked()})
 
 
-def star_summary(ratings: DataFrame) -> DataFrame:
+def star_summary(counts: RatingCounts) -> DataFrame:
     """One row with the mean, sample deviation, extremes and exact quartiles of the ratings given."""
-    rated = _rated(ratings)
-    moments = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    given, rating, n = store(_stars_given(counts), "star-counts"), F.col("rating"), F.col("n_ratings")
+    mean = F.lit(given.agg(F.sum(rating * n) / F.sum(n)).first()[0]).cast("double")
+    deviation = F.sqrt(F.try_divide(F.sum(n * (rating - mean) ** 2), F.sum(n) - 1))
+    moments = {"mean": mean, "std": deviation, "min": F.min(rating), "max": F.max(rating)}
     quartiles = {f"rating_{name}": share for name, share in QUARTILES.items()}
     return side_by_side(
-        rated.agg(*(measure("rating").alias(f"rating_{name}") for name, measure in moments.items())),
-        exact_quantiles(_counts(rated, "rating"), "rating", "n_ratings", quartiles),
+        given.agg(*(figure.alias(f"rating_{name}") for name, figure in moments.items())),
+        exact_quantiles(given, "rating", "n_ratings", quartiles),
     )
 
 
-def like_balance(ratings: DataFrame) -> DataFrame:
+def like_balance(counts: RatingCounts) -> DataFrame:
     """``n_ratings`` and ``percent`` of liked rows and of all others."""
-    by_class = F.array(F.count_if(liked() == 0), F.count_if(liked() == 1))
+    by_class = F.array(*(total(F.when(liked() == value, F.col("n_ratings"))) for value in (0, 1)))
     return (
-        ratings.agg(by_class.alias("counts"), F.count("*").alias("all"))
+        counts.by("rating")
+        .agg(by_class.alias("counts"), total("n_ratings").alias("all"))
         .select(F.posexplode("counts").alias("liked", "n_ratings"), "all")
         .select("liked", "n_ratings", percent(F.col("n_ratings"), F.col("all")).alias("percent"))
     )
 
 
-def activity_tails(ratings: DataFrame) -> DataFrame:
+def activity_tails(counts: RatingCounts) -> DataFrame:
     """For users and for movies, a description of the number of ratings per id.
 
     The exact quartiles keep one counter per distinct count, and ``n`` rows allow only about ``sqrt(2 n)``.
@@ -74,7 +107,7 @@ def activity_tails(ratings: DataFrame) -> DataFrame:
         *(F.count_if(case).alias(f"n_{name}") for name, case in tails.items()),
         *(percent(F.count_if(tails[name]), n_ids).alias(f"{name}_percent") for name in ("single", "under_10")),
     ]
-    return labelled({side: activity(ratings, side).agg(*figures) for side in SIDES}, "side")
+    return labelled({side: activity(counts, side).agg(*figures) for side in SIDES}, "side")
 
 
 def estimated_profile(ratings: DataFrame) -> DataFrame:
@@ -85,7 +118,7 @@ def estimated_profile(ratings: DataFrame) -> DataFrame:
     pairs = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_id", "movie_id"), 16))
     quartiles = F.percentile_approx("n_ratings", list(QUARTILES.values()), 2_000)
     sides = [
-        activity(ratings, side).agg(
+        activity(RatingCounts(ratings), side).agg(
             F.count("*").alias(f"{side}s"), *(quartiles[i].alias(f"{side}_{name}") for i, name in enumerate(QUARTILES))
         )
         for side in SIDES
@@ -93,13 +126,13 @@ def estimated_profile(ratings: DataFrame) -> DataFrame:
     return as_figures(side_by_side(ratings.agg(pairs.alias("pairs")), *sides), "estimate")
 
 
-def matrix_size(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def matrix_size(counts: RatingCounts, movies: DataFrame) -> DataFrame:
     """One row: the numbers of ratings, users and movies, and the empty share of the user-by-movie matrix.
 
     ``sparsity`` counts a column for every listed movie, and ``rated_sparsity`` for every rated one.
     """
-    users = activity(ratings, "user").agg(total("n_ratings").alias("n_ratings"), F.count("*").alias("n_users"))
-    matched = activity(ratings, "movie").join(movies.select("movie_id", F.lit(1).alias("listed")), "movie_id", "full")
+    users = activity(counts, "user").agg(total("n_ratings").alias("n_ratings"), F.count("*").alias("n_users"))
+    matched = activity(counts, "movie").join(movies.select("movie_id", F.lit(1).alias("listed")), "movie_id", "full")
     columns = matched.agg(
         F.count("n_ratings").alias("n_rated_movies"),
         F.count("listed").alias("n_listed_movies"),
@@ -115,10 +148,10 @@ def matrix_size(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def genre_demand(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def genre_demand(counts: RatingCounts, movies: DataFrame) -> DataFrame:
     """Per ``genre``, its ``n_movies`` and the ``n_ratings`` that they draw."""
     return (
-        movies.join(activity(ratings, "movie"), "movie_id", "left")
+        movies.join(activity(counts, "movie"), "movie_id", "left")
         .select(F.explode(genre_names()).alias("genre"), "n_ratings")
         .groupBy("genre")
         .agg(F.count("*").alias("n_movies"), total("n_ratings").alias("n_ratings"))
@@ -142,42 +175,38 @@ def release_years(movies: DataFrame) -> DataFrame:
     )
 
 
-def yearly_counts(ratings: DataFrame) -> DataFrame:
+def yearly_counts(counts: RatingCounts) -> DataFrame:
     """Per ``rating_year``, ``n_ratings`` and the first and last date. Unreadable times form a null year."""
     return (
-        ratings.select(rating_date().alias("date"))
+        counts.by("date")
         .groupBy(F.year("date").alias("rating_year"))
-        .agg(F.count("*").alias("n_ratings"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        .agg(F.sum("n_ratings").alias("n_ratings"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     )
 
 
-def busiest(ratings: DataFrame, side: str, k: int) -> DataFrame:
+def busiest(counts: RatingCounts, side: str, k: int) -> DataFrame:
     """The ``k`` users or movies with the most ratings."""
     key = f"{side}_id"
-    return top(activity(ratings, side), [F.desc("n_ratings"), key], k).select("rank", key, "n_ratings")
+    return top(activity(counts, side), [F.desc("n_ratings"), key], k).select("rank", key, "n_ratings")
 
 
-def most_rated(ratings: DataFrame, movies: DataFrame, k: int) -> DataFrame:
+def most_rated(counts: RatingCounts, movies: DataFrame, k: int) -> DataFrame:
     """The ``k`` movies with the most ratings, with their titles."""
-    return with_titles(busiest(ratings, "movie", k), movies).select("rank", "movie_id", "title", "n_ratings")
+    return with_titles(busiest(counts, "movie", k), movies).select("rank", "movie_id", "title", "n_ratings")
 
 
-def best_rated(ratings: DataFrame, movies: DataFrame, k: int, min_ratings: int = 20) -> DataFrame:
+def best_rated(counts: RatingCounts, movies: DataFrame, k: int, min_ratings: int = 20) -> DataFrame:
     """The ``k`` movies with the best mean among those with enough ratings, with their titles."""
-    means = (
-        _rated(ratings)
-        .groupBy("movie_id")
-        .agg(F.avg("rating").alias("avg_rating"), F.count("*").alias("n_ratings"))
-        .filter(F.col("n_ratings") >= min_ratings)
-    )
+    given = counts.by("movie_id").select("movie_id", "avg_rating", F.col("n_given").alias("n_ratings"))
+    means = given.filter(F.col("n_ratings") >= max(min_ratings, 1))
     best = top(means, [F.desc("avg_rating"), F.desc("n_ratings"), "movie_id"], k)
     return with_titles(best, movies).select("rank", "movie_id", "title", "avg_rating", "n_ratings")
 
 
-def histogram_subjects(ratings: DataFrame, movies: DataFrame | None = None) -> Mapping[str, DataFrame]:
+def histogram_subjects(counts: RatingCounts, movies: DataFrame | None = None) -> Mapping[str, DataFrame]:
     """The integers worth a histogram, each in a column ``value``; release years only if ``movies`` is given."""
     count = F.col("n_ratings").alias("value")
-    subjects = {f"ratings_per_{side}": activity(ratings, side).select(count) for side in SIDES}
+    subjects = {f"ratings_per_{side}": activity(counts, side).select(count) for side in SIDES}
     if movies is not None:
         subjects["release_year"] = movies.select(title_year().alias("value")).dropna()
     return subjects

@@ -1,6 +1,8 @@
 """The features of a user and movie pair, built the same way for training, evaluation and serving."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +16,14 @@ from reelwise.operators.catalog import genres_found, median_year, with_year_and_
 from reelwise.operators.factorization import Factors, factor_score, factorize
 from reelwise.operators.neighbour_scores import pair_neighbour_scores
 from reelwise.operators.neighbours import nearest_neighbours
-from reelwise.operators.skew import fits_broadcast, lookup_all
+from reelwise.operators.skew import HotKeys, fits_broadcast, hot_keys, lookup_all
 from reelwise.operators.splits import PAIR
 from reelwise.operators.statistics import rating_cells, side_statistics
 from reelwise.operators.unlimited_neighbours import unlimited_neighbour_scores
 from reelwise.session import concurrently, small_frame
 from reelwise.sources import filesystem
 from reelwise.sources.outputs import write_tables
-from reelwise.sources.workspace import store
+from reelwise.sources.workspace import store, temporary_tables
 
 NUMERIC_FEATURES = (
     "user_avg",
@@ -35,7 +37,7 @@ NUMERIC_FEATURES = (
     "year",
 )
 
-_CONSTANTS = "global_mean double, default_year double, genres array<string>, fit_error double"
+_CONSTANTS = "global_mean double, default_year double, fit_error double"
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ class FeatureTables:
     factors: Factors | None
     global_mean: float | None
     default_year: float | None
-    genres: tuple[str, ...]
+    find_genres: Callable[[], tuple[str, ...]]
 
     @classmethod
     def fit(
@@ -102,11 +104,15 @@ class FeatureTables:
             listed = with_year_and_genres(movies).drop("title_year").withColumn("listed", F.lit(True))
             return store(listed.join(side_statistics(train, "movie"), "movie_id", "full"), "movies")
 
+        def neighbour_table(cells: DataFrame) -> DataFrame:
+            with temporary_tables() as keep:
+                return keep(store(nearest_neighbours(cells, neighbours), "neighbours"))
+
         def matrix_tables() -> list:
             cells = store(rating_cells(train), "cells")
             return cells, *concurrently(
                 train.sparkSession,
-                lambda: store(nearest_neighbours(cells, neighbours), "neighbours") if neighbours > 0 else None,
+                lambda: neighbour_table(cells) if neighbours > 0 else None,
                 lambda: factorize(cells, components) if components > 0 else None,
             )
 
@@ -115,22 +121,34 @@ class FeatureTables:
             matrix_tables,
             lambda: store(side_statistics(train, "user"), "users"),
             movie_table,
-            lambda: (train.agg(F.avg("rating")).first()[0], median_year(movies).first()[0], genres_found(movies)),
+            lambda: (train.agg(F.avg("rating")).first()[0], median_year(movies).first()[0]),
         )
-        return cls(user_table, movie_rows, *from_matrix, *constants)
+        return cls(user_table, movie_rows, *from_matrix, *constants, cache(lambda: genres_found(movie_rows)))
+
+    @property
+    def numeric(self) -> tuple[str, ...]:
+        """The numeric model inputs that these tables can supply."""
+        return tuple(name for name in NUMERIC_FEATURES if self.factors or name != "nmf_score")
 
     @property
     def features(self) -> FeatureSet:
         """Every model input that these tables can supply."""
-        complete = FeatureSet(NUMERIC_FEATURES, self.genres)
-        return complete if self.factors else complete.without("nmf_score")
+        return FeatureSet(self.numeric, self.find_genres())
+
+    def hot_in_train(self) -> HotKeys:
+        """The users, movies and pairs that hold much of the train rows, from the counts that are stored anyway."""
+        return {
+            **hot_keys(self.users, ["user_id"], "user_count"),
+            **hot_keys(self.movies, ["movie_id"], "movie_count"),
+            **hot_keys(self.cells, PAIR, "n_ratings"),
+        }
 
     @property
     def catalog(self) -> DataFrame:
         """The listed movies with their own features."""
         return self.movies.filter("listed").withColumns(self._fills("movie_avg", "movie_count"))
 
-    def describe(self, pairs: DataFrame) -> DataFrame:
+    def describe(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Add all features, ``listed`` and ``title`` to rows with a ``user_id`` and a ``movie_id``.
 
         Unknown and null ids get the mean train rating, counts of 0, the median year and no genres.
@@ -138,8 +156,10 @@ class FeatureTables:
         """
         sides = [(self.users, ["user_id"]), (self.movies, ["movie_id"]), *(self.factors.sides if self.factors else [])]
         if "user_sim_score" not in pairs.columns:
-            sides.insert(0, (store(self._neighbour_scores(pairs).select(*PAIR, "user_sim_score"), "votes"), PAIR))
-        rows = lookup_all(pairs, sides).withColumns(self._fills())
+            with temporary_tables() as keep:
+                votes = self._neighbour_scores(pairs, hot).select(*PAIR, "user_sim_score")
+                sides.insert(0, (keep(store(votes, "votes")), PAIR))
+        rows = lookup_all(pairs, sides, hot=hot).withColumns(self._fills())
         if self.factors:
             rows = rows.withColumn("nmf_score", factor_score(self.global_mean))
         user_avg, movie_avg = F.col("user_avg"), F.col("movie_avg")
@@ -161,10 +181,10 @@ class FeatureTables:
             changes["factors"] = Factors(*(narrowed(table, key) for table, (key,) in self.factors.sides))
         return replace(self, **changes)
 
-    def _neighbour_scores(self, pairs: DataFrame) -> DataFrame:
+    def _neighbour_scores(self, pairs: DataFrame, hot: HotKeys | None) -> DataFrame:
         if self.neighbours is None:
             return unlimited_neighbour_scores(pairs, self.cells)
-        return pair_neighbour_scores(pairs, self.neighbours, self.cells)
+        return pair_neighbour_scores(pairs, self.neighbours, self.cells, hot)
 
     def _fills(self, *only: str) -> dict[str, Column]:
         mean = F.lit(self.global_mean)
@@ -183,7 +203,7 @@ class FeatureTables:
     def save(self, folder: str) -> None:
         """Write the tables into a new folder, for scoring in another application."""
         spark = self.users.sparkSession
-        constants = (self.global_mean, self.default_year, self.genres, self.factors and self.factors.fit_error)
+        constants = (self.global_mean, self.default_year, self.factors and self.factors.fit_error)
         tables = {"users": self.users, "movies": self.movies, "cells": self.cells}
         tables["constants"] = small_frame(spark, [constants], _CONSTANTS)
         if self.neighbours is not None:
@@ -196,7 +216,7 @@ class FeatureTables:
     def load(cls, spark: SparkSession, folder: str) -> "FeatureTables":
         """The tables that ``save`` wrote."""
         saved = {name: spark.read.parquet(f"{folder}/{name}") for name in filesystem.names_in(spark, folder)}
-        mean, year, genres, fit_error = saved["constants"].first()
+        mean, year, fit_error = saved["constants"].first()
         factors = Factors(saved["user_factors"], saved["movie_factors"], fit_error) if "user_factors" in saved else None
-        neighbours = saved.get("neighbours")
-        return cls(saved["users"], saved["movies"], saved["cells"], neighbours, factors, mean, year, tuple(genres))
+        neighbours, genres = saved.get("neighbours"), cache(lambda: genres_found(saved["movies"]))
+        return cls(saved["users"], saved["movies"], saved["cells"], neighbours, factors, mean, year, genres)

@@ -8,6 +8,10 @@ from reelwise.operators.histograms import equal_width_histograms, log_width_hist
 from reelwise.sources.tables import read_movies, read_ratings
 
 
+def _counts(spark: SparkSession, data_dir: str) -> distributions.RatingCounts:
+    return distributions.RatingCounts(read_ratings(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, row count and missing values of every input column, and of the year in titles."""
     return quality.input_nulls(read_ratings(spark, data_dir), read_movies(spark, data_dir))
@@ -30,22 +34,22 @@ def untitled_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of ratings per star value, and which values count as liked."""
-    return distributions.star_counts(read_ratings(spark, data_dir))
+    return distributions.star_counts(_counts(spark, data_dir))
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, deviation, extremes and exact quartiles of the ratings."""
-    return distributions.star_summary(read_ratings(spark, data_dir))
+    return distributions.star_summary(_counts(spark, data_dir))
 
 
 def rating_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of all raw ratings are liked and how many are not."""
-    return distributions.like_balance(read_ratings(spark, data_dir))
+    return distributions.like_balance(_counts(spark, data_dir))
 
 
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long tails of ratings per user and ratings per movie."""
-    return distributions.activity_tails(read_ratings(spark, data_dir))
+    return distributions.activity_tails(_counts(spark, data_dir))
 
 
 def approximate_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +59,12 @@ def approximate_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the user-by-movie matrix and its empty share, over listed and over rated movies."""
-    return distributions.matrix_size(read_ratings(spark, data_dir), read_movies(spark, data_dir))
+    return distributions.matrix_size(_counts(spark, data_dir), read_movies(spark, data_dir))
 
 
 def genre_supply_and_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's number of catalogue movies beside the number of ratings that it draws."""
-    return distributions.genre_demand(read_ratings(spark, data_dir), read_movies(spark, data_dir))
+    return distributions.genre_demand(_counts(spark, data_dir), read_movies(spark, data_dir))
 
 
 def genre_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,30 +79,30 @@ def release_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of ratings by the UTC year in which they were given, with unreadable times set aside."""
-    return distributions.yearly_counts(read_ratings(spark, data_dir))
+    return distributions.yearly_counts(_counts(spark, data_dir))
 
 
 def linear_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per user, ratings per movie and release years, each in 50 bins of equal width."""
-    subjects = distributions.histogram_subjects(read_ratings(spark, data_dir), read_movies(spark, data_dir))
+    subjects = distributions.histogram_subjects(_counts(spark, data_dir), read_movies(spark, data_dir))
     return equal_width_histograms(subjects)
 
 
 def log_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per user and per movie in log-spaced bins, which show their long tails."""
-    return log_width_histograms(distributions.histogram_subjects(read_ratings(spark, data_dir)))
+    return log_width_histograms(distributions.histogram_subjects(_counts(spark, data_dir)))
 
 
 def most_active_users(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """The users with the most ratings."""
-    return distributions.busiest(read_ratings(spark, data_dir), "user", k)
+    return distributions.busiest(_counts(spark, data_dir), "user", k)
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """The most rated movies with their titles."""
-    return distributions.most_rated(read_ratings(spark, data_dir), read_movies(spark, data_dir), k)
+    return distributions.most_rated(_counts(spark, data_dir), read_movies(spark, data_dir), k)
 
 
 def best_average_movies(spark: SparkSession, data_dir: str, k: int = TOP_K, min_ratings: int = 20) -> DataFrame:
     """The movies with the best mean rating among those with enough ratings to trust it."""
-    return distributions.best_rated(read_ratings(spark, data_dir), read_movies(spark, data_dir), k, min_ratings)
+    return distributions.best_rated(_counts(spark, data_dir), read_movies(spark, data_dir), k, min_ratings)

@@ -2,21 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.defaults import COMPONENTS
+from reelwise.defaults import COMPONENTS, LIKED_THRESHOLD
 from reelwise.functions.ratings import liked
 from reelwise.operators.dataset import Dataset
 from reelwise.operators.features import FeatureTables
 from reelwise.operators.splits import leave_last_out, train_rows
 from reelwise.operators.statistics import rating_cells, tally, weighted_split
+from reelwise.sources.outputs import commits
 from reelwise.sources.tables import read_movies, read_ratings, read_table
-from reelwise.sources.workspace import store
+from reelwise.sources.workspace import store, temporary_tables
 
 REQUEST_COLUMNS = ("request_id", "user_id", "movie_id")
 
 
-def load_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_split(spark: SparkSession, data_dir: str, liked_threshold: float = LIKED_THRESHOLD) -> DataFrame:
     """The stored leave-last-out split, with ``liked``."""
-    return store(leave_last_out(read_ratings(spark, data_dir)).withColumn("liked", liked()), "split")
+    with temporary_tables() as keep:
+        split = leave_last_out(read_ratings(spark, data_dir))
+        return keep(store(split.withColumn("liked", liked(liked_threshold)), "split"))
 
 
 def load_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,16 +32,31 @@ def load_movie_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(tally(weighted_split(read_ratings(spark, data_dir)), "split", "movie_id", "rating"), "movie-tally")
 
 
-def load_feature_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureTables]:
-    """The split and the feature tables of its train rows, without factorization."""
-    split = load_split(spark, data_dir)
-    return split, FeatureTables.fit(train_rows(split), read_movies(spark, data_dir), components=0)
+def load_feature_tables(
+    spark: SparkSession, data_dir: str, *, factorized: bool = False, liked_threshold: float = LIKED_THRESHOLD
+) -> tuple[DataFrame, FeatureTables]:
+    """The split and the feature tables of its train rows, with or without the factorization."""
+    split, components = load_split(spark, data_dir, liked_threshold), COMPONENTS if factorized else 0
+    return split, FeatureTables.fit(train_rows(split), read_movies(spark, data_dir), components=components)
 
 
-def load_dataset(spark: SparkSession, data_dir: str, *, factorized: bool = False) -> Dataset:
-    """Labelled feature rows with the default parameters, with or without the factorization's score."""
-    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
-    return Dataset.from_ratings(ratings, movies, components=COMPONENTS if factorized else 0)
+def load_dataset(
+    spark: SparkSession, data_dir: str, *, factorized: bool = False, liked_threshold: float | None = None
+) -> Dataset:
+    """Labelled feature rows, with or without the factorization's score.
+
+    If ``data_dir`` is the output folder of a preparation, its rows are used as they are. Otherwise they are
+    prepared with the default parameters. A ``liked_threshold`` replaces that of the preparation.
+    """
+    if commits(spark, data_dir, last=1):
+        dataset = Dataset.load(spark, data_dir)
+        if factorized and not dataset.tables.factors:
+            raise ValueError(f"This job needs the factorization, which the preparation in {data_dir} lacks.")
+        dataset = dataset if factorized else dataset.without_factors()
+    else:
+        ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+        dataset = Dataset.from_ratings(ratings, movies, components=COMPONENTS if factorized else 0)
+    return dataset if liked_threshold is None else dataset.relabelled(liked_threshold)
 
 
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:

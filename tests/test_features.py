@@ -10,8 +10,9 @@ from reelwise.operators.dataset import Dataset
 from reelwise.operators.features import FeatureTables
 from reelwise.operators.splits import ROW_KEY
 from reelwise.plans.inputs import load_dataset, load_requests
+from reelwise.sources import filesystem
 from reelwise.sources.tables import read_movies
-from reelwise.sources.workspace import store
+from reelwise.sources.workspace import scratch_path, store
 from tests import odd_rows
 from tests.support import assert_same_rows, data_folder
 
@@ -43,7 +44,20 @@ def test_models_work_without_any_year_or_genre(spark, tmp_path):
         assert lists.filter(F.col("score").between(-10, 10)).count() == 2 * dataset.test.count()
 
 
-def test_a_catalogue_with_endless_genres_is_rejected(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(catalog, "MAX_GENRES", 3)
-    with pytest.raises(ValueError, match="genres"):
-        catalog.genres_found(read_movies(spark, odd_dir))
+def test_too_many_genres_stop_only_what_needs_their_flags(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set(catalog.MAX_GENRES_SETTING, "3")
+    dataset = load_dataset(session, odd_dir)
+    assert not dataset.rows.isEmpty()
+    with pytest.raises(ValueError, match=catalog.MAX_GENRES_SETTING):
+        fit_models(dataset.train, dataset.features, "regression", ["linear"])
+    session.conf.set(catalog.MAX_GENRES_SETTING, "30")
+    assert len(dataset.features.genres) > 3
+
+
+def test_a_preparation_frees_every_table_that_it_does_not_hand_on(shuffling_spark, odd_dir):
+    folder = scratch_path(shuffling_spark, "unused").rpartition("/")[0]
+    before = set(filesystem.names_in(shuffling_spark, folder))
+    load_dataset(shuffling_spark, odd_dir)
+    left = [name.rpartition("-")[0] for name in filesystem.names_in(shuffling_spark, folder) if name not in before]
+    assert left == ["cells", "feature-rows", "movies", "neighbours", "users"]

@@ -25,6 +25,7 @@ from reelwise.plans import (
     preparation_sql,
     random_split_models,
     reports,
+    serving,
     splitting_sql,
     studies,
     tuning,
@@ -206,6 +207,13 @@ def test_searches_mark_and_publish_their_winners(spark, outcome, job, sizes, sco
     assert len(refitted["boosted_trees"].trees) == json.loads(winners.settings["boosted_trees"])["trees"]
 
 
+def test_rating_trials_list_their_folds_and_a_winner_can_be_served(spark, outcome):
+    trials, output = outcome(tuning.tune_rating_models)
+    assert np.vstack(trials.fold_rmse).shape == (21, 3)
+    assert trials.cv_rmse.to_numpy() == pytest.approx(np.vstack(trials.fold_rmse).mean(axis=1))
+    assert sorted(row.rank for row in serving.recommend_saved(spark, output, "mlp", [417], k=3).collect()) == [1, 2, 3]
+
+
 def test_compared_models_fit_better_than_popularity(outcome, small_dir, rows):
     compared = outcome(comparison.compare_rating_models)[0].set_index("model")
     baseline = sql_frame(evaluation_sql.BASELINE_RATING_ERRORS, small_dir).set_index(["predictor", "split"]).rmse

@@ -4,8 +4,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from reelwise.models import supplied
 from reelwise.models.base import SuppliedModel
 from reelwise.models.evaluation import RankingTest, liked_targets
 from reelwise.models.recommending import recommend, recommend_each
@@ -114,6 +120,59 @@ def test_ranking_quality_matches_sorting_all_candidates(odd_dataset, models, eve
         assert measures == pytest.approx([len(wanted), *(value / len(wanted) for value in sums)])
 
 
+@pytest.mark.parametrize("strategy", ["unseen", "test_plus_sample"])
+def test_a_spark_ml_pipeline_ranks_as_its_weights_do(odd_dataset, every_pair, strategy, monkeypatch):
+    monkeypatch.setattr(supplied, "_FIRST_RIVALS", 12)
+    inputs, tables = ["movie_avg", "nmf_score", "year"], odd_dataset.tables
+    stages = [VectorAssembler(inputCols=inputs, outputCol="features"), LogisticRegression(labelCol="liked", maxIter=3)]
+    pipeline = Pipeline(stages=stages).fit(odd_dataset.train)
+    dataset = odd_dataset.relabelled(3.0)
+    candidates = every_pair.query("listed and not seen")
+    if strategy == "test_plus_sample":
+        drawn = sample_candidates(liked_targets(dataset.test), tables.cells, tables.catalog, seed=7)
+        candidates = every_pair.merge(drawn.toPandas(), on=PAIR)
+    candidates = candidates.assign(margin=candidates[inputs] @ pipeline.stages[1].coefficients.toArray())
+    wanted = dataset.test.filter("rating >= 3").select(*PAIR).toPandas()
+    places = ranked(candidates, "margin").merge(wanted).query("rank <= 8")["rank"]
+    test = RankingTest(dataset, 8, strategy, max_users=-1, seed=7)
+    quality = test.quality_of(supplied.as_scorer(pipeline, dataset.features)).first()
+    assert (quality.n_users, quality.map_at_8) == pytest.approx((len(wanted), (1 / places).sum() / len(wanted)))
+
+
+def test_a_bare_spark_ml_model_gets_all_features_as_a_vector(odd_dataset):
+    rows, features = odd_dataset.train, odd_dataset.features
+    vectors = rows.withColumn("features", array_to_vector(F.array(*features.columns())))
+    model = LinearRegression(labelCol="rating", regParam=0.1).fit(vectors)
+    scored = supplied.as_scorer(model, features)(rows).toPandas()
+    expected = feature_matrix(scored, features) @ model.coefficients.toArray() + model.intercept
+    assert scored.score.to_numpy() == pytest.approx(expected)
+
+
+def test_a_caller_supplies_the_scorer_and_the_feature_step_as_functions(spark, odd_dataset, every_pair, monkeypatch):
+    monkeypatch.setattr(evaluation, "load_dataset", lambda *_, **__: odd_dataset)
+    quality = evaluation.evaluate_supplied_model(
+        spark,
+        "unused",
+        model=lambda rows: rows.withColumn("score", -rows.age),
+        strategies=["unseen"],
+        add_features=lambda rows: rows.withColumn("age", 2025 - rows.year),
+    ).first()
+    wanted = odd_dataset.test.filter("liked = 1").select(*PAIR).toPandas()
+    hits = ranked(every_pair.query("listed and not seen"), "year").merge(wanted).query("rank <= 10")
+    assert quality.hit_at_10 == pytest.approx(len(hits) / len(wanted))
+
+
+def test_aucs_from_slices_equal_comparing_all_pairs(spark):
+    draw = np.random.default_rng(9)
+    liked, fold = draw.integers(0, 2, 900), draw.integers(0, 2, 900)
+    scores = np.column_stack([liked + draw.normal(size=900), draw.integers(0, 3, 900) * liked, np.ones(900)])
+    rows = [*zip(fold.tolist(), liked.tolist(), scores.tolist(), strict=True), (2, 1, [0.0] * 3)]
+    frame = small_frame(spark, rows, "fold int, liked int, own array<double>")
+    expected = {(i, f): pairwise_auc(liked[fold == f], scores[fold == f, i]) for i in range(3) for f in range(2)}
+    found = {(i, f): auc for i, f, auc in metrics.packed_aucs(frame, F.col("own"), "fold", slice_rows=100).collect()}
+    assert found == pytest.approx(expected | {(i, 2): None for i in range(3)})
+
+
 def test_impossible_ranking_options_are_rejected(odd_dataset):
     with pytest.raises(ValueError, match="strategy"):
         RankingTest(odd_dataset, strategy="everything")
