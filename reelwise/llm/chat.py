@@ -47,8 +47,9 @@ class ChatTemplate:
 
         turns = F.transform("messages", lambda message: F.concat(head(message), body(message)))
         spans = F.zip_with("messages", running(F.transform(turns, lambda turn: F.length(turn))), span)
-        added = {"n_turns": F.size("messages"), "text": F.array_join(turns, ""), "trained_spans": F.array_compact(spans)}
-        return conversations.withColumns(added).drop("messages")
+        return conversations.withColumns(
+            {"n_turns": F.size("messages"), "text": F.array_join(turns, ""), "trained_spans": F.array_compact(spans)}
+        ).drop("messages")
 
 
 def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:

@@ -72,4 +72,5 @@ def _shared_shingles(sets: ShingleSets) -> tuple[np.ndarray, np.ndarray, np.ndar
     owners = np.repeat(np.arange(len(sets.sizes)), sets.sizes)
     holders = owners[order[ranges(starts[repeated], frequencies[repeated])]]
     by_set = np.sort(holders << 32 | np.repeat(np.arange(len(repeated)), frequencies[repeated]))
-    return by_set & 0xFFFFFFFF, np.bincount(holders, minlength=len(sets.sizes)), holders, offsets_of(frequencies[repeated])
+    shared = np.bincount(holders, minlength=len(sets.sizes))
+    return by_set & 0xFFFFFFFF, shared, holders, offsets_of(frequencies[repeated])

@@ -7,8 +7,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from reelwise.functions.hashing import GOLDEN, mix
 from reelwise.llm.tasks import offsets_of, ranges, run_sums
-from reelwise.llm.words import GOLDEN, Words, byte_class, mix, sequence_hashes
+from reelwise.llm.words import Words, byte_class, sequence_hashes
 
 _WORD_BYTES = byte_class(rb"[^\x20\x09-\x0D]")
 _UNSET = np.iinfo(np.uint64).max

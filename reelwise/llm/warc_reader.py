@@ -59,7 +59,7 @@ def read_warc(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
 
 
 def candidate_records(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The ``offset`` and ``successor`` of all that looks like a record, and the ``exit`` of its chain from the range."""
+    """The ``offset`` and ``successor`` of all that looks like a record, and its chain's ``exit`` from the range."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, length, start in (row.values() for batch in batches for row in batch.to_pylist()):
@@ -68,7 +68,8 @@ def candidate_records(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataF
                 links = [(offset, record.successor) for offset, record in records if record]
             offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
             columns = {"offset": offsets, "successor": successors, "exit": _chain_ends(offsets, successors)}
-            yield pa.record_batch({"path": pa.repeat(path, len(links)), "length": np.full(len(links), length), **columns})
+            file = {"path": pa.repeat(path, len(links)), "length": pa.repeat(length, len(links))}
+            yield pa.record_batch(file | columns)
 
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
     return spread(files.select("path", "length", starts.alias("start")), "path", "start").mapInArrow(scan, _CANDIDATES)

@@ -6,19 +6,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from reelwise.functions.hashing import GOLDEN, mix
 from reelwise.llm.tasks import offsets_of, ranges
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values, one to one."""
-    values = (values ^ (values >> np.uint64(30))) * _MULTIPLIERS[0]
-    values = (values ^ (values >> np.uint64(27))) * _MULTIPLIERS[1]
-    return values ^ (values >> np.uint64(31))
-
 
 def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """One hash for the ``length`` consecutive hashes from each of ``starts``."""

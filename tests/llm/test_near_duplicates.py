@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.functions.hashing import GOLDEN, mix
 from reelwise.llm.components import connected_components
 from reelwise.llm.near_duplicates import NearDuplicates
 from reelwise.llm.set_links import linked_labels
 from reelwise.llm.superminhash import ShingleSets, signatures
-from reelwise.llm.words import GOLDEN, mix
 from reelwise.session import small_frame
 from tests.llm.support import documents, in_order, prose, tuples, words
 
