@@ -8,24 +8,26 @@ together in meetings of bounded size, each of which reports at most one link for
    crowd is split, and the hub attends every part. This settles a group of copies of any size in linear work.
 3. A bucket stays open if it still spans several components and several meetings. Around each hub, those outside
    the largest component then meet all members of open buckets, so that no candidate pair is left undecided.
+
+A Bloom filter keeps the texts of other documents, and the buckets of a single document, out of the joins.
 """
 
 import math
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.llm.bloom import split_by_presence
 from reelwise.llm.components import connected_components
 from reelwise.llm.set_links import linked_labels
 from reelwise.llm.superminhash import ShingleSets, band_keys, signatures
 from reelwise.llm.tasks import list_column, map_texts, slices, struct_column
 from reelwise.operators.skew import HotKeys, bucket, each_index, grouped_evenly, hot_keys, lookup
 from reelwise.session import shuffle_partitions
-from reelwise.sources.workspace import store, temporary_tables
+from reelwise.sources.workspace import discard, store, temporary_tables
 
 _SKETCH = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
 _SLICE_BYTES = 1 << 19
@@ -81,10 +83,11 @@ class NearDuplicates:
             ids = self.groups(docs).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
             duplicates = keep(store(ids.filter("not kept or count > 1").select("doc_id", "kept"), "duplicates"))
         rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-        kept = lookup(rows, duplicates, ["doc_id"], "left_anti")
+        suspects, others = split_by_presence(rows, duplicates, "doc_id")
+        judged = lookup(suspects, duplicates, ["doc_id"])
+        kept = others.union(judged.filter("kept is null").drop("kept"))
         if not duplicates.filter("kept").isEmpty():
-            repeated = lookup(rows, duplicates.filter("kept"), ["doc_id"], "left_semi").groupBy("doc_id")
-            kept = kept.union(repeated.agg(F.min_by("row", F.struct("row.text"))))
+            kept = kept.union(judged.filter("kept").groupBy("doc_id").agg(F.min_by("row", F.struct("row.text"))))
         return kept.select("row.*")
 
     def _sketches(self, docs: DataFrame) -> DataFrame:
@@ -106,16 +109,18 @@ class NearDuplicates:
 
     def _components(self, docs: DataFrame, sketches: DataFrame) -> DataFrame:
         with temporary_tables() as keep:
-            copies = _equal_sets(sketches)
-            candidates, hot = _candidates(sketches, copies)
+            distinct, copies = _distinct_sets(sketches)
+            candidates, hot = _candidates(distinct)
+            discard(distinct)
             seats = self._seats(candidates, hot)
             texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).dropna()
-            texts = store(texts.join(seats, "doc_id", "left_semi").distinct(), "candidate-texts")
-            links = self._links(_hub_meetings(seats), texts).union(copies.select("doc_id", "original"))
-            parents = connected_components(links)
+            invited, tasks = self._invited(_hub_meetings(seats), texts)
+            invited = store(invited.distinct(), "candidate-texts")
+            parents = connected_components(self._links(invited, tasks).union(copies))
             undecided = _in_open_buckets(seats, parents, hot)
             if not undecided.isEmpty():
-                parents = connected_components(parents.union(self._links(self._last_meetings(undecided), texts)))
+                further = self._links(*self._invited(self._last_meetings(undecided), invited.select(*texts.columns)))
+                parents = connected_components(parents.union(further))
             return keep(parents)
 
     def _parts(self, size: Column) -> Column:
@@ -147,7 +152,15 @@ class NearDuplicates:
         paired = lookup(undecided, store(crowds, "crowds"), ["hub"], "inner").withColumn("other", other)
         return paired.withColumn("meeting", F.xxhash64("hub", F.least(own, "other"), F.greatest(own, "other")))
 
-    def _links(self, attending: DataFrame, texts: DataFrame) -> DataFrame:
+    def _invited(self, attending: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
+        """The attending documents' texts, with ``label`` and the ``tasks`` that they go to; the number of tasks."""
+        full_meetings = (attending.agg(F.sum("bytes")).first()[0] or 0) // self.meeting_bytes
+        tasks = max(_TASKS_PER_MEETING * full_meetings, shuffle_partitions(texts.sparkSession))
+        own_tasks = F.collect_set(F.pmod("meeting", F.lit(tasks))).alias("tasks")
+        invitations = store(attending.groupBy("doc_id", "label").agg(own_tasks), "invitations")
+        return split_by_presence(texts, invitations, "doc_id")[0].join(invitations, "doc_id"), tasks
+
+    def _links(self, invited: DataFrame, tasks: int) -> DataFrame:
         """Bring the texts to their meetings, and link each ``label`` to the least that it is connected with there."""
         width, percent = self.shingle_words, self.percent
 
@@ -156,29 +169,30 @@ class NearDuplicates:
             sets = ShingleSets.joined([ShingleSets.of(part, width) for part in parts])
             return pa.table(linked_labels(group["label"].to_numpy(), sets, percent), ["node", "parent"])
 
-        full_meetings = (attending.agg(F.sum("bytes")).first()[0] or 0) // self.meeting_bytes
-        tasks = max(_TASKS_PER_MEETING * full_meetings, shuffle_partitions(texts.sparkSession))
-        placed = attending.select("doc_id", "label", F.pmod("meeting", F.lit(tasks)).alias("task")).distinct()
-        meetings = grouped_evenly(placed.join(texts, "doc_id"), F.col("task"), tasks)
+        meetings = grouped_evenly(invited.select("label", "text", F.explode("tasks")), F.col("col"), tasks)
         return meetings.applyInArrow(verify, "node bigint, parent bigint")
 
 
-def _equal_sets(sketches: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``fingerprint`` of each set that a smaller id, its ``original``, has too."""
-    sets = sketches.select("doc_id", "fingerprint").dropna()
-    groups = sets.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
-    originals = store(groups.filter("original < last").drop("last"), "originals")
-    return store(lookup(sets, originals, ["fingerprint"], "inner").filter("original < doc_id"), "copies")
+def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sketch of each distinct set under its least id, and the links of the other ids to that one."""
+    sets = sketches.dropna(subset=["doc_id", "fingerprint"])
+    ids = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    sketch = F.max("bytes").alias("bytes"), F.first("buckets").alias("buckets")
+    distinct = store(sets.groupBy("fingerprint").agg(*ids, *sketch), "distinct-sets")
+    originals = distinct.filter("copies > 1").select("fingerprint", "copies", F.col("doc_id").alias("original"))
+    originals = store(originals, "originals")
+    copies = lookup(sets, originals, ["fingerprint"], "inner", hot_keys(originals, ["fingerprint"], "copies"))
+    return distinct, copies.filter("original < doc_id").select("doc_id", "original")
 
 
-def _candidates(sketches: DataFrame, copies: DataFrame) -> tuple[DataFrame, HotKeys]:
-    """The documents, copies aside, with the ``buckets`` that they share and their summed sizes as ``reach``."""
-    distinct = sketches.dropna().join(copies, ["doc_id", "fingerprint"], "left_anti")
-    members = distinct.select("doc_id", "bytes", F.explode("buckets").alias("bucket"))
+def _candidates(sketches: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """The documents with the ``buckets`` that they share, and the summed sizes of these as ``reach``."""
+    members = sketches.select("doc_id", "bytes", F.explode("buckets").alias("bucket"))
     shared = store(members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"), "shared-buckets")
     hot = hot_keys(shared, ["bucket"], "size")
+    sharing = lookup(split_by_presence(members, shared, "bucket")[0], shared, ["bucket"], "inner", hot)
     summary = F.max("bytes").alias("bytes"), F.sum("size").alias("reach"), F.collect_set("bucket").alias("buckets")
-    return store(lookup(members, shared, ["bucket"], "inner", hot).groupBy("doc_id").agg(*summary), "candidates"), hot
+    return store(sharing.groupBy("doc_id").agg(*summary), "candidates"), hot
 
 
 def _hub_meetings(seats: DataFrame) -> DataFrame:
