@@ -1,23 +1,23 @@
-"""What one task needs for byte-level BPE: the split into pre-tokens, and merging a pre-token's bytes by rank."""
+"""What one task needs for byte-level BPE: the split into pre-tokens, their ids, and the bytes of ids."""
 
 import base64
-import heapq
 import re
 import sys
-from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from reelwise.llm.tasks import list_column, offsets_of
+from reelwise.llm.bpe_merges import PairTable, merge_by_rank
+from reelwise.llm.tasks import list_column, offsets_of, run_sums
 
 # The split pattern of the rank files, 's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+,
 # for a text in which an ASCII character of the same class stands in for every other one.
 _SPLIT = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
 _STAND_INS = {r"\p{L}": "x", r"\p{N}": "0", r"\s": "\t"}
-_REMEMBERED_PIECES, _REMEMBERED_BYTES = 1 << 19, 64
+# Pre-tokens up to so many bytes are merged together, at a cost that is quadratic in their length.
+_SHORT_BYTES = 48
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,38 +46,14 @@ def character_stand_ins() -> np.ndarray:
     return table
 
 
-def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """A pre-token's ids: the neighbours that form the token of least rank are joined, leftmost first, while any do.
-
-    A heap of pairs keeps this near linear however long the pre-token is.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    ends, starts_before = list(range(1, size + 2)), list(range(-1, size))
-    pairs = [(rank, i, i + 1, i + 2) for i in range(size - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, middle, end = heapq.heappop(pairs)
-        if ends[start] != middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], starts_before[end] = end, 0, start
-        before, after = starts_before[start], ends[end]
-        if start and (rank := rank_of(piece[before:end])) is not None:
-            heapq.heappush(pairs, (rank, before, start, end))
-        if end < size and (rank := rank_of(piece[start:after])) is not None:
-            heapq.heappush(pairs, (rank, start, end, after))
-    return [ranks[piece[start : ends[start]]] for start in range(size) if ends[start]]
-
-
 class Vocabulary:
-    """Splits, encodes and decodes. It remembers the ids of a bounded number of recent pre-tokens."""
+    """Splits, encodes and decodes."""
 
     def __init__(self, ranks: dict[bytes, int], stand_ins: np.ndarray):
         self.ranks, self.stand_ins = ranks, stand_ins
         tokens = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
-        self.remembered: dict[bytes, bytes] = {}
+        self.pairs = PairTable(ranks)
 
     def pre_token_lengths(self, text: str) -> np.ndarray:
         """The number of characters in each of a text's pre-tokens."""
@@ -91,9 +67,7 @@ class Vocabulary:
         cuts = character_starts[offsets_of(np.concatenate(pre_token_lengths))]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = pieces.dictionary_encode()
-        packed = [self.remembered.get(piece) or self._merged(piece) for piece in coded.dictionary.to_pylist()]
-        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        by_piece = list_column(np.frombuffer(b"".join(packed), np.int32), counts).take(coded.indices)
+        by_piece = self._piece_ids(coded.dictionary).take(coded.indices)
         first_pieces = offsets_of([len(lengths) for lengths in pre_token_lengths])
         return pa.ListArray.from_arrays(by_piece.offsets.take(first_pieces), by_piece.values)
 
@@ -104,10 +78,15 @@ class Vocabulary:
         joined = pc.binary_join(list_column(tokens, pc.list_value_length(ids).fill_null(0).to_numpy()), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
-    def _merged(self, piece: bytes) -> bytes:
-        packed = array("i", merge_by_rank(piece, self.ranks)).tobytes()
-        if len(self.remembered) == _REMEMBERED_PIECES:
-            self.remembered.clear()
-        if len(piece) <= _REMEMBERED_BYTES:
-            self.remembered[piece] = packed
-        return packed
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each pre-token: its own if it is a token, and else those that merging leaves."""
+        lengths = pc.binary_length(pieces).to_numpy()
+        starts, data = offsets_of(lengths)[:-1], np.frombuffer(pieces.buffers()[2], np.uint8, lengths.sum())
+        own_ids = pc.index_in(pieces, self.tokens).fill_null(-1).to_numpy()
+        short = (own_ids < 0) & (lengths <= _SHORT_BYTES)
+        ids = self.pairs.merge(data, starts[short], lengths[short])
+        ids[starts[own_ids >= 0]] = own_ids[own_ids >= 0]
+        for number in np.flatnonzero((own_ids < 0) & ~short):
+            merged = merge_by_rank(pieces[number].as_py(), self.ranks)
+            ids[starts[number] :][: len(merged)] = merged
+        return list_column(ids[ids >= 0], run_sums((ids >= 0).astype(np.int32), lengths))
