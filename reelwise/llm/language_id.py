@@ -28,6 +28,7 @@ _LETTER = regex.compile(r"\p{L}")
 _VERDICT = "lang_pred string, score double, bits_per_byte double"
 _SLICE_BYTES = 2 << 20
 _MIN_SAMPLE_BYTES = 256
+_SPARE_DRAWS = 40
 
 
 @dataclass(frozen=True)
@@ -49,11 +50,15 @@ class LanguageModel:
         texts = labelled.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
         usable = texts.filter(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern))
         with temporary_tables():
-            drawn = top_per_group(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_docs)
-            chosen = store(drawn, "language-sample")
-            size = min(sample_bytes, model_bytes // max(chosen.filter("rank = 1").count(), 1))
+            draws = store(usable.select("lang", "draw").distinct(), "language-draws")
+            counts = store(draws.groupBy("lang").count(), "language-counts")
+            size = min(sample_bytes, model_bytes // max(counts.count(), 1))
             if size < min(sample_bytes, _MIN_SAMPLE_BYTES):
                 raise ValueError("There are too many languages for model_bytes.")
+            # Hashes are uniform, so the least ones lie in a small part of their range, and only that part is ranked.
+            likely = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * sample_docs + _SPARE_DRAWS
+            contenders = lookup(draws, counts, ["lang"]).filter(likely)
+            chosen = store(top_per_group(contenders, ["lang"], ["draw"], sample_docs), "language-sample")
 
             def sample(group: pa.Table) -> pa.Table:
                 fold = _Folding()
