@@ -23,6 +23,7 @@ Block = SimpleNamespace
 _FAN_IN = 16
 # Blocks are checkpointed after so many changes, which bounds the work of recomputing a lost one.
 _MAX_LINEAGE = 20
+_MAX_SCANNED_OBJECTS = 15_000
 
 
 class Blocks:
@@ -118,7 +119,7 @@ def _packed(groups: GroupedData, to_block: Callable[[pa.Table], Block]) -> RDD:
 
 def _briefly[T](step: Callable[..., T], *arguments: object) -> T:
     # A reused worker collects garbage after every task. Scanning all its modules would outlast a small pass.
-    if not gc.get_freeze_count():
+    if len(gc.get_objects()) > _MAX_SCANNED_OBJECTS:
         gc.freeze()
     return step(*arguments)
 

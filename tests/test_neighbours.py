@@ -68,10 +68,14 @@ def test_a_blockbuster_does_not_make_the_work_quadratic(spark, monkeypatch):
         return corating.map_tiles(asks, *others)
 
     monkeypatch.setattr(neighbours, "map_tiles", counting)
-    cells = blockbuster_cells(20_000, seed=1)
-    found = neighbours.nearest_neighbours(store(spark.createDataFrame(cells), "cells"))
-    assert found.count() == 10 * cells.user_id.nunique()
-    assert sum(products) < (cells.movie_id.value_counts() ** 2).sum() / 5
+    totals = []
+    for n_users in (5_000, 20_000):
+        products.clear()
+        cells = blockbuster_cells(n_users, seed=1)
+        found = neighbours.nearest_neighbours(store(spark.createDataFrame(cells), "cells"))
+        assert found.count() == 10 * cells.user_id.nunique()
+        totals.append(sum(products))
+    assert totals[1] < min(5 * totals[0], (cells.movie_id.value_counts() ** 2).sum() / 5)
 
 
 @pytest.mark.parametrize("depth", [None, 48])

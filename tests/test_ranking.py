@@ -180,27 +180,44 @@ def test_impossible_ranking_options_are_rejected(odd_dataset):
         RankingTest(odd_dataset, k=0)
 
 
+@pytest.fixture
+def pairs_scored(monkeypatch):
+    """The number of user and movie pairs in the tiles of each search."""
+    counts, tiles = [], catalog_search._tiles
+
+    def counting(searchers, boxes, shortlist, *others):
+        counts.append(searchers.join(shortlist, "cohort").count())
+        return tiles(searchers, boxes, shortlist, *others)
+
+    monkeypatch.setattr(catalog_search, "_tiles", counting)
+    return counts
+
+
+def as_factors(spark, users: np.ndarray, movies: np.ndarray) -> Factors:
+    return Factors(
+        small_frame(spark, enumerate(users.tolist()), "user_id bigint, user_factors array<double>"),
+        small_frame(spark, enumerate(movies.tolist()), "movie_id bigint, movie_factors array<double>"),
+    )
+
+
+def test_scored_pairs_grow_with_the_users_and_not_with_the_catalogue_too(spark, pairs_scored):
+    draw, nothing_seen = np.random.default_rng(7), small_frame(spark, [], "user_id bigint, movie_id bigint")
+    for size in (500, 5_000):
+        users, movies = draw.random((size, 8)) ** 6, draw.random((size, 8)) ** 6 * draw.lognormal(0, 0.5, (size, 1))
+        assert recommend_by_factors(as_factors(spark, users, movies), nothing_seen).count() == 10 * size
+    assert sum(pairs_scored[2:]) < 11 * sum(pairs_scored[:2])
+
+
 @pytest.mark.parametrize("signed", [False, True])
-def test_factor_lists_are_exact_and_skip_most_movies(spark, shuffling_spark, monkeypatch, signed):
+def test_factor_lists_are_exact_and_skip_most_movies(spark, shuffling_spark, pairs_scored, signed):
     session, draw = shuffling_spark if signed else spark, np.random.default_rng(6)
     users, movies = (draw.normal(size=(n, 4)) if signed else draw.random((n, 4)) ** 6 for n in (60, 400))
     movies *= draw.pareto(1.0, (400, 1))
     users[0], movies[:30], movies[30:40] = 0, 0, movies[np.abs(movies).sum(axis=1).argmax()]
     seen = draw.random((60, 400)) < 0.05
     seen[1, 2:] = True
-    factors = Factors(
-        small_frame(session, enumerate(users.tolist()), "user_id bigint, user_factors array<double>"),
-        small_frame(session, enumerate(movies.tolist()), "movie_id bigint, movie_factors array<double>"),
-    )
-    pairs_scored, tiles = [], catalog_search._tiles
-
-    def counting(searchers, boxes, shortlist, *others):
-        pairs_scored.append(searchers.join(shortlist, "cohort").count())
-        return tiles(searchers, boxes, shortlist, *others)
-
-    monkeypatch.setattr(catalog_search, "_tiles", counting)
     seen_pairs = small_frame(session, np.argwhere(seen).tolist(), "user_id bigint, movie_id bigint")
-    lists = recommend_by_factors(factors, seen_pairs, 3, Tiling(seeds=24, users=7, movies=9))
+    lists = recommend_by_factors(as_factors(session, users, movies), seen_pairs, 3, Tiling(seeds=24, users=7, movies=9))
     unseen = pd.DataFrame(np.argwhere(~seen), columns=PAIR).assign(dot=(users @ movies.T)[~seen])
     assert_same_rows(lists.toArrow(), top(unseen, "dot", 3))
     assert sum(pairs_scored) < 0.6 * seen.size
