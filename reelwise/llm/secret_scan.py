@@ -123,7 +123,8 @@ class SecretScanner:
             return F.array_join(F.zip_with(spans, covered_to, up_to), "")
 
         def if_any(spans: Column) -> Column:
-            return F.when(F.size(spans) > 0, let(text.cast("binary"), lambda data: masked(data, spans))).otherwise(text)
+            cut = let(F.encode(text, "UTF-8"), lambda data: masked(data, spans))
+            return F.when(F.size(spans) > 0, cut).otherwise(text)
 
         return let(self._spans(F.coalesce(text, F.lit("")), F.octet_length), if_any)
 
