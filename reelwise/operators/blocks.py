@@ -89,14 +89,15 @@ class Stations:
     def receive(
         self,
         senders: Blocks,
-        messages_of: Callable[[Block], Iterable[tuple[int, object]]],
+        messages_of: Callable[[Block], Iterable[tuple[int, tuple]]],
         combine: Callable[[Block, Iterator], Block],
     ) -> Blocks:
-        """A block made from each station and the messages that the senders address to its number."""
+        """A block made from each station and the messages to its number. Those to a vacant number are dropped."""
 
         def deliver(pairs: Iterator[tuple]) -> Iterator[Block]:
             for _, station in pairs:
-                yield _briefly(combine, station, (message for _, message in pairs))
+                if isinstance(station, Block):
+                    yield _briefly(combine, station, (message for _, message in pairs))
 
         messages = senders._blocks.flatMap(partial(_briefly, messages_of)).partitionBy(self._numbers, int)
         # A union of equally partitioned RDDs joins them partition by partition, the station first.

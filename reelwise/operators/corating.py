@@ -89,7 +89,8 @@ def map_tiles(
         .agg(_packed(asks, "asks"))
         .select("block", "movie_id", "asks", each_index(chunks).alias("chunk"))
     )
-    met = lookup(lookup(ask_lists, divided, ["block"]), rater_lists, ["movie_id", "chunk"], "inner")
+    # A chunk is asked for at most once by each block, so no key of this join is frequent.
+    met = lookup(ask_lists, divided, ["block"]).join(rater_lists, ["movie_id", "chunk"])
 
     def shard_of(rater: Column) -> Column:
         return bucket(F.col("shards"), rater["user_id"])
