@@ -132,12 +132,13 @@ class _Judge:
         language, score, entropy = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
         if known.any():
             bits = np.column_stack([parser.phrases(stretches) for parser in self.parsers])[known] * self.phrase_bits
-            lengths = stretches.lengths[known]
-            rivals = np.column_stack([bits, NOISE_BITS * lengths])
+            # The end of a text cuts its last phrase short, which must not make a very short text look like noise.
+            lengths, spared = stretches.lengths[known], self.phrase_bits[bits.argmin(axis=1)]
+            rivals = np.column_stack([bits, NOISE_BITS * lengths + spared])
             odds = np.exp2(rivals.min(axis=1, keepdims=True) - rivals)
             language[known] = self.languages[bits.argmin(axis=1)]
             score[known] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
-            entropy[known] = bits.min(axis=1) / lengths
+            entropy[known] = (bits.min(axis=1) - spared) / lengths
         return struct_column(
             lang_pred=pa.array(language, pa.string()), score=score, bits_per_byte=pa.array(entropy, mask=~known)
         )
