@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from reelwise.llm.bpe_vocabulary import Vocabulary, character_stand_ins, read_ranks
 from reelwise.llm.tasks import decoded, list_column, map_texts, offsets_of, per_worker, slices
@@ -24,6 +24,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 _CUT_REACH = 3
 _SLICE_BYTES = 2 << 20
 _IDS = StructField("token_ids", ArrayType(IntegerType()))
+_DECODED = StructField("decoded", BinaryType())
 
 
 class ByteBpe:
@@ -38,15 +39,18 @@ class ByteBpe:
         self.chunk_chars, self.overlap_chars = chunk_chars, overlap_chars
         self._vocabulary = per_worker(spark, Vocabulary, read_ranks(ranks_path), character_stand_ins())
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, round_trip: bool = False) -> DataFrame:
         """The ``doc_id`` and the ``token_ids`` of each row's whole ``text``; other columns are ignored.
 
         A null text has no tokens, and malformed UTF-8 is read as the replacement character. Ids may be null or
-        repeated; repeated rows give repeated results.
+        repeated; repeated rows give repeated results. ``round_trip`` adds what the ids decode to as ``decoded``,
+        without the second Python worker per task that ``decode`` would need.
         """
         texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         is_long = F.octet_length("text") > self.chunk_chars + self.overlap_chars
-        return self._encode_whole(texts.filter(~is_long)).unionByName(self._encode_chunked(texts.filter(is_long)))
+        added = [_IDS, _DECODED] if round_trip else [_IDS]
+        whole = self._encode_whole(texts.filter(~is_long), added)
+        return whole.unionByName(self._encode_chunked(texts.filter(is_long), added))
 
     def decode(self, token_ids: Column | str) -> Column:
         """The tokens' raw bytes, joined, so that a character may span tokens. Null if an id is null or unknown."""
@@ -58,7 +62,7 @@ class ByteBpe:
 
         return F.arrow_udf(join_tokens, "binary")(token_ids)
 
-    def _encode_whole(self, docs: DataFrame) -> DataFrame:
+    def _encode_whole(self, docs: DataFrame, added: list[StructField]) -> DataFrame:
         vocabulary = self._vocabulary
 
         # As a column function, this would be inlined and run again for every function of the ids.
@@ -67,11 +71,11 @@ class ByteBpe:
                 for part in slices(batch, pc.binary_length(batch["text"]), _SLICE_BYTES):
                     texts = decoded(part["text"].cast(pa.large_binary()))
                     ids = vocabulary().encode(texts, list(map(vocabulary().pre_token_lengths, texts)))
-                    yield part.select(["doc_id"]).append_column(_IDS.name, ids)
+                    yield _with_ids(part.select(["doc_id"]), ids, added, vocabulary())
 
-        return docs.mapInArrow(encode, StructType([docs.schema["doc_id"], _IDS]))
+        return docs.mapInArrow(encode, StructType([docs.schema["doc_id"], *added]))
 
-    def _encode_chunked(self, docs: DataFrame) -> DataFrame:
+    def _encode_chunked(self, docs: DataFrame, added: list[StructField]) -> DataFrame:
         vocabulary, stride = self._vocabulary, self.chunk_chars
 
         def pre_tokenise(chunks: pa.Array) -> pa.Array:
@@ -83,13 +87,13 @@ class ByteBpe:
             text = "".join(chunk[:stride] for chunk in chunks["chunk"].to_pylist())
             bounds = [offsets_of(own.values.to_numpy()) + n * stride for n, own in enumerate(chunks["lengths"])]
             ids = vocabulary().encode([text], [np.diff(stitch(text, bounds, vocabulary().pre_token_lengths))])
-            return chunks.select(["doc_id", "count"])[:1].append_column(_IDS.name, ids)
+            return _with_ids(chunks.select(["doc_id", "count"])[:1], ids, added, vocabulary())
 
         chunks = self._chunks(docs).groupBy("doc_id", "digest", "number", "chunk").count()
         split = chunks.withColumn("lengths", map_texts(F.col("chunk"), pre_tokenise, "array<int>", _SLICE_BYTES))
-        result = StructType([chunks.schema["doc_id"], chunks.schema["count"], _IDS])
+        result = StructType([chunks.schema["doc_id"], chunks.schema["count"], *added])
         encoded = spread(split, "doc_id", "digest").groupBy("doc_id", "digest").applyInArrow(stitch_and_encode, result)
-        return encoded.withColumn("copy", each_index(F.col("count"))).select("doc_id", _IDS.name)
+        return encoded.withColumn("copy", each_index(F.col("count"))).drop("count", "copy")
 
     def _chunks(self, docs: DataFrame) -> DataFrame:
         """Each text's numbered chunks. A digest tells apart the texts of one id, the same way in every attempt."""
@@ -102,6 +106,11 @@ class ByteBpe:
         return cut.select("doc_id", "digest", F.posexplode(F.transform("cores", overlapping)).alias("number", "chunk"))
 
 
+def _with_ids[T: (pa.Table, pa.RecordBatch)](rows: T, ids: pa.Array, added: list, vocabulary: Vocabulary) -> T:
+    rows = rows.append_column(_IDS.name, ids)
+    return rows.append_column(_DECODED.name, vocabulary.decode(ids)) if _DECODED in added else rows
+
+
 def stitch(text: str, chunk_bounds: Sequence[np.ndarray], pre_token_lengths: Callable[[str], np.ndarray]) -> np.ndarray:
     """A text's pre-token boundaries, from those that each of its overlapping chunks found, with both its ends.
 
