@@ -52,7 +52,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``, and the ``text`` that they decode to. Null is empty."""
-    encoded = ByteBpe(spark, tokenizer_file(RANKS_FILE)).encode(docs, round_trip=True)
+    encoded = ByteBpe(spark, tokenizer_file(RANKS_FILE)).encode(docs, ["token_ids", "decoded"])
     added = {"n_tokens": F.size("token_ids").cast("bigint"), "text": F.col("decoded").cast("string")}
     return encoded.withColumns(added).drop("decoded")
 

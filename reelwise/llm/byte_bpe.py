@@ -23,8 +23,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Cutting a text can add boundaries only so near the cut: within a contraction such as 'll, the longest fixed match.
 _CUT_REACH = 3
 _SLICE_BYTES = 2 << 20
-_IDS = StructField("token_ids", ArrayType(IntegerType()))
-_DECODED = StructField("decoded", BinaryType())
+_OUTPUTS = {"token_ids": ArrayType(IntegerType()), "packed_ids": BinaryType(), "decoded": BinaryType()}
 
 
 class ByteBpe:
@@ -39,16 +38,18 @@ class ByteBpe:
         self.chunk_chars, self.overlap_chars = chunk_chars, overlap_chars
         self._vocabulary = per_worker(spark, Vocabulary, read_ranks(ranks_path), character_stand_ins())
 
-    def encode(self, docs: DataFrame, round_trip: bool = False) -> DataFrame:
-        """The ``doc_id`` and the ``token_ids`` of each row's whole ``text``; other columns are ignored.
+    def encode(self, docs: DataFrame, outputs: Sequence[str] = ("token_ids",)) -> DataFrame:
+        """The ``doc_id`` and the ``outputs`` for each row's whole ``text``; other columns are ignored.
+
+        ``token_ids`` is an array, ``packed_ids`` the same as little-endian 32-bit integers, and ``decoded`` what
+        ``decode`` makes of them, without the second Python worker per task that calling it would need.
 
         A null text has no tokens, and malformed UTF-8 is read as the replacement character. Ids may be null or
-        repeated; repeated rows give repeated results. ``round_trip`` adds what the ids decode to as ``decoded``,
-        without the second Python worker per task that ``decode`` would need.
+        repeated; repeated rows give repeated results.
         """
         texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         is_long = F.octet_length("text") > self.chunk_chars + self.overlap_chars
-        added = [_IDS, _DECODED] if round_trip else [_IDS]
+        added = [StructField(name, _OUTPUTS[name]) for name in outputs]
         whole = self._encode_whole(texts.filter(~is_long), added)
         return whole.unionByName(self._encode_chunked(texts.filter(is_long), added))
 
@@ -71,7 +72,7 @@ class ByteBpe:
                 for part in slices(batch, pc.binary_length(batch["text"]), _SLICE_BYTES):
                     texts = decoded(part["text"].cast(pa.large_binary()))
                     ids = vocabulary().encode(texts, list(map(vocabulary().pre_token_lengths, texts)))
-                    yield _with_ids(part.select(["doc_id"]), ids, added, vocabulary())
+                    yield _with_outputs(part.select(["doc_id"]), ids, added, vocabulary())
 
         return docs.mapInArrow(encode, StructType([docs.schema["doc_id"], *added]))
 
@@ -87,7 +88,7 @@ class ByteBpe:
             text = "".join(chunk[:stride] for chunk in chunks["chunk"].to_pylist())
             bounds = [offsets_of(own.values.to_numpy()) + n * stride for n, own in enumerate(chunks["lengths"])]
             ids = vocabulary().encode([text], [np.diff(stitch(text, bounds, vocabulary().pre_token_lengths))])
-            return _with_ids(chunks.select(["doc_id", "count"])[:1], ids, added, vocabulary())
+            return _with_outputs(chunks.select(["doc_id", "count"])[:1], ids, added, vocabulary())
 
         chunks = self._chunks(docs).groupBy("doc_id", "digest", "number", "chunk").count()
         split = chunks.withColumn("lengths", map_texts(F.col("chunk"), pre_tokenise, "array<int>", _SLICE_BYTES))
@@ -106,9 +107,15 @@ class ByteBpe:
         return cut.select("doc_id", "digest", F.posexplode(F.transform("cores", overlapping)).alias("number", "chunk"))
 
 
-def _with_ids[T: (pa.Table, pa.RecordBatch)](rows: T, ids: pa.Array, added: list, vocabulary: Vocabulary) -> T:
-    rows = rows.append_column(_IDS.name, ids)
-    return rows.append_column(_DECODED.name, vocabulary.decode(ids)) if _DECODED in added else rows
+def _with_outputs[T: (pa.Table, pa.RecordBatch)](rows: T, ids: pa.Array, added: list, vocabulary: Vocabulary) -> T:
+    makers = {"token_ids": lambda own: own, "packed_ids": _packed, "decoded": vocabulary.decode}
+    for field in added:
+        rows = rows.append_column(field.name, makers[field.name](ids))
+    return rows
+
+
+def _packed(ids: pa.Array) -> pa.Array:
+    return pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in ids], pa.binary())
 
 
 def stitch(text: str, chunk_bounds: Sequence[np.ndarray], pre_token_lengths: Callable[[str], np.ndarray]) -> np.ndarray:

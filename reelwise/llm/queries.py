@@ -1,8 +1,5 @@
 """Each corpus operator applied to its table in a data folder, with digests in place of bulky results."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,16 +56,12 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, a digest of their ids, and a digest of the bytes that they decode to."""
-
-    def digests(id_lists: pa.Array) -> pa.Array:
-        return pa.array(hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists)
-
     tokenizer = ByteBpe(spark, tokenizer_file(RANKS_FILE, tokenizer_dir))
-    return tokenizer.encode(read_corpus_table(spark, data_dir, "documents")).select(
+    return tokenizer.encode(read_corpus_table(spark, data_dir, "documents"), ["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
