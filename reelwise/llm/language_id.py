@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 NOISE_BITS = 6.0
 
 _LETTER = regex.compile(r"\p{L}")
-_VERDICT = "lang_pred string, score double, bits_per_byte double"
+_GUESS = "lang_pred string, score double, bits_per_byte double"
 _SLICE_BYTES = 2 << 20
 _MIN_SAMPLE_BYTES = 256
 _SPARE_DRAWS = 40
@@ -77,16 +77,16 @@ class LanguageModel:
         letter gets ``und``, a score of 0 and no entropy, as does every text if no language was learned.
         Repeated rows give repeated results.
         """
-        verdict = self._verdict(docs.sparkSession)
-        return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "bits_per_byte")})
+        guess = self._guess(docs.sparkSession)
+        return docs.withColumns({name: guess[name] for name in ("lang_pred", "score", "bits_per_byte")})
 
     def keep_recognised(self, docs: DataFrame, max_bits: float = NOISE_BITS) -> DataFrame:
         """The rows, unchanged, that are not ``und`` and cost at most ``max_bits`` a byte in their language."""
-        return docs.filter(self._verdict(docs.sparkSession)["bits_per_byte"] <= max_bits)
+        return docs.filter(self._guess(docs.sparkSession)["bits_per_byte"] <= max_bits)
 
-    def _verdict(self, spark: SparkSession) -> Column:
-        judge = per_worker(spark, _Judge, dict(self.samples))
-        return map_texts(F.col("text"), lambda texts: judge().verdicts(texts), _VERDICT, _SLICE_BYTES)
+    def _guess(self, spark: SparkSession) -> Column:
+        identifier = per_worker(spark, _Identifier, dict(self.samples))
+        return map_texts(F.col("text"), lambda texts: identifier().guesses(texts), _GUESS, _SLICE_BYTES)
 
 
 def _excerpts(texts: list[bytes], size: int) -> bytes:
@@ -115,7 +115,7 @@ class _Folding:
         return points[wanted].tobytes().decode("utf-32-le").encode()
 
 
-class _Judge:
+class _Identifier:
     """The automata of all languages."""
 
     def __init__(self, samples: dict[str, bytes]):
@@ -125,7 +125,7 @@ class _Judge:
         # A phrase is named by its place in the sample, or is one of the 256 bytes.
         self.phrase_bits = np.log2([len(sample) + 256 for sample in samples.values()])
 
-    def verdicts(self, texts: pa.Array) -> pa.Array:
+    def guesses(self, texts: pa.Array) -> pa.Array:
         """The language, score and cross entropy of each text."""
         stretches = Stretches([self.fold(text) if _LETTER.search(text) else b"" for text in decoded(texts)])
         known = (stretches.lengths > 0) & bool(self.parsers)
