@@ -17,6 +17,23 @@ _BITS_OF_CODE = (np.arange(CODE_VALUES)[:, None] >> np.arange(_FLAGS_PER_CODE) &
 _SKETCH_BITS = 13
 
 
+@dataclass(frozen=True)
+class Bins:
+    """Reads as a matrix with one row per feature, but holds only ``codes``: a row per numeric one or group of flags."""
+
+    codes: np.ndarray
+    code_of: np.ndarray
+    masks: np.ndarray
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The numbers of features and of train rows."""
+        return len(self.masks), self.codes.shape[1]
+
+    def __getitem__(self, features: np.ndarray) -> np.ndarray:
+        return self.codes[self.code_of[features]] & self.masks[features, None]
+
+
 @dataclass(frozen=True)
 class Binning:
     """The upper bin ``edges`` of each numeric feature, and what ``fills`` a missing value of any feature."""
@@ -24,13 +41,18 @@ class Binning:
     fills: np.ndarray
     edges: list[np.ndarray]
 
-    def encode(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bins, one row per feature, and the codes, one row per numeric feature or group of flags."""
+    def encode(self, inputs: np.ndarray) -> Bins:
+        """The bins of some rows."""
         columns = filled_columns(inputs, self.fills)
         numeric, flags = list(map(np.searchsorted, self.edges, columns)), columns[len(self.edges) :]
         groups = (flags[first : first + _FLAGS_PER_CODE] for first in range(0, len(flags), _FLAGS_PER_CODE))
         packed = [2 ** np.arange(len(group)) @ group for group in groups]
-        return np.array([*numeric, *flags], dtype=np.uint8), np.array([*numeric, *packed], dtype=np.uint8)
+        group, bit = np.divmod(np.arange(len(flags)), _FLAGS_PER_CODE)
+        return Bins(
+            codes=np.array([*numeric, *packed], dtype=np.uint8),
+            code_of=np.append(np.arange(len(numeric)), len(numeric) + group),
+            masks=np.append(np.full(len(numeric), CODE_VALUES - 1), 1 << bit).astype(np.uint8),
+        )
 
     def splits(self) -> np.ndarray:
         """The candidates as tree nodes. The first leaves a node whole."""

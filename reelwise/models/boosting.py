@@ -1,11 +1,14 @@
 """Gradient-boosted trees (Friedman, 2001 and 2002) grown from histograms that are summed over the blocks.
 
 MLlib's boosting runs one job per tree level and model, and takes no Newton step in the leaves. Here one pass
-serves a level of the current tree of every trial. A tree is finished before the next one starts, so all its
-splits and leaves are fitted to the same, exact residuals.
+serves every trial. A tree is finished only from the exact residuals of all trees before it.
+
+To need fewer passes than levels, a pass also drafts the next trees from provisional residuals. When a draft's turn
+comes, the histograms of its lowest nodes add up to those of all nodes above, so one pass confirms its splits or
+cuts it back to the first wrong level. Drafts therefore change the cost and never the model.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
@@ -20,6 +23,7 @@ from reelwise.operators.blocks import Block
 
 # The blocks' running predictions are brought up to date and cached anew after this many passes.
 _PASSES_PER_REFRESH = 15
+_BLANK_TREE = (np.empty(0, dtype=NODE), np.zeros(1))
 
 
 @dataclass(frozen=True)
@@ -33,15 +37,18 @@ class BoostingSettings:
     min_split_rows: int = 2
 
 
-def fit_boosted_trees(data: TrainingSet, trials: Sequence[Trial]) -> list[BoostedTrees]:
-    """Fit one model per trial, with ``BoostingSettings``. Trials that differ only in length share their trees."""
+def fit_boosted_trees(data: TrainingSet, trials: Sequence[Trial], drafts: int = 2) -> list[BoostedTrees]:
+    """Fit one model per trial, with ``BoostingSettings``. Trials that differ only in length share their trees.
+
+    A pass works on ``drafts`` trees in all, and on at least one of each model. More trade arithmetic for passes.
+    """
     wanted = [(BoostingSettings(**trial.settings), trial.left_out) for trial in trials]
     binnings = fit_binnings(data, (trial.left_out for trial in trials))
     fits = {}
     for settings, left_out in sorted(wanted, key=lambda pair: pair[0].trees):
         constant = best_constant(data.moments[left_out].label_mean, data.classifies)
         fits[replace(settings, trees=0), left_out] = _BoostingFit(settings, left_out, constant, binnings[left_out])
-    _grow(data, list(fits.values()), binnings)
+    _grow(data, list(fits.values()), binnings, drafts)
 
     def model(settings: BoostingSettings, left_out: int | None) -> BoostedTrees:
         fit = fits[replace(settings, trees=0), left_out]
@@ -52,12 +59,12 @@ def fit_boosted_trees(data: TrainingSet, trials: Sequence[Trial]) -> list[Booste
 
 
 class _BoostingFit:
-    """One model on its way: the finished ``trees``, and the ``nodes`` so far of the next one."""
+    """One model on its way: the finished ``trees``, and ``drafts`` of the next ones, some levels deep."""
 
     def __init__(self, settings: BoostingSettings, left_out: int | None, constant: float, binning: Binning):
         self.settings, self.left_out, self.constant = settings, left_out, constant
         self.trees: list[Tree] = []
-        self.nodes = np.empty(0, dtype=NODE)
+        self.drafts: list[Tree] = []
         self._binning, self._splits = binning, binning.splits()
 
     @property
@@ -65,14 +72,17 @@ class _BoostingFit:
         """Whether all trees are finished."""
         return len(self.trees) >= self.settings.trees
 
-    def add_level(self, histograms: np.ndarray) -> None:
-        """Split the lowest nodes, and give a tree that is deep enough its leaf values."""
-        level, (_, residual, curvature) = self._best_splits(histograms)
-        self.nodes = np.concatenate([self.nodes, level])
-        if len(self.nodes) == 2**self.settings.depth - 1:
-            newton_steps = residual / np.where(curvature > 1e-9, curvature, np.inf)
-            self.trees.append((self.nodes, self.settings.rate * newton_steps))
-            self.nodes = self.nodes[:0]
+    def plan(self, drafts: int) -> None:
+        """Have so many drafts for the next pass, as far as they can be of use."""
+        wanted = min(drafts, self.settings.depth, self.settings.trees - len(self.trees))
+        self.drafts = (self.drafts + [_BLANK_TREE] * wanted)[:wanted]
+
+    def learn(self, histograms: Sequence[np.ndarray]) -> None:
+        """Revise each draft by its histograms. Only those of the first are exact, so only it can be finished."""
+        self.drafts = [self._revised(nodes, own) for (nodes, _), own in zip(self.drafts, histograms, strict=True)]
+        _, leaves = self.drafts[0]
+        if len(leaves) == 2**self.settings.depth:
+            self.trees.append(self.drafts.pop(0))
 
     def progress(self, applied: int) -> Block:
         """What a task needs to know, if its running predictions include the first ``applied`` trees."""
@@ -81,9 +91,19 @@ class _BoostingFit:
             left_out=self.left_out,
             new_trees=self.trees[applied:],
             number=len(self.trees),
-            nodes=self.nodes,
+            drafts=self.drafts,
         )
 
+    def _revised(self, drafted: np.ndarray, histograms: np.ndarray) -> Tree:
+        """The drafted levels that prove to be the best, one more level, and the leaf values below that."""
+        n_codes, n_sums, lowest, _ = histograms.shape
+        nodes, split = drafted[:0], ["feature", "bin"]
+        while len(nodes) < lowest and np.array_equal(nodes[split], drafted[split][: len(nodes)]):
+            merged = histograms.reshape(n_codes, n_sums, len(nodes) + 1, -1, CODE_VALUES).sum(axis=3)
+            level, (_, residual, curvature) = self._best_splits(merged)
+            nodes = np.concatenate([nodes, level])
+        return nodes, self.settings.rate * residual / np.where(curvature > 1e-9, curvature, np.inf)
+
     def _best_splits(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The splits that reduce the squared residuals most, and the three sums of each of their children."""
         whole, right = histograms[0].sum(axis=-1, keepdims=True), self._binning.right_sums(histograms)
@@ -102,7 +122,7 @@ def _explained(sums: np.ndarray) -> np.ndarray:
     return residual**2 / np.maximum(n_rows, 1)
 
 
-def _grow(data: TrainingSet, fits: Sequence[_BoostingFit], binnings: Mapping[int | None, Binning]) -> None:
+def _grow(data: TrainingSet, fits: list[_BoostingFit], binnings: Mapping[int | None, Binning], drafts: int) -> None:
     blocks = data.blocks.map(partial(_encoded, binnings, [(fit.left_out, fit.constant) for fit in fits]))
     applied = [0] * len(fits)
 
@@ -111,24 +131,26 @@ def _grow(data: TrainingSet, fits: Sequence[_BoostingFit], binnings: Mapping[int
 
     try:
         for number in count(1):
-            if all(fit.done for fit in fits):
+            running = [fit for fit in fits if not fit.done]
+            if not running:
                 return
+            for fit in running:
+                fit.plan(max(1, drafts // len(running)))
             if number % _PASSES_PER_REFRESH == 0:
                 blocks = blocks.map(partial(_refreshed, progress())).replacing(blocks)
                 applied = [len(fit.trees) for fit in fits]
-            growing = progress()
-            for i, own in zip(growing, blocks.total(partial(_histograms, growing, data.classifies)), strict=True):
-                fits[i].add_level(own)
+            for fit, own in zip(running, blocks.total(partial(_histograms, progress(), data.classifies)), strict=True):
+                fit.learn(own)
     finally:
         blocks.release()
 
 
 def _encoded(binnings: Mapping[int | None, Binning], starts: Sequence[tuple], block: Block) -> Block:
-    """The bins, codes and labels of the rows for each fold left out, and every model's running prediction."""
+    """The bins and labels of the rows for each fold left out, and every model's running prediction."""
     scopes = {}
     for left_out, binning in binnings.items():
         rows = fitted_rows(block, left_out)
-        scopes[left_out] = (*binning.encode(block.inputs[rows]), block.labels[rows].astype(np.float32))
+        scopes[left_out] = (binning.encode(block.inputs[rows]), block.labels[rows].astype(np.float32))
     margins = [np.full_like(scopes[left_out][-1], constant) for left_out, constant in starts]
     return Block(scopes=scopes, margins=margins, seed=block.seed)
 
@@ -141,25 +163,31 @@ def _refreshed(growing: Mapping[int, Block], block: Block) -> Block:
     return Block(scopes=block.scopes, margins=margins, seed=block.seed)
 
 
-def _histograms(growing: Mapping[int, Block], classifies: bool, block: Block) -> list[np.ndarray]:
-    """Per growing model: rows, residual and curvature, indexed by code, sum, node and code value."""
-    results = []
-    for i, margin in _refreshed(growing, block).margins.items():
-        fit = growing[i]
-        bins, codes, labels = block.scopes[fit.left_out]
-        predicted = response(margin.astype(float), classifies)
-        width, node = len(fit.nodes) + 1, descend(fit.nodes, bins, "bin").astype(np.intp)
+def _histograms(growing: Mapping[int, Block], classifies: bool, block: Block) -> list[list[np.ndarray]]:
+    """Per growing model and draft: rows, residual and curvature, indexed by code, sum, node and code value."""
+    margins = _refreshed(growing, block).margins
+    return [list(_draft_histograms(fit, classifies, block, margins[i].astype(float))) for i, fit in growing.items()]
+
+
+def _draft_histograms(fit: Block, classifies: bool, block: Block, margin: np.ndarray) -> Iterator[np.ndarray]:
+    bins, labels = block.scopes[fit.left_out]
+    for ahead, (nodes, _) in enumerate(fit.drafts):
+        if ahead:
+            margin += summed_outputs([fit.drafts[ahead - 1]], bins, "bin")
+        predicted, upper = response(margin, classifies), nodes[: 2 ** (fit.depth - 1) - 1]
+        width, node = len(upper) + 1, descend(upper, bins, "bin").astype(np.intp)
         if fit.subsample < 1:
-            skipped = np.random.default_rng([block.seed, fit.number]).random(len(node)) >= fit.subsample
+            skipped = np.random.default_rng([block.seed, fit.number + ahead]).random(len(node)) >= fit.subsample
             node = np.maximum(node, width * skipped)
-        # Only leaf values under log loss need a curvature; elsewhere the number of rows stands in.
-        curvature = predicted * (1 - predicted) if classifies and 2 * width == 2**fit.depth else None
-        results.append(_node_histograms(codes, node, width, labels - predicted, curvature))
-    return results
+        curvature = predicted * (1 - predicted) if classifies else 1.0
+        # Above the last level, leaf values are provisional, and the mean curvature is good enough for them.
+        if classifies and 2 * width < 2**fit.depth:
+            curvature = curvature.sum() / max(len(node), 1)
+        yield _node_histograms(bins.codes, node, width, labels - predicted, curvature)
 
 
 def _node_histograms(
-    codes: np.ndarray, node: np.ndarray, width: int, residual: np.ndarray, curvature: np.ndarray | None
+    codes: np.ndarray, node: np.ndarray, width: int, residual: np.ndarray, curvature: np.ndarray | float
 ) -> np.ndarray:
     """Rows whose node is ``width`` are not counted."""
     size, start = width * CODE_VALUES, node * CODE_VALUES
@@ -168,5 +196,5 @@ def _node_histograms(
         cell = start + column
         own[0] = np.bincount(cell, None, size)[:size]
         own[1] = np.bincount(cell, residual, size)[:size]
-        own[2] = own[0] if curvature is None else np.bincount(cell, curvature, size)[:size]
+        own[2] = own[0] * curvature if np.isscalar(curvature) else np.bincount(cell, curvature, size)[:size]
     return histograms.reshape(len(codes), 3, width, CODE_VALUES)

@@ -1,5 +1,7 @@
 """The learners against closed forms, plain single-machine versions and held-out rows."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -153,6 +155,21 @@ def test_boosted_trees_match_plain_boosting(train, depth):
     assert long.importances() == pytest.approx(gains / gains.sum(), abs=1e-6)
 
 
+@pytest.mark.parametrize("task", ["classification", "regression"])
+def test_drafts_save_passes_and_change_no_tree(train, task, monkeypatch):
+    passes, models, total = Counter(), {}, blocks.Blocks.total
+    with TrainingSet(train, FEATURES, task, block_rows=1_000) as data:
+        for drafts in (1, 2, 3):
+            monkeypatch.setattr(blocks.Blocks, "total", lambda *given, n=drafts: passes.update([n]) or total(*given))
+            (models[drafts],) = fit_boosted_trees(data, [Trial({"trees": 12, "rate": 0.1})], drafts)
+    for drafts in (2, 3):
+        assert passes[drafts] < 0.8 * passes[1]
+        for (nodes, leaves), (plain_nodes, plain_leaves) in zip(models[drafts].trees, models[1].trees, strict=True):
+            assert nodes[["feature", "bin"]].tolist() == plain_nodes[["feature", "bin"]].tolist()
+            assert nodes["gain"] == pytest.approx(plain_nodes["gain"], rel=1e-4, abs=1e-6)
+            assert leaves == pytest.approx(plain_leaves, abs=1e-6)
+
+
 def test_leaves_of_deep_trees_hold_exact_mean_residuals_and_small_nodes_stay_whole(train):
     settings = {"trees": 12, "depth": 3, "rate": 1.0, "subsample": 1.0}
     trials = [Trial(settings | change) for change in ({}, {"trees": 11}, {"trees": 1, "min_split_rows": 3_000})]
