@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.defaults import NEIGHBOURS, TIE_DIGITS
@@ -106,8 +106,8 @@ class _CutLists:
     @classmethod
     def build(cls, vectors: DataFrame, depth: int, k: int) -> "_CutLists":
         """Cut the lists of movies with more than ``depth`` raters."""
-        popular = vectors.filter(F.col("n_raters") > depth).select("user_id", "movie_id", "weight")
-        popular = store(lookup(popular, _contenders(popular, k), ["user_id"]), "popular-cells")
+        popular = vectors.filter(F.col("n_raters") > depth).drop("n_raters")
+        popular = store(lookup(popular.drop("mean_rating"), _contenders(popular, k), ["user_id"]), "popular-cells")
         level = F.floor(F.col("weight") * _WEIGHT_LEVELS)
         levels = (
             popular.groupBy("movie_id", level.alias("level"))
@@ -151,15 +151,28 @@ class _CutLists:
 def _contenders(popular: DataFrame, k: int) -> DataFrame:
     """The users who can be somebody's neighbour through popular movies alone.
 
-    Users who weigh all popular movies alike tie with each other, and ties go to the lower id. So only the
-    first ``k + 1`` of them contend, which keeps a crowd of identical accounts from being compared in pairs.
+    Users with the same ratings of all popular movies differ there only in scale, so everybody puts them in the
+    same order: the heaviest first, and the lower id among equals. Only the first ``k + 1`` contend, and those
+    who are so close behind that rounding could make it a tie. The lists thus grow with the number of distinct
+    tastes rather than with that of users, and a crowd of identical accounts is never compared in pairs.
     """
-    fingerprints = popular.groupBy("user_id").agg(
-        F.bit_xor(F.xxhash64("movie_id", "weight")).alias("first_half"),
-        F.bit_xor(F.xxhash64("weight", "movie_id")).alias("second_half"),
+
+    def fingerprint(value: str) -> Column:
+        return F.struct(F.bit_xor(F.xxhash64("movie_id", value)), F.bit_xor(F.xxhash64(value, "movie_id")))
+
+    profiles = popular.groupBy("user_id").agg(
+        fingerprint("mean_rating").alias("taste"),
+        fingerprint("weight").alias("weights"),
+        F.max("weight").alias("scale"),
+        F.min("weight").alias("lightest"),
     )
-    first = top_per_group(fingerprints, ["first_half", "second_half"], ["user_id"], k + 1)
-    return first.select("user_id", F.lit(True).alias("contender"))
+    profiles = store(top_per_group(profiles, ["weights"], ["user_id"], k + 1).drop("rank"), "profiles")
+    leaders = top_per_group(profiles, ["taste"], [F.desc("scale"), "user_id"], k + 1)
+    bars = leaders.filter(F.col("rank") == k + 1).select("taste", F.col("scale").alias("bar"))
+    # A lead in scale is a lead in similarity of at least that times the asking user's weight.
+    least_lead = (F.col("bar") - F.col("scale")) * profiles.agg(F.min("lightest")).scalar()
+    close = lookup(profiles, store(bars, "bars"), ["taste"]).filter(F.coalesce(least_lead, F.lit(0.0)) <= _TIE_MARGIN)
+    return close.select("user_id", F.lit(True).alias("contender"))
 
 
 def _unsettled_users(asks: DataFrame, found: DataFrame, k: int) -> DataFrame:

@@ -60,20 +60,45 @@ def test_cut_lists_stay_exact_on_odd_rows_without_broadcasts(shuffling_spark, al
     assert_same_rows(found.toArrow(), dense_neighbours(sql_frame(preparation_sql.RATING_MATRIX, odd_dir), 10))
 
 
-def test_a_blockbuster_does_not_make_the_work_quadratic(spark, monkeypatch):
-    products = []
+@pytest.fixture
+def products(monkeypatch):
+    """The number of multiplications in each search so far."""
+    counts = []
 
     def counting(asks, *others):
-        products.append(asks.groupBy().sum("n_raters").first()[0])
+        counts.append(asks.groupBy().sum("n_raters").first()[0])
         return corating.map_tiles(asks, *others)
 
     monkeypatch.setattr(neighbours, "map_tiles", counting)
+    return counts
+
+
+def test_a_blockbuster_does_not_make_the_work_quadratic(spark, products):
     cells = blockbuster_cells(20_000, seed=1)
     found = neighbours.nearest_neighbours(store(spark.createDataFrame(cells), "cells"))
     assert found.count() == 10 * cells.user_id.nunique()
     assert sum(products) < (cells.movie_id.value_counts() ** 2).sum() / 5
 
 
+def same_taste_cells(n_users: int, step: float) -> pd.DataFrame:
+    """Four tastes in two blockbusters. A movie of their own makes each user heavier than the one before."""
+    users = np.arange(n_users)
+    ratings = [(0, 1.0 + users % 2), (1, 3.0 + users // 2 % 2), (2 + users, 5.0 - step * users)]
+    return pd.concat(pd.DataFrame({"user_id": users, "movie_id": m, "mean_rating": stars}) for m, stars in ratings)
+
+
+def test_users_of_few_tastes_cause_linear_work(spark, always_cut, products):
+    cells = same_taste_cells(8_000, step=1e-4)
+    assert neighbours.nearest_neighbours(store(spark.createDataFrame(cells), "cells")).count() == 80_000
+    assert sum(products) <= 8_000 * (1 + 2 * 4 * 11)
+
+
+def test_a_lighter_user_still_wins_a_tie_after_rounding(shuffling_spark, always_cut):
+    cells = same_taste_cells(200, step=1.1e-10)
+    found = neighbours.nearest_neighbours(store(shuffling_spark.createDataFrame(cells), "cells"), k=2, depth=150)
+    assert_same_rows(found.toArrow(), dense_neighbours(cells, 2))
+
+
 @pytest.mark.parametrize("depth", [None, 48])
 def test_approximate_neighbours_are_mostly_right_and_their_similarities_exact(spark, medium_dir, depth):
     exact = sql_frame(collaborative_sql.USER_NEIGHBOURS, medium_dir)
