@@ -18,6 +18,9 @@ from reelwise.sources.workspace import store
 
 PART_TURNS = 1_024
 
+# A text's digest has as many bits as the hash of a prefix, 128.
+_DIGEST_DIGITS = 32
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -73,12 +76,20 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
 
 def _parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
     """The conversations of one part, and the parts of the longer ones. Each has ``digests`` and ``messages``."""
+
+    def digested(turn: Column) -> Column:
+        digest = F.substring(F.sha2(turn["text"], 256), 1, _DIGEST_DIGITS)
+        return F.struct(turn["turn"].alias("turn"), turn["role"].alias("role"), digest.alias("digest"))
+
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    rows = turns.select("conv_id", "turn", role.alias("role"), F.sha2(text, 256).alias("digest"), text.alias("text"))
-    rows = rows.dropna(subset="conv_id")
+    message = F.struct("turn", "role", "text")
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).dropna(subset="conv_id")
+    rows = rows.withColumn("digest", digested(message)["digest"])
+    # Digests do not compress, so they are computed again after the texts' shuffle instead of travelling with them.
+    messages = F.transform(F.collect_set(message), lambda turn: digested(turn).withField("text", turn["text"]))
     packed = (
         F.sort_array(F.collect_set(F.struct("turn", "role", "digest"))).alias("digests"),
-        F.sort_array(F.collect_set(F.struct("turn", "role", "digest", "text"))).alias("messages"),
+        F.sort_array(messages).alias("messages"),
     )
 
     def whole(own: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Snapshot collapse against comparing all conversations, and rendering. All chat turns are made up for the test."""
 
+import hashlib
 import random
 from collections import defaultdict
 
@@ -43,6 +44,13 @@ def test_rendering_marks_what_the_assistant_says(spark):
     assert row.n_turns == 4
 
 
+def test_turns_that_share_a_number_have_one_order_in_any_parts(spark):
+    texts = [f"turn {i}" for i in range(7)]
+    turns = small_frame(spark, [(conversation, 0, "user", text) for conversation in (1, 2) for text in texts], SCHEMA)
+    by_hash = sorted(texts, key=lambda text: hashlib.sha256(text.encode()).hexdigest())
+    assert collapse(turns) == collapse(turns, part_turns=3) == {(1, 2): [("user", text) for text in by_hash]}
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None), (1, None, "system", "s")]
     rows += [(2, 5, "user", "tie"), (2, 5, "assistant", "tie"), (None, 0, "user", "lost"), (3, 9, "system", "s")]
