@@ -22,10 +22,13 @@ from reelwise.sources import filesystem
 from reelwise.sources.workspace import scratch_path
 
 _MARKERS = "_committed"
+_SEGMENTS = "segments"
 # After so many sets of changes they are merged into one, which bounds the cost of reading a keyed table.
 _MAX_CHANGE_SETS = 8
 # The table itself is rewritten then only if the changes have reached this share of its size.
 _REWRITE_SHARE = 0.25
+# So many appends, such as the micro-batches of a stream, are gathered into one segment.
+_APPENDS_PER_SEGMENT = 256
 
 
 class Commit(NamedTuple):
@@ -36,11 +39,15 @@ class Commit(NamedTuple):
     path: str
 
 
-def commits(spark: SparkSession, folder: str, last: int | None = None, kind: str = "*") -> list[Commit]:
-    """The finished writes to a folder, or only the ``last`` ones or those of one ``kind``, oldest first."""
+def commits(spark: SparkSession, folder: str, last: int | None = None, kind: str = "*", skip: int = 0) -> list[Commit]:
+    """The finished writes to a folder after the first ``skip``, oldest first; or the ``last`` ones, or one ``kind``."""
     markers, pattern = f"{folder}/{_MARKERS}", "*"
-    if last and (count := filesystem.count_in(spark, markers)) > last:
-        pattern = "{" + ",".join(f"{number:010d}" for number in range(count - last, count)) + "}"
+    count = filesystem.count_in(spark, markers)
+    numbers = range(max(skip, count - (last or count)), count)
+    if not numbers:
+        return []
+    if numbers.start:
+        pattern = "{" + ",".join(f"{number:010d}" for number in numbers) + "}"
     names = filesystem.names_in(spark, markers, f"{pattern}.{kind}.*")
     return [Commit(*name.split(".")[1:3], f"{folder}/{name}") for name in names]
 
@@ -129,11 +136,12 @@ class _Table:
 
 
 class AppendTable(_Table):
-    """A table that only grows."""
+    """A table that only grows. Older appends are read from a few large segments; a row is rewritten at most once."""
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the result."""
-        return self._read(*commits(self.spark, self.folder))
+        segments = commits(self.spark, f"{self.folder}/{_SEGMENTS}")
+        return self._read(*segments, *commits(self.spark, self.folder, skip=_gathered(segments)))
 
     def read_last(self) -> DataFrame:
         """The rows that the latest finished write added."""
@@ -142,12 +150,27 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all the rows, or none if the job stops."""
         self._write(rows, "added", label)
+        self.compact(_APPENDS_PER_SEGMENT)
+
+    def compact(self, min_appends: int = 2) -> None:
+        """Gather the appends since the latest segment into a new one, if there are at least ``min_appends``."""
+        segments = f"{self.folder}/{_SEGMENTS}"
+        gathered = _gathered(commits(self.spark, segments, last=1))
+        if filesystem.count_in(self.spark, f"{self.folder}/{_MARKERS}") - gathered >= min_appends:
+            appends = commits(self.spark, self.folder, skip=gathered)
+            with committing(self.spark, segments, "segment", str(gathered + len(appends))) as path:
+                self._read(*appends).write.parquet(path)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add those rows whose key is not in the table yet, so that repeating a load adds nothing."""
         self.append(rows.join(self.read().select(key), key, "left_anti"))
 
 
+def _gathered(segments: Sequence[Commit]) -> int:
+    """The number of appends up to the end of the last of these segments, which is its label."""
+    return int(segments[-1].label) if segments else 0
+
+
 class KeyedTable(_Table):
     """A table with one row per key. An upsert writes only the changed rows, which hide older ones."""
 

@@ -91,6 +91,21 @@ def test_appends_skip_known_labels_and_keys(spark, tmp_path):
     assert sorted(table.read().collect()) == [(1, "a"), (2, "b")]
 
 
+def test_many_appends_are_read_from_few_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "_APPENDS_PER_SEGMENT", 3)
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for step in (*range(7), 0):
+        table.append(small_frame(spark, [(step, "a")], SCHEMA), f"batch{step}")
+    with pytest.raises(InterruptedError), outputs.committing(spark, f"{tmp_path}/segments", "segment", "7") as path:
+        table.read_last().write.parquet(path)
+        raise InterruptedError
+    earlier = table.read()
+    assert len({Path(file).parent for file in earlier.inputFiles()}) == 3
+    table.compact(min_appends=1)
+    assert sorted(table.read().collect()) == sorted(earlier.collect()) == [(step, "a") for step in range(7)]
+    assert (table.last_label(), table.read_last().collect()) == ("batch6", [(6, "a")])
+
+
 def test_upserts_keep_the_latest_row_across_snapshots_and_failures(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), {}
     for step in range(12):
