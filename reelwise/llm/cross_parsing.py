@@ -2,10 +2,12 @@
 
 import numpy as np
 
-from reelwise.llm.tasks import run_sums
+from reelwise.llm.tasks import ranges, run_sums
 
-# Texts are parsed in stretches of so many bytes, all stretches in step. No phrase spans two of them.
+# Texts are parsed in stretches of so many bytes, all stretches in step. Their length changes no result.
 STRETCH_BYTES = 256
+# Two parses of one text soon fall into step, so the state at a stretch's start is guessed from so many bytes before.
+_RUN_UP_BYTES = 32
 # Fills up a text's last stretch. No UTF-8 text holds this byte, so each one counts as exactly one phrase.
 _PADDING = b"\xff"
 
@@ -42,6 +44,8 @@ class Stretches:
     def __init__(self, texts: list[bytes]):
         self.lengths = np.array([len(text) for text in texts], np.int64)
         self.padding = -self.lengths % STRETCH_BYTES
+        self.counts = (self.lengths + self.padding) // STRETCH_BYTES
+        self.continues = ranges(np.zeros_like(self.counts), self.counts) > 0
         padded = b"".join(text + _PADDING * missing for text, missing in zip(texts, self.padding.tolist(), strict=True))
         self.by_step = np.frombuffer(padded, np.uint8).reshape(-1, STRETCH_BYTES).T.tobytes()
 
@@ -66,10 +70,34 @@ class CrossParser:
         self.table = table.ravel()
 
     def phrases(self, texts: Stretches) -> np.ndarray:
-        """The number of longest matches that spell each text. A byte that the sample lacks is a phrase by itself."""
+        """The number of longest matches that spell each text. A byte that the sample lacks is a phrase by itself.
+
+        Every stretch is parsed from a guessed state. Where the stretch before it turns out to end in another
+        state, it is parsed again from that one, so the counts are those of one pass over each whole text.
+        """
         steps = np.frombuffer(texts.by_step.translate(self.symbols), np.uint8).reshape(STRETCH_BYTES, -1)
-        rows, begun = np.zeros(steps.shape[1], np.int32), np.zeros(steps.shape[1], np.int32)
+        guesses, _ = self._parse_all(steps[-_RUN_UP_BYTES:], np.zeros(steps.shape[1], np.int32))
+        starts = np.roll(guesses, 1) * texts.continues
+        ends, begun = self._parse_all(steps, starts)
+        for wrong in np.flatnonzero(texts.continues & (starts != np.roll(ends, 1))).tolist():
+            for stretch in range(wrong, len(starts)):
+                if not texts.continues[stretch] or starts[stretch] == ends[stretch - 1]:
+                    break
+                starts[stretch] = ends[stretch - 1]
+                ends[stretch], begun[stretch] = self._parse_one(steps[:, stretch].tobytes(), int(starts[stretch]))
+        return run_sums(begun, texts.counts) - texts.padding
+
+    def _parse_all(self, steps: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row in which each stretch ends, and the number of phrases that begin in it."""
+        begun = np.zeros_like(rows)
         for symbols in steps:
             rows = self.table.take(rows + symbols)
             begun += rows < self.width**2
-        return run_sums(begun, (texts.lengths + texts.padding) // STRETCH_BYTES) - texts.padding
+        return rows, begun
+
+    def _parse_one(self, symbols: bytes, row: int) -> tuple[int, int]:
+        table, first_state, begun = self.table.data, self.width**2, 0
+        for symbol in symbols:
+            row = table[row + symbol]
+            begun += row < first_state
+        return row, begun
