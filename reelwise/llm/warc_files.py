@@ -18,6 +18,7 @@ _PLAIN_MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 _VERSION_LINES = b"WARC/1.0\r\n", b"WARC/1.1\r\n"
 _GZIP_WINDOW = 31
 _INFLATE_BYTES = 1 << 13
+_PIECE_BYTES = 1 << 16
 # Read beyond a range's end at once, so that the record across its border seldom needs another request.
 _READ_AHEAD = 1 << 18
 
@@ -79,27 +80,72 @@ class ByteRange:
         return [self.start + found.start() for found in re.finditer(re.escape(magic), data)]
 
     def record_at(self, offset: int, with_block: bool) -> Record | None:
-        """The well-formed record that begins at an offset, if there is one. It may reach beyond the range."""
+        """The well-formed record that begins at an offset, if there is one. It may reach beyond the range.
+
+        Without ``with_block``, only its header is ever held in memory.
+        """
         self.file.seek(offset)
-        if not self.compressed:
-            return _parse(self.file, self.length, with_block)
-        inflater, member = zlib.decompressobj(_GZIP_WINDOW), io.BytesIO()
         try:
-            while not inflater.eof and (data := self.file.read(_INFLATE_BYTES)):
-                member.write(inflater.decompress(data))
-        except zlib.error:
-            return None
-        size = member.tell()
-        member.seek(0)
-        record = _parse(member, size, with_block) if inflater.eof else None
-        if record is None or record.successor != size:
+            return self._member_record(with_block) if self.compressed else self._plain_record(with_block)
+        except (_NoRecord, zlib.error):
             return None
-        return Record(record.fields, record.block, self.file.tell() - len(inflater.unused_data))
 
-
-def _parse(stream: BinaryIO, limit: int, with_block: bool) -> Record | None:
+    def _plain_record(self, with_block: bool) -> Record:
+        fields, size = _read_header(self.file)
+        if (block_end := self.file.tell() + size) > self.length:
+            raise _NoRecord
+        block = self.file.read(size) if with_block else None
+        self.file.seek(block_end)
+        if self.file.read(len(RECORD_END)) != RECORD_END:
+            raise _NoRecord
+        return Record(fields, block, self.file.tell())
+
+    def _member_record(self, with_block: bool) -> Record:
+        member = _GzipMember(self.file)
+        content, pieces = io.BufferedReader(member, _PIECE_BYTES), []
+        fields, missing = _read_header(content)
+        while piece := content.read(min(missing, _PIECE_BYTES)):
+            missing -= len(piece)
+            if with_block:
+                pieces.append(piece)
+        # Asking for one byte more makes sure that the member ends with its record.
+        if content.read(len(RECORD_END) + 1) != RECORD_END:
+            raise _NoRecord
+        return Record(fields, b"".join(pieces) if with_block else None, member.end)
+
+
+class _NoRecord(Exception):
+    """The bytes at hand are not a well-formed record."""
+
+
+class _GzipMember(io.RawIOBase):
+    """The content of the gzip member at a file's position, inflated only as far as it is read."""
+
+    def __init__(self, file: BinaryIO):
+        self.file, self.inflater = file, zlib.decompressobj(_GZIP_WINDOW)
+
+    @property
+    def end(self) -> int:
+        """The offset after the member, once all of it has been read."""
+        return self.file.tell() - len(self.inflater.unused_data)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content and not self.inflater.eof:
+            if not (stored := self.inflater.unconsumed_tail or self.file.read(_INFLATE_BYTES)):
+                raise _NoRecord
+            content = self.inflater.decompress(stored, len(buffer))
+        buffer[: len(content)] = content
+        return len(content)
+
+
+def _read_header(stream: BinaryIO) -> tuple[dict[str, str], int]:
+    """A record's fields, and the size of the block that follows them."""
     if stream.read(len(_VERSION_LINES[0])) not in _VERSION_LINES:
-        return None
+        raise _NoRecord
     fields, name = {}, None
     while (line := stream.readline().decode(errors="replace")) != "\r\n":
         if name and line.startswith((" ", "\t")):
@@ -107,12 +153,9 @@ def _parse(stream: BinaryIO, limit: int, with_block: bool) -> Record | None:
             continue
         label, colon, value = line.partition(":")
         if not colon:
-            return None
+            raise _NoRecord
         name, value = label.lower(), value.strip(" \t\r\n")
         fields[name] = f"{fields[name]}, {value}" if name in fields else value
-    size = fields.get("content-length", "")
-    if not re.fullmatch("[0-9]{1,18}", size) or (block_end := stream.tell() + int(size)) > limit:
-        return None
-    block = stream.read(int(size)) if with_block else None
-    stream.seek(block_end)
-    return Record(fields, block, block_end + len(RECORD_END)) if stream.read(len(RECORD_END)) == RECORD_END else None
+    if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+        raise _NoRecord
+    return fields, int(fields["content-length"])

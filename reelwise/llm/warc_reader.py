@@ -5,7 +5,7 @@ emits every well-formed candidate with the offset of its successor, and only wha
 is read. Pointer jumping shortens that chain, first inside each range and then across ranges by joins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from reelwise.sources.workspace import discard, store
 RANGE_BYTES = 4 << 20
 UNREADABLE = "unreadable"
 
+# A compressed range may hold a thousand times its size, so its records are handed on by their own size.
+_BATCH_BYTES = 8 << 20
 _CANDIDATES = "path string, length bigint, offset bigint, successor bigint, exit bigint"
 _RECORDS = pa.schema(
     {
@@ -53,7 +55,7 @@ def read_warc(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (row for batch in batches for row in batch.to_pylist()):
-            yield pa.RecordBatch.from_pylist(list(_follow(**entry, range_bytes=range_bytes)), _RECORDS)
+            yield from _in_batches(_follow(**entry, range_bytes=range_bytes))
 
     return spread(entries, "path", "offset").mapInArrow(read, from_arrow_schema(_RECORDS))
 
@@ -113,6 +115,18 @@ def _reachable(files: DataFrame, candidates: DataFrame, range_bytes: int) -> Dat
             return known.select(*node)
 
 
+def _in_batches(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    """Batches with less than ``_BATCH_BYTES`` of payloads, plus that of their last record."""
+    batch, size = [], 0
+    for record in records:
+        batch.append(record)
+        if (size := size + len(record["payload"] or b"")) >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, _RECORDS)
+            batch, size = [], 0
+    if batch:
+        yield pa.RecordBatch.from_pylist(batch, _RECORDS)
+
+
 def _follow(path: str, length: int, offset: int, range_bytes: int) -> Iterator[dict]:
     """The records from a verified offset to the end of its range."""
     end = min((offset // range_bytes + 1) * range_bytes, length)

@@ -2,11 +2,13 @@
 
 import gzip
 import hashlib
+import tracemalloc
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.llm.warc_files import open_range
 from reelwise.llm.warc_pages import archived_pages, write_pages
 from reelwise.llm.warc_reader import UNREADABLE, candidate_records, list_archives, read_warc
 from reelwise.session import small_frame
@@ -85,5 +87,28 @@ def test_damage_is_reported(spark, tmp_path):
     ]
 
 
+def test_judging_a_candidate_does_not_hold_its_content(tmp_path):
+    large, path = bytes(32 << 20), tmp_path / "large.warc.gz"
+    # All but the first are deliberately malformed: no record, two records in one member, and a false length.
+    contents = [record(large), large, record(b"first") + record(large), record(b"x").replace(b": 1", b": " + b"9" * 18)]
+    for content, is_record in zip(contents, [True, False, False, False], strict=True):
+        length = path.write_bytes(gzip.compress(content, compresslevel=1))
+        with open_range(str(path), 0, length) as part:
+            tracemalloc.start()
+            found = part.record_at(0, with_block=False)
+            peak = tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+            assert peak < 1 << 20
+            assert (found and found.successor) == (length if is_record else None)
+            assert (part.record_at(0, with_block=True) is not None) == is_record
+
+
+def test_a_small_range_may_hold_many_large_payloads(spark, tmp_path):
+    blocks = [bytes([i]) * (3 << 20) for i in range(7)]
+    (tmp_path / "dense.warc.gz").write_bytes(b"".join(gzip.compress(record(block)) for block in blocks))
+    digests = read_warc(list_archives(spark, str(tmp_path))).select(F.sha1("payload"))
+    assert tuples(digests.toDF("digest")) == in_order((hashlib.sha1(block).hexdigest(),) for block in blocks)
+
+
 def test_no_pages(spark, tmp_path):
     assert archived_pages(read_warc(write_pages(small_frame(spark, [], SCHEMA), str(tmp_path / "out")))).count() == 0
