@@ -1,8 +1,9 @@
 """Exact top-k inner-product search by the threshold algorithm (Fagin, Lotem and Naor, 2003).
 
 Queries and candidates are hashed into blocks. For each pair of blocks a task sorts the candidates by every
-dimension and reads these lists only until their bound cannot beat a query's k-th result. The blocks' lists are
-then merged. The bound bites early in few dimensions or where lengths vary, and late on isotropic unit vectors.
+dimension and reads these lists only until their bound cannot beat a query's k-th result. Several queries share one
+reading, and each stops by its own bound. The blocks' lists are then merged. The bound bites early in few dimensions
+or where lengths vary, and late on isotropic unit vectors.
 """
 
 import math
@@ -18,7 +19,9 @@ from reelwise.operators.skew import bucket, each_index, grouped_evenly
 
 _RESULTS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 _LARGEST = np.iinfo(np.int64).max
+_NO_SCORE = -_LARGEST - 1
 _DEEPENING = 3
+_QUERIES_PER_READING = 64
 
 
 def quantize(vector: Column | str, scale: int = 1_024) -> Column:
@@ -71,9 +74,8 @@ def _search_tile(rows: pa.Table, k: int) -> pa.Table:
         return _RESULTS.empty_table()
     vectors = _exact_matrix(rows["vector"])
     lists = SortedLists(ids[~asks], vectors[~asks])
-    found, scores, _ = zip(*(lists.best(vectors[row], ids[row], k) for row in np.flatnonzero(asks)), strict=True)
-    query_ids = np.repeat(ids[asks], [len(own) for own in found])
-    return pa.table([query_ids, np.concatenate(found), np.concatenate(scores)], schema=_RESULTS)
+    readings = np.array_split(np.flatnonzero(asks), math.ceil(asks.sum() / _QUERIES_PER_READING))
+    return pa.concat_tables(lists.best(ids[own], vectors[own], k)[0] for own in readings).combine_chunks()
 
 
 def _exact_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -86,44 +88,58 @@ def _exact_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 class SortedLists:
-    """A block of candidates with one list for each dimension, sorted by that component."""
+    """A block of candidates in the order of their ids, with one list for each dimension, sorted by that component."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.ascending = np.argsort(np.ascontiguousarray(vectors.T), axis=1)
+        order = np.argsort(ids)
+        self.ids, self.vectors = ids[order], vectors[order]
+        self.ascending = np.argsort(np.ascontiguousarray(self.vectors.T), axis=1)
 
-    def best(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the ``k`` best other rows, and the number of rows that had to be seen.
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[pa.Table, np.ndarray]:
+        """Each query's ``k`` best other rows in order, and the number of rows that each query had to score.
 
-        Each list is read from the end that the query's sign favours, in steps that grow deeper. A row that turns
-        up in any list is scored whole. No unseen row can exceed the product of the query with the components last
-        read; at equality it might still win by its id.
+        A list is read from the ends that the signs of the unfinished queries favour, in steps that grow deeper. A
+        row that turns up in any list is scored whole. No unseen row can exceed the product of a query with the
+        components last read; at equality it might still win by its id.
         """
-        up, down = np.flatnonzero(query < 0), np.flatnonzero(query >= 0)
-        dimensions = np.concatenate([up, down])
-        seen = self.ids == own_id
-        rows, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        depth = 0
-        while not seen.all():
-            step = slice(depth, depth := max(_DEEPENING * depth, k))
-            read = np.concatenate([self.ascending[up, step], self.ascending[:, ::-1][down, step]])
+        rows, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
+        seen, scored = np.zeros(len(self.ids), np.bool_), np.zeros(len(queries), np.int64)
+        unfinished, dimensions, depth = np.arange(len(queries)), np.arange(queries.shape[1]), 0
+        while len(unfinished) and not seen.all():
+            step, asking = slice(depth, depth := max(_DEEPENING * depth, k)), queries[unfinished]
+            low, high = self.ascending[:, step], self.ascending[:, ::-1][:, step]
             before = seen.copy()
-            seen[read] = True
-            new = np.flatnonzero(seen != before)
-            rows, scores = np.append(rows, new), np.append(scores, _products(self.vectors[new], query))
-            rows, scores = self._first(rows, scores, k)
-            threshold = _products(self.vectors[read[:, -1], dimensions][None], query[dimensions])[0]
-            if len(rows) == k and scores[-1] > threshold:
-                break
-        return self.ids[rows], scores, int(seen.sum())
-
-    def _first(self, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(rows) > k:
-            contending = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[contending], scores[contending]
-        order = np.lexsort((self.ids[rows], -scores))[:k]
-        return rows[order], scores[order]
-
-
-def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return np.clip(vectors @ query, -_LARGEST, _LARGEST).astype(np.int64)
+            seen[low[(asking < 0).any(axis=0)]] = seen[high[(asking >= 0).any(axis=0)]] = True
+            if len(new := np.flatnonzero(seen != before)):
+                offered = _products(asking, self.vectors[new].T)
+                offered[query_ids[unfinished, None] == self.ids[new]] = _NO_SCORE
+                rows[unfinished], scores[unfinished] = _merged(rows[unfinished], scores[unfinished], new, offered)
+                scored[unfinished] += len(new)
+            last_read = np.concatenate([self.vectors[low[:, -1], dimensions], self.vectors[high[:, -1], dimensions]])
+            thresholds = _products(np.hstack([np.minimum(asking, 0), np.maximum(asking, 0)]), last_read)
+            unfinished = unfinished[scores[unfinished, -1] <= thresholds]
+        found = np.nonzero(scores != _NO_SCORE)
+        return pa.table([query_ids[found[0]], self.ids[rows[found]], scores[found]], schema=_RESULTS), scored
+
+
+def _merged(rows: np.ndarray, scores: np.ndarray, new: np.ndarray, offered: np.ndarray) -> list[np.ndarray]:
+    """Each query's best ``rows`` and their ``scores``, once the ascending rows ``new`` have ``offered`` theirs."""
+    k = rows.shape[1]
+    columns = _highest(offered, min(k, len(new)))
+    rows, scores = np.hstack([rows, new[columns]]), np.hstack([scores, np.take_along_axis(offered, columns, 1)])
+    order = np.lexsort((rows, ~scores))[:, :k]
+    return [np.take_along_axis(values, order, 1) for values in (rows, scores)]
+
+
+def _highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` highest scores; among equal ones, those further left."""
+    last = np.partition(scores, -k)[:, -k, None]
+    chosen = scores >= last
+    crowded = np.flatnonzero(np.count_nonzero(chosen, axis=1) > k)
+    above, tied = scores[crowded] > last[crowded], scores[crowded] == last[crowded]
+    chosen[crowded] = above | tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True))
+    return np.flatnonzero(chosen).reshape(-1, k) % scores.shape[1]
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.clip(left @ right, -_LARGEST, _LARGEST).astype(np.int64)

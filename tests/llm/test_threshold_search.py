@@ -29,15 +29,27 @@ def test_reading_stops_early_and_stays_exact():
     vectors = np.random.default_rng(2).integers(-1_000, 1_000, (20_000, 3)).astype(float)
     lists = SortedLists(np.arange(len(vectors)), vectors)
     for query in vectors[:20]:
-        ids, scores, seen = lists.best(query, -1, 5)
-        assert ids.tolist() == np.argsort(-vectors @ query, kind="stable")[:5].tolist()
-        assert scores.tolist() == (vectors[ids] @ query).tolist()
-        assert seen < len(vectors) * 0.8
+        found, [scored] = lists.best(np.array([-1]), query[None], 5)
+        ids = found["vec_id"].to_pylist()
+        assert ids == np.argsort(-vectors @ query, kind="stable")[:5].tolist()
+        assert found["score"].to_pylist() == (vectors[ids] @ query).tolist()
+        assert scored < len(vectors) * 0.8
+
+
+def test_queries_that_share_a_reading_stop_by_their_own_bounds():
+    draw = np.random.default_rng(3)
+    ids, vectors = draw.permutation(5_000), np.rint(100 * draw.normal(size=(5_000, 6)))
+    found, scored = SortedLists(ids, vectors).best(ids[:40], vectors[:40], 5)
+    rows = list(zip(ids.tolist(), vectors.astype(int).tolist(), strict=True))
+    expected = in_order((query_id, *result) for query_id, _, *result in brute_force(rows[:40], rows, 5))
+    assert in_order(tuple(row.values()) for row in found.to_pylist()) == expected
+    assert scored.min() < scored.max() < len(vectors)
 
 
 def test_an_unseen_tie_with_a_smaller_id_wins():
     for ids in (np.arange(100), np.arange(100)[::-1]):
-        assert SortedLists(ids, np.ones((100, 2))).best(np.ones(2), 1, 3)[0].tolist() == [0, 2, 3]
+        found, _ = SortedLists(ids, np.ones((100, 2))).best(np.array([1]), np.ones((1, 2)), 3)
+        assert found["vec_id"].to_pylist() == [0, 2, 3]
 
 
 def test_odd_rows(spark):
