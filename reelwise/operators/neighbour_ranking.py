@@ -20,47 +20,60 @@ from reelwise.sources.workspace import store
 
 # A neighbour is a giant if it alone would cast this many votes per cell of the matrix.
 _GIANT_VOTES_PER_CELL = 10
-# Each giant costs a ranking of its own. The votes of any further ones are spelled out like all others.
-_MAX_GIANTS = 8
+# Where each giant costs a search of its own, the votes of any further ones are spelled out like all others.
+_MAX_SEPARATE_GIANTS = 8
 
 
 @dataclass(frozen=True)
 class VoteGroup:
-    """Users whose neighbour ``score`` of a movie is the ``shared`` one, if any, unless they have their ``own``."""
+    """Users whose neighbour ``score`` of a movie is the ``shared`` one, if any, unless they have their ``own``.
+
+    With shared scores, the column ``group`` of ``users`` and of ``shared`` names the giant that gave them.
+    """
 
     users: DataFrame
     own: DataFrame
     shared: DataFrame | None = None
 
     def with_shared_scores(self, movies: DataFrame, default: float | None) -> DataFrame:
-        """Add the ``score`` that a movie has for all users without one of their own."""
+        """Add the ``score`` that a movie has for all users without one of their own. They have one giant at most."""
         if self.shared is None:
             return movies.withColumn("score", F.lit(default).cast("double"))
-        return movies.join(self.shared, "movie_id", "left").withColumn("score", F.coalesce("score", F.lit(default)))
+        rated = movies.join(self.shared.drop("group"), "movie_id", "left")
+        return rated.withColumn("score", F.coalesce("score", F.lit(default)))
+
 
+def vote_groups(users: DataFrame, neighbours: DataFrame, cells: DataFrame, separate: bool = False) -> list[VoteGroup]:
+    """Divide the users into those near to a giant, who share the scores of their largest one, and the rest.
 
-def vote_groups(users: DataFrame, neighbours: DataFrame, cells: DataFrame) -> list[VoteGroup]:
-    """Divide the users into one group per giant that they are near to, and the rest."""
+    Any number of giants go together. With ``separate``, each of the largest few has a ``VoteGroup`` of its own.
+    """
     score, groups = F.col("user_sim_score").alias("score"), []
     neighbours = neighbours.join(users, "user_id", "left_semi")
-    for giant in _giants(neighbours, cells):
-        is_giant = F.col("neighbour_id") == giant
-        near = store(neighbours.filter(is_giant).select("user_id"), "near-giant")
-        theirs = neighbours.join(near, "user_id", "left_semi")
-        voted_by_others = store(all_neighbour_scores(theirs.filter(~is_giant), cells).select(*PAIR), "voted-pairs")
-        own = pair_neighbour_scores(voted_by_others, theirs, cells).select(*PAIR, score)
-        shared = cells.filter(F.col("user_id") == giant).select("movie_id", F.col("mean_rating").alias("score"))
-        groups.append(VoteGroup(users.join(near, "user_id", "left_semi"), own, shared))
+    ratings = cells.select(F.col("user_id").alias("group"), "movie_id", F.col("mean_rating").alias("score"))
+    for giants in _giants(neighbours, cells, separate):
+        offers = lookup(neighbours.withColumnRenamed("neighbour_id", "group"), giants, ["group"], "inner")
+        largest = F.max(F.struct("votes", "group"))["group"].alias("group")
+        near = store(offers.groupBy("user_id").agg(largest), "near-giant")
+        theirs = neighbours.join(near, "user_id")
+        others = theirs.filter(F.col("neighbour_id") != F.col("group")).drop("group")
+        voted_by_others = store(all_neighbour_scores(others, cells).select(*PAIR), "voted-pairs")
+        own = pair_neighbour_scores(voted_by_others, theirs.drop("group"), cells).select(*PAIR, score)
+        groups.append(VoteGroup(users.join(near, "user_id"), own, lookup(ratings, giants, ["group"], "left_semi")))
         users, neighbours = (rows.join(near, "user_id", "left_anti") for rows in (users, neighbours))
     return [*groups, VoteGroup(users, all_neighbour_scores(neighbours, cells).select(*PAIR, score))]
 
 
-def _giants(neighbours: DataFrame, cells: DataFrame) -> list[int]:
-    sizes = cells.groupBy(F.col("user_id").alias("neighbour_id")).agg(F.count("*").cast("double").alias("n_movies"))
-    reach = neighbours.groupBy("neighbour_id").count().join(sizes, "neighbour_id")
-    votes = F.col("count") * F.col("n_movies")
-    giants = reach.filter(votes > _GIANT_VOTES_PER_CELL * cells.count()).orderBy(votes.desc(), "neighbour_id")
-    return [row.neighbour_id for row in giants.take(_MAX_GIANTS)]
+def _giants(neighbours: DataFrame, cells: DataFrame, separate: bool) -> list[DataFrame]:
+    """Tables of giants that go together, with each one's id as ``group`` and the ``votes`` that it would cast."""
+    sizes = cells.groupBy(F.col("user_id").alias("group")).agg(F.count("*").cast("double").alias("n_movies"))
+    reach = neighbours.groupBy(F.col("neighbour_id").alias("group")).count().join(sizes, "group")
+    voters = reach.select("group", (F.col("count") * F.col("n_movies")).alias("votes"))
+    giants = store(voters.filter(F.col("votes") > _GIANT_VOTES_PER_CELL * cells.count()), "giants")
+    if not separate:
+        return [] if giants.isEmpty() else [giants]
+    largest = giants.orderBy(F.desc("votes"), "group").take(_MAX_SEPARATE_GIANTS)
+    return [giants.filter(F.col("group") == row.group) for row in largest]
 
 
 def recommend_by_neighbours(neighbours: DataFrame, cells: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
@@ -72,7 +85,8 @@ def recommend_by_neighbours(neighbours: DataFrame, cells: DataFrame, catalog: Da
         if group.shared is not None:
             seen = lookup(cells, group.users, ["user_id"], "left_semi")
             taken = store(seen.select(*PAIR).union(group.own.select(*PAIR)).distinct(), "taken-pairs")
-            candidates.append(first_unseen(group.shared, taken, k).drop("rank"))
+            grouped = lookup(taken, group.users, ["user_id"], "inner")
+            candidates.append(first_unseen(group.shared, grouped, k, by=["group"]).drop("rank"))
     return top_lists(union_all(candidates), k)
 
 
@@ -80,7 +94,8 @@ def positions_by_neighbours(
     targets: DataFrame, neighbours: DataFrame, cells: DataFrame, catalog: DataFrame, default: float | None
 ) -> DataFrame:
     """``target_positions`` by neighbour score, in which a movie that no neighbour has rated scores the default."""
+    unrated = catalog.withColumn("score", F.lit(default).cast("double"))
     return union_all(
-        target_positions(group.users, group.with_shared_scores(catalog, default), cells, store(group.own, "votes"))
+        target_positions(group.users, unrated, cells, store(group.own, "votes"), group.shared)
         for group in vote_groups(targets, neighbours, cells)
     )

@@ -3,6 +3,8 @@
 One sort of the catalogue then serves all users, and the work per user follows what they have seen.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,56 +15,78 @@ from reelwise.operators.splits import PAIR
 from reelwise.sources.workspace import store
 
 
-def first_unseen(scores: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+def first_unseen(scores: DataFrame, seen: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """For each user in ``seen``, the ``k`` best other movies of ``scores``, with ``rank`` and ``score``.
 
     A user who has seen ``n`` movies finds them among the first ``k + n``, and in fact among the first
-    ``k + m`` if only ``m`` of the seen ones come that early.
+    ``k + m`` if only ``m`` of the seen ones come that early. If groups of users have scores of their own, the
+    columns ``by`` name the group in both tables.
     """
-    order = store(with_position(scores.select("movie_id", "score"), best_first("score")), "catalog-order")
-    horizon = seen.groupBy("user_id").agg((k + F.count("*")).alias("horizon"))
-    placed = lookup_all(seen.select(*PAIR), [(order, ["movie_id"]), (horizon, ["user_id"])])
+    order = store(with_position(scores.select(*by, "movie_id", "score"), best_first("score"), by), "catalog-order")
+    horizon = seen.groupBy("user_id", *by).agg((k + F.count("*")).alias("horizon"))
+    placed = lookup_all(seen.select(*PAIR, *by), [(order, [*by, "movie_id"]), (horizon.drop(*by), ["user_id"])])
     early = store(placed.filter(F.col("position") <= F.col("horizon")).select("user_id", "position"), "seen-early")
     skips = horizon.join(early.groupBy("user_id").count(), "user_id", "left")
-    reach = skips.select("user_id", (k + F.coalesce("count", F.lit(0))).alias("reach"))
-    front = expand(reach, "reach", "index").select("user_id", (F.col("index") + 1).alias("position"))
+    reach = skips.select("user_id", *by, (k + F.coalesce("count", F.lit(0))).alias("reach"))
+    front = expand(reach, "reach", "index").select("user_id", *by, (F.col("index") + 1).alias("position"))
     chosen = top_per_group(front.join(early, ["user_id", "position"], "left_anti"), ["user_id"], ["position"], k)
-    return lookup(chosen, order, ["position"], "inner").select("user_id", "rank", "movie_id", "score")
+    return lookup(chosen, order, [*by, "position"], "inner").select("user_id", "rank", "movie_id", "score")
 
 
 def target_positions(
-    targets: DataFrame, scores: DataFrame, seen: DataFrame, own_scores: DataFrame | None = None
+    targets: DataFrame,
+    scores: DataFrame,
+    seen: DataFrame,
+    own_scores: DataFrame | None = None,
+    group_scores: DataFrame | None = None,
 ) -> DataFrame:
     """Each user's ``position`` of their target among the movies of ``scores`` they have not seen.
 
-    ``own_scores`` holds the pairs whose ``score`` differs from the movie's. The position is the number of
-    movies that beat the target by shared score, corrected by the user's seen movies and own scores. Users
-    whose target is seen or not in ``scores`` get no row.
+    ``group_scores`` replaces a movie's ``score`` for all targets of one ``group``, and ``own_scores`` replaces
+    either for one pair. The position is the number of movies that beat the target by shared score, corrected by
+    the user's seen movies and own scores. Users whose target is seen or not in ``scores`` get no row.
     """
     shared = scores.select("movie_id", comparable("score").alias("shared"))
-    targets = targets.select(*PAIR).join(seen, PAIR, "left_anti")
+    by = [] if group_scores is None else ["group"]
+    targets = targets.select(*PAIR, *by).join(seen, PAIR, "left_anti")
     exceptions = seen.select(*PAIR, F.lit(None).cast("double").alias("own"))
     if own_scores is not None:
         own = own_scores.join(seen, PAIR, "left_anti").select(*PAIR, comparable("score").alias("own"))
         exceptions = exceptions.unionByName(own)
-    scored = lookup(targets, shared, ["movie_id"], "inner").join(exceptions.dropna(), PAIR, "left")
 
-    # A target sorts just before the catalogue entry that equals it, so only better movies are counted.
-    ladder = scored.select(*PAIR, F.coalesce("own", "shared").alias("goal")).unionByName(
-        shared.withColumnRenamed("shared", "goal"), allowMissingColumns=True
-    )
-    order = [F.desc("goal"), "movie_id", F.asc_nulls_last("user_id")]
-    counted = running_totals(ladder, [], order, {"ahead": F.col("user_id").isNull().cast("int")})
-    goals = store(counted.dropna(subset="user_id").withColumnRenamed("movie_id", "target"), "goals")
+    def within_group(pairs: DataFrame) -> DataFrame:
+        if group_scores is None:
+            return pairs
+        replaced = F.coalesce(comparable("score"), "shared")
+        return lookup(pairs, group_scores, ["group", "movie_id"]).withColumn("shared", replaced)
+
+    scored = within_group(lookup(targets, shared, ["movie_id"], "inner")).join(exceptions.dropna(), PAIR, "left")
+    goals = scored.select(*PAIR, *by, F.coalesce("own", "shared").alias("goal"), F.lit(0).alias("ahead"))
+    goals = _count_ahead(goals, shared.select("movie_id", F.col("shared").alias("goal"), F.lit(1).alias("step")), [])
+    if group_scores is not None:
+        # Within a group, a movie leaves its common place in the order and enters at another.
+        moves = F.stack(F.lit(2), "shared", F.lit(-1), comparable("score"), F.lit(1)).alias("goal", "step")
+        moved = lookup(group_scores, shared, ["movie_id"], "inner").select("group", "movie_id", moves)
+        goals = _count_ahead(store(goals, "goals"), moved, by)
+    goals = store(goals.withColumnRenamed("movie_id", "target"), "goals")
 
     def beats_target(score: str) -> Column:
         goal = F.col("goal")
         return F.count_if((F.col(score) > goal) | (F.col(score) == goal) & (F.col("movie_id") < F.col("target")))
 
     corrections = (
-        lookup_all(exceptions, [(goals, ["user_id"]), (shared, ["movie_id"])], "inner")
+        within_group(lookup_all(exceptions, [(goals, ["user_id"]), (shared, ["movie_id"])], "inner"))
         .groupBy("user_id")
         .agg((beats_target("own") - beats_target("shared")).alias("correction"))
     )
     position = 1 + F.col("ahead") + F.coalesce("correction", F.lit(0))
     return goals.join(corrections, "user_id", "left").select("user_id", position.alias("position"))
+
+
+def _count_ahead(goals: DataFrame, entries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Raise each target's ``ahead`` by the ``step`` of every entry of its group that beats it."""
+    # A target sorts just before the entries that equal it, so only better movies are counted.
+    order = [F.desc("goal"), "movie_id", F.asc_nulls_last("user_id")]
+    ladder = goals.withColumn("step", F.lit(0)).unionByName(entries, allowMissingColumns=True)
+    counted = running_totals(ladder, by, order, {"passed": F.col("step")}).dropna(subset="user_id")
+    return counted.withColumn("ahead", F.col("ahead") + F.col("passed")).select(*goals.columns)

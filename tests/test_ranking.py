@@ -72,15 +72,15 @@ def test_every_model_recommends_its_true_best_movies(odd_dataset, models, every_
 
 
 @pytest.fixture
-def two_giants(monkeypatch):
-    """Treat the two neighbours with the most votes as giants, however small the data."""
+def all_giants(monkeypatch):
+    """Treat every neighbour as a giant, however small the data, and give two of them a search of their own."""
     monkeypatch.setattr(neighbour_ranking, "_GIANT_VOTES_PER_CELL", 0)
-    monkeypatch.setattr(neighbour_ranking, "_MAX_GIANTS", 2)
+    monkeypatch.setattr(neighbour_ranking, "_MAX_SEPARATE_GIANTS", 2)
 
 
-def test_sharing_the_votes_of_giants_changes_no_model_list(odd_dataset, models, every_pair, two_giants):
+def test_sharing_the_votes_of_giants_changes_no_model_list(odd_dataset, models, every_pair, all_giants):
     tables = odd_dataset.tables
-    groups = neighbour_ranking.vote_groups(tables.users, tables.neighbours, tables.cells)
+    groups = neighbour_ranking.vote_groups(tables.users, tables.neighbours, tables.cells, separate=True)
     assert sum(group.own.count() for group in groups) < all_neighbour_scores(tables.neighbours, tables.cells).count()
     lists = recommend(tables, models["logistic"], 4)
     assert_same_rows(lists.toArrow(), top(every_pair.query("listed and not seen"), "logistic", 4))
@@ -94,10 +94,31 @@ def test_sharing_the_votes_of_giants_changes_no_model_list(odd_dataset, models,
     ],
     ids=["lists", "positions"],
 )
-def test_sharing_the_votes_of_giants_changes_no_neighbour_ranking(spark, odd_dir, two_giants, job, statement):
+def test_sharing_the_votes_of_giants_changes_no_neighbour_ranking(spark, odd_dir, all_giants, job, statement):
     assert_same_rows(job(spark, odd_dir).toArrow(), run_sql(statement, odd_dir))
 
 
+def test_the_votes_of_any_number_of_giants_stay_shared(shuffling_spark, all_giants):
+    giants, users = range(1_000, 1_030), range(90)
+    ratings = [(giant, movie, 0.5 + (giant + movie) % 10 / 2) for giant in giants for movie in range(40)]
+    ratings += [(user, user % 40, 3.0) for user in users]
+    cells = small_frame(shuffling_spark, ratings, "user_id bigint, movie_id bigint, mean_rating double")
+    links = [(user, 1, giants[user % 30], 0.5) for user in users]
+    neighbours = small_frame(shuffling_spark, links, "user_id bigint, rank int, neighbour_id bigint, similarity double")
+    near, rest = neighbour_ranking.vote_groups(neighbours.select("user_id"), neighbours, cells)
+    assert (near.users.count(), near.shared.count(), near.own.count(), rest.own.count()) == (90, 30 * 40, 0, 0)
+
+    def position(user):
+        scores = dict.fromkeys(range(45), 2.5) | {movie: r for rater, movie, r in ratings if rater == giants[user % 30]}
+        unseen = sorted(scores.keys() - {user % 40}, key=lambda movie: (-scores[movie], movie))
+        return unseen.index(user % 40 + 5) + 1
+
+    targets = small_frame(shuffling_spark, [(user, user % 40 + 5) for user in users], "user_id bigint, movie_id bigint")
+    catalog = shuffling_spark.range(45).toDF("movie_id")
+    found = neighbour_ranking.positions_by_neighbours(targets, neighbours, cells, catalog, 2.5)
+    assert dict(found.collect()) == {user: position(user) for user in users}
+
+
 def test_chosen_users_get_lists_and_unknown_ones_none(spark, odd_dataset, models, every_pair):
     chosen = [odd_rows.COMPLETIST, odd_rows.HERMIT, 77_777]
     lists = recommend(odd_dataset.tables, models["logistic"], 5, small_frame(spark, zip(chosen), "user_id bigint"))
