@@ -32,6 +32,9 @@ _CUTTING_COST = 500
 _WEIGHT_LEVELS = 4_096
 # Two similarities closer than this may tie after rounding.
 _TIE_MARGIN = 2 * 10.0**-TIE_DIGITS
+# An approximate list holds at least these shares of the exact list's neighbours and of its sum of similarities.
+_MIN_RECALL = 0.8
+_MIN_SIMILARITY_SHARE = 0.95
 
 
 def unit_vectors(cells: DataFrame) -> DataFrame:
@@ -55,8 +58,32 @@ def nearest_neighbours(
 
     ``depth``, the number of a movie's raters read at first, and ``tile_work`` affect only the cost.
     """
+    return _search_exactly(unit_vectors(cells), None, k, depth, tile_work)
+
+
+def approximate_neighbours(cells: DataFrame, k: int = NEIGHBOURS, depth: int = 128, shortlist: int = 3) -> DataFrame:
+    """For every user, at least 80% of the ``nearest_neighbours`` and 95% of the sum of their similarities.
+
+    A first search, linear in the number of cells, completes a user's ``shortlist * k`` candidates with the best
+    lower bound and as many with the best upper bound. A list stands only if the bounds prove both shares. All other
+    users are searched exactly, at growing depths, which costs more than linear time when most ratings go to a few
+    movies. Every similarity returned is exact.
+    """
     vectors = unit_vectors(cells)
-    settled, open_users = [], None
+    lists = _CutLists.build(vectors, depth, k)
+    candidates = lists.candidates(lists.entries, partial(_promising, shortlist * k), TILE_WORK, bound=_passed_over)
+    found = store(lists.complete(candidates, k), "neighbours")
+    bounds = _unread_bounds(lists.entries).unionByName(candidates.select("user_id", "bound"))
+    open_users = store(_unproven_users(bounds, found, k), "open-users")
+    if open_users.isEmpty():
+        return found
+    searched_again = _search_exactly(vectors, open_users, k, depth * _DEPTH_GROWTH, TILE_WORK)
+    return union_all([found.join(open_users, "user_id", "left_anti"), searched_again])
+
+
+def _search_exactly(vectors: DataFrame, open_users: DataFrame | None, k: int, depth: int, tile_work: int) -> DataFrame:
+    """The exact neighbours of ``open_users``, or of everybody if that is ``None``."""
+    settled = []
 
     def of_open_users(rows: DataFrame) -> DataFrame:
         return rows if open_users is None else lookup(rows, open_users, ["user_id"], "left_semi")
@@ -73,16 +100,6 @@ def nearest_neighbours(
     return union_all([*settled, _search_whole_lists(of_open_users(vectors), vectors, k, tile_work)])
 
 
-def approximate_neighbours(cells: DataFrame, k: int = NEIGHBOURS, depth: int = 128, shortlist: int = 3) -> DataFrame:
-    """Nearly the same as ``nearest_neighbours``, in one search whose cost is linear in the number of cells.
-
-    Only a user's ``shortlist * k`` candidates with the best lower bound, and as many with the best upper bound,
-    are completed. A true neighbour may be missed, but every similarity returned is exact.
-    """
-    lists = _CutLists.build(unit_vectors(cells), depth, k)
-    return lists.search(lists.entries, partial(_promising, shortlist * k), k, TILE_WORK)
-
-
 def _worth_cutting(vectors: DataFrame, asks: DataFrame, depth: int) -> bool:
     saved_products = asks.filter(F.col("n_raters") > depth).agg(total(F.col("n_raters") - depth)).first()[0]
     return saved_products > 0 and saved_products > _CUTTING_COST * vectors.count()
@@ -133,9 +150,17 @@ class _CutLists:
 
     def search(self, asks: DataFrame, choose, k: int, tile_work: int) -> DataFrame:
         """The best ``k`` of the candidates that ``choose`` keeps, after adding their unread entries."""
+        return self.complete(self.candidates(asks, choose, tile_work), k)
+
+    def candidates(self, asks: DataFrame, choose, tile_work: int, **figures) -> DataFrame:
+        """The pairs that ``choose`` keeps, with the part of their similarity that lies in read entries."""
         common = ["user_id", "movie_id", "weight", "n_raters"]
         raters = self.entries.filter("read").select(*common, "unread_length")
-        candidates = store(_candidates(asks.select(*common, "popular_length"), raters, choose, tile_work), "candidates")
+        pairs = _candidates(asks.select(*common, "popular_length"), raters, choose, tile_work, **figures)
+        return store(pairs, "candidates")
+
+    def complete(self, candidates: DataFrame, k: int) -> DataFrame:
+        """Each user's best ``k`` candidates, after adding their unread entries."""
         unread = self.entries.filter(~F.col("read")).select(
             F.col("user_id").alias("neighbour_id"), "movie_id", F.col("weight").alias("unread")
         )
@@ -144,7 +169,7 @@ class _CutLists:
             .join(self.entries.filter("popular"), ["user_id", "movie_id"])
             .select("user_id", "neighbour_id", (F.col("weight") * F.col("unread")).alias("similarity"))
         )
-        terms = candidates.unionByName(rest)
+        terms = candidates.select(*rest.columns).unionByName(rest)
         return _ranked(terms.groupBy("user_id", "neighbour_id").agg(F.sum("similarity").alias("similarity")), k)
 
 
@@ -175,31 +200,55 @@ def _contenders(popular: DataFrame, k: int) -> DataFrame:
     return close.select("user_id", F.lit(True).alias("contender"))
 
 
+def _unread_bounds(asks: DataFrame) -> DataFrame:
+    """Each user's ``bound`` on the similarity of someone met only in unread entries, if there can be anyone."""
+    bound = F.least(F.sum(F.col("weight") * F.col("unread_weight")), F.max("popular_length"))
+    return asks.filter(F.col("unread_weight") > 0).groupBy("user_id").agg(bound.alias("bound"))
+
+
 def _unsettled_users(asks: DataFrame, found: DataFrame, k: int) -> DataFrame:
     """The users whose last neighbour could be displaced by someone met only in unread entries."""
-    bound = F.least(F.sum(F.col("weight") * F.col("unread_weight")), F.max("popular_length"))
-    bounds = asks.filter(F.col("unread_weight") > 0).groupBy("user_id").agg(bound.alias("bound"))
     last = found.filter(F.col("rank") == k).select("user_id", "similarity")
     in_doubt = F.col("bound") + _TIE_MARGIN >= F.coalesce("similarity", F.lit(0.0))
-    return bounds.join(last, "user_id", "left").filter(in_doubt).select("user_id")
+    return _unread_bounds(asks).join(last, "user_id", "left").filter(in_doubt).select("user_id")
 
 
-def _candidates(asks: DataFrame, raters: DataFrame, choose, tile_work: int) -> DataFrame:
-    """The pairs that ``choose`` picks among each user's products in each tile."""
+def _unproven_users(bounds: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The users whose list could fall short of the promised shares, given ``bounds`` on everyone not completed.
+
+    A neighbour above all of a user's bounds is in the exact list. Its other places are worth at most the bound.
+    """
+    highest = bounds.filter(F.col("bound") > 0).groupBy("user_id").agg((F.max("bound") + _TIE_MARGIN).alias("bound"))
+    certain = F.when(F.col("similarity") > F.col("bound"), F.col("similarity"))
+    at_most = F.coalesce(F.sum(certain), F.lit(0.0)) + (k - F.count(certain)) * F.max("bound")
+    proven = (F.count(certain) / k >= _MIN_RECALL) & (F.sum("similarity") >= _MIN_SIMILARITY_SHARE * at_most)
+    users = highest.join(found, "user_id", "left").groupBy("user_id").agg(proven.alias("proven"))
+    return users.filter(~F.col("proven")).select("user_id")
+
+
+def _candidates(asks: DataFrame, raters: DataFrame, choose, tile_work: int, **figures) -> DataFrame:
+    """The pairs that ``choose`` picks among each user's products in each tile.
+
+    Each of ``figures`` computes a number from a user's products and the choice, which becomes a column of the pairs.
+    """
 
     def keep(tile: Tile) -> pa.Table:
         users, entries, similarities = [], [], []
+        added = {name: [] for name in figures}
         for user, own in tile.users():
             met, sums = tile.products(user, own)
             chosen = choose(tile, own[0], met, sums)
             users.append(np.full(len(chosen), user))
             entries.append(met[chosen])
             similarities.append(sums[chosen])
+            for name, figure in figures.items():
+                added[name].append(np.full(len(chosen), figure(tile, own[0], met, sums, chosen)))
         neighbours = tile.raters["user_id"][np.concatenate(entries)]
-        return pa.table([np.concatenate(users), neighbours, np.concatenate(similarities)], names)
+        numbers = map(np.concatenate, [similarities, *added.values()])
+        return pa.table([np.concatenate(users), neighbours, *numbers], list(types))
 
-    names = ["user_id", "neighbour_id", "similarity"]
-    return map_tiles(asks, raters, keep, "user_id bigint, neighbour_id bigint, similarity double", tile_work)
+    types = {"user_id": "bigint", "neighbour_id": "bigint"} | dict.fromkeys(["similarity", *figures], "double")
+    return map_tiles(asks, raters, keep, ", ".join(f"{name} {kind}" for name, kind in types.items()), tile_work)
 
 
 def _leading(k: int, tile: Tile, ask: int, met: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -221,6 +270,13 @@ def _promising(count: int, tile: Tile, ask: int, met: np.ndarray, sums: np.ndarr
     return np.union1d(*(_leading(count, tile, ask, met, bound) for bound in bounds))
 
 
+def _passed_over(tile: Tile, ask: int, met: np.ndarray, sums: np.ndarray, chosen: np.ndarray) -> float:
+    """The most that a sum which was not chosen could reach. One that lacks nothing has lost to the chosen already."""
+    missing = _most_missing(tile, ask, met)
+    missing[chosen] = 0.0
+    return (sums + missing)[missing > 0].max(initial=0.0)
+
+
 def _within_reach(k: int, tile: Tile, ask: int, met: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """The leading sums and every other that its unread entries could lift among them."""
     leading = _leading(k, tile, ask, met, sums)

@@ -123,6 +123,29 @@ def test_approximate_neighbours_hold_up_when_everybody_rates_one_movie(spark):
     assert len(found.merge(exact, on=["user_id", "neighbour_id"])) >= 0.98 * len(exact)
 
 
+def hot_movie_cells(n_users: int, n_hot: int, hot_share: float) -> pd.DataFrame:
+    """About ``hot_share`` of each user's picks go to ``n_hot`` movies, and the others to a long tail."""
+    draw, rows = np.random.default_rng(n_hot), []
+    for user in range(n_users):
+        picks = draw.integers(4, 40)
+        hot = draw.binomial(picks, hot_share)
+        movies = {*draw.choice(n_hot, hot), *(n_hot + draw.choice(4 * n_users, picks - hot))}
+        rows += [(user, int(movie), draw.integers(4, 11) / 2) for movie in sorted(movies)]
+    return pd.DataFrame(rows, columns=["user_id", "movie_id", "mean_rating"])
+
+
+@pytest.mark.parametrize(("n_hot", "hot_share"), [(12, 0.4), (40, 0.8)])
+def test_every_user_keeps_most_neighbours_when_many_movies_are_hot(spark, n_hot, hot_share):
+    cells = hot_movie_cells(3_000, n_hot, hot_share)
+    found = neighbours.approximate_neighbours(store(spark.createDataFrame(cells), "cells")).toPandas()
+    exact = dense_neighbours(cells, 10).to_pandas()
+    both = exact.merge(found, "left", on=["user_id", "neighbour_id"], suffixes=("", "_found"), validate="1:1")
+    assert len(found) == len(exact)
+    assert (both.similarity - both.similarity_found).abs().max() < 1e-9
+    assert both.similarity_found.notna().groupby(both.user_id).mean().min() >= 0.8
+    assert (found.groupby("user_id").similarity.sum() / exact.groupby("user_id").similarity.sum()).min() >= 0.95
+
+
 @pytest.mark.parametrize("popular_raters", [1_000, 15, 1], ids=["no blockbuster", "three", "as many as possible"])
 def test_unlimited_scores_add_up_across_tiles_and_blockbusters(spark, popular_raters):
     cells = blockbuster_cells(120, seed=5).query("movie_id > 0 or user_id % 3 > 0")
