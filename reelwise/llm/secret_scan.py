@@ -25,12 +25,16 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is a secret if some ``window`` characters of it have ``min_bits`` of entropy each."""
+    """A run of ``alphabet`` is a secret if some ``window`` characters of it have ``min_bits`` of entropy each.
+
+    A run that matches the Java pattern ``unless`` is left to another class.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    unless: str | None = None
 
     @property
     def candidates(self) -> Rule:
@@ -46,9 +50,13 @@ RULES = (
     Rule("hex", "[0-9a-f]{24,}"),
 )
 # Twenty random characters average 3.35 bits in hex and 4.04 bits in Base64, here with its URL-safe variant.
+# In one letter case they average 3.8 bits, in Base32 as with all digits, and scatter more widely.
+_ALL_HEX = r"^\p{XDigit}++$"
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.8),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.3, unless=_ALL_HEX),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 20, 3.3, unless=_ALL_HEX),
 )
 # Varied but harmless: placeholders, alphabets, UUIDs, and names or paths that consist of words and numbers.
 ALLOW_LIST = (
@@ -136,7 +144,8 @@ class SecretScanner:
         return F.transform(F.sort_array(found), lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
     def _looks_random(self, candidate: Column, characters: CharacterClass) -> Column:
-        allowed = candidate.rlike("|".join(f"(?:{entry})" for entry in self.allow_list) or "(?!)")
+        exempt = [*self.allow_list, characters.unless] if characters.unless else self.allow_list
+        allowed = candidate.rlike("|".join(f"(?:{entry})" for entry in exempt) or "(?!)")
         return ~allowed & (peak_entropy(candidate, characters) >= characters.min_bits)
 
 
