@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.cross_parsing import CrossParser, Stretches
-from reelwise.llm.tasks import decoded, map_texts, per_worker, struct_column
+from reelwise.llm.tasks import decoded, map_texts, per_worker, run_sums, struct_column
 from reelwise.operators.ordering import top_per_group
 from reelwise.operators.skew import lookup
 from reelwise.sources.workspace import store, temporary_tables
@@ -29,6 +29,14 @@ _GUESS = "lang_pred string, score double, bits_per_byte double"
 _SLICE_BYTES = 2 << 20
 _MIN_SAMPLE_BYTES = 256
 _SPARE_DRAWS = 40
+# About a sentence: samples are tried out in pieces of this size, and a text may change its language between them.
+_PIECE_BYTES = 128
+_HELD_OUT_EVERY = 8
+# A bar lies this far from a language's own cost towards noise. A few foreign lines in a sample already bring
+# their whole language down to about half of that way.
+_MARGIN = 1 / 3
+# What one foreign line, address or key may add to a text, however short the text is.
+_STRAY_BITS = 192
 
 
 @dataclass(frozen=True)
@@ -81,8 +89,19 @@ class LanguageModel:
         return docs.withColumns({name: guess[name] for name in ("lang_pred", "score", "bits_per_byte")})
 
     def keep_recognised(self, docs: DataFrame, max_bits: float = NOISE_BITS) -> DataFrame:
-        """The rows, unchanged, that are not ``und`` and cost at most ``max_bits`` a byte in their language."""
-        return docs.filter(self._guess(docs.sparkSession)["bits_per_byte"] <= max_bits)
+        """The rows, unchanged, whose text is in a learned language or in a mix of them.
+
+        Each language has a bar between the cost of its own labelled text and ``max_bits``. A text stays if
+        it is not ``und``, costs at most ``max_bits`` a byte, and meets the bars as a whole or piece by piece.
+        About one foreign line is forgiven, so a text of a few sentences may stay whatever its language.
+        """
+        bars = {lang: _bar(sample, max_bits) for lang, sample in self.samples.items()}
+        identifier = per_worker(docs.sparkSession, _Identifier, dict(self.samples))
+
+        def recognised(texts: pa.Array) -> pa.Array:
+            return identifier().recognised(texts, bars, max_bits)
+
+        return docs.filter(map_texts(F.col("text"), recognised, "boolean", _SLICE_BYTES))
 
     def _guess(self, spark: SparkSession) -> Column:
         identifier = per_worker(spark, _Identifier, dict(self.samples))
@@ -98,6 +117,27 @@ def _excerpts(texts: list[bytes], size: int) -> bytes:
     return sample
 
 
+def _pieces(text: bytes) -> list[bytes]:
+    return [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
+
+
+def _bar(sample: bytes, max_bits: float) -> float:
+    """The most bits a byte that pass for a sample's language; ``max_bits`` if it is too short to hold any out.
+
+    A sample spells its own text for next to nothing, so some pieces are held out and spelled with the others.
+    The cost that nine in ten of them meet is moved neither by copies nor by a few wrong labels.
+    """
+    pieces, apart = _pieces(sample), slice(_HELD_OUT_EVERY - 1, -1, _HELD_OUT_EVERY)
+    if not pieces[apart]:
+        return max_bits
+    held_out = Stretches(pieces[apart])
+    del pieces[apart]
+    rest = b"".join(pieces)
+    costs = (CrossParser(rest).phrases(held_out) - 1) * np.log2(len(rest) + 256) / held_out.lengths
+    own = np.quantile(costs, 0.9)
+    return min(max_bits, own + _MARGIN * (max_bits - own))
+
+
 class _Folding:
     """Reduces a text to its letters and marks in lower case, as UTF-8 with one space around each word."""
 
@@ -142,3 +182,22 @@ class _Identifier:
         return struct_column(
             lang_pred=pa.array(language, pa.string()), score=score, bits_per_byte=pa.array(entropy, mask=~known)
         )
+
+    def recognised(self, texts: pa.Array, bars: Mapping[str, float], max_bits: float) -> pa.Array:
+        """Whether each text is within ``max_bits``, and within its language's bar or those of its pieces."""
+        guesses = self.guesses(texts)
+        entropy = guesses.field("bits_per_byte").to_numpy(zero_copy_only=False)
+        own_bars = np.array([bars.get(lang, max_bits) for lang in guesses.field("lang_pred").to_pylist()])
+        kept = entropy <= max_bits
+        doubtful = np.flatnonzero(kept & (entropy > own_bars))
+        if len(doubtful):
+            kept[doubtful] = self._excess_bits(texts.take(doubtful), bars) <= _STRAY_BITS
+        return pa.array(kept)
+
+    def _excess_bits(self, texts: pa.Array, bars: Mapping[str, float]) -> np.ndarray:
+        """How far each text exceeds the bars when every piece of it is read in the language that suits it best."""
+        cut = [_pieces(self.fold(text)) for text in decoded(texts)]
+        pieces = Stretches([piece for own in cut for piece in own])
+        bits = (np.column_stack([parser.phrases(pieces) for parser in self.parsers]) - 1) * self.phrase_bits
+        excess = bits - np.outer(pieces.lengths, [bars[lang] for lang in self.languages])
+        return run_sums(excess.min(axis=1), np.array([len(own) for own in cut]))
