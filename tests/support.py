@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -110,3 +111,13 @@ def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or math.isnan(got) and math.isnan(wanted)
     return type(got) is type(wanted) and got == wanted
+
+
+def shuffle_files(spark) -> dict[str, int]:
+    """The size of each file of shuffled rows that a local session holds."""
+    sizes = {}
+    for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file.name] = file.stat().st_size
+    return sizes

@@ -4,8 +4,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from reelwise.operators import corating, neighbours
+from reelwise.operators import corating, neighbours, skew
 from reelwise.operators.unlimited_neighbours import unlimited_neighbour_scores
 from reelwise.plans import collaborative, collaborative_sql, preparation_sql
 from reelwise.plans.inputs import load_cells
@@ -60,6 +61,20 @@ def test_cut_lists_stay_exact_on_odd_rows_without_broadcasts(shuffling_spark, al
     assert_same_rows(found.toArrow(), dense_neighbours(sql_frame(preparation_sql.RATING_MATRIX, odd_dir), 10))
 
 
+def test_rater_lists_travel_in_waves_of_a_few_times_the_matrix(shuffling_spark, monkeypatch):
+    carried = []
+
+    def measuring(rows, *others):
+        carried.append(rows.agg(F.sum(F.octet_length("raters"))).first()[0] / 16)
+        return skew.grouped_evenly(rows, *others)
+
+    monkeypatch.setattr(corating, "grouped_evenly", measuring)
+    cells = blockbuster_cells(240, seed=2)
+    found = neighbours.nearest_neighbours(store(shuffling_spark.createDataFrame(cells), "cells"), tile_work=5_000)
+    assert_same_rows(found.toArrow(), dense_neighbours(cells, 10))
+    assert max(carried) < 14 * len(cells) < sum(carried)
+
+
 @pytest.fixture
 def products(monkeypatch):
     """The number of multiplications in each search so far."""
