@@ -53,7 +53,7 @@ def test_agreement_with_sql(spark, medium_dir, query):
 
 def test_secret_spans(with_documents):
     for doc, row in with_documents(queries.secret_spans):
-        spans = known_spans(doc["text"])
+        spans = known_spans(doc["text"], whole_matches=True)
         kinds, listed = Counter(span[0] for span in spans), [":".join(map(str, span)) for span in spans]
         assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == sha256(",".join(listed).encode())
