@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from reelwise.plans import streams
+from reelwise.plans import preparation, streams
 from reelwise.sources import filesystem
 from reelwise.sources.workspace import scratch_path
 
@@ -20,3 +20,9 @@ def new_tables(spark):
 def test_request_scoring_keeps_only_what_it_has_saved(spark, odd_dir, tmp_path, new_tables):
     assert streams.stream_request_scoring(spark, odd_dir, str(tmp_path)).count() > 0
     assert new_tables() == set()
+
+
+def test_prepared_rows_are_gone_before_raw_repeats_are_counted(spark, odd_dir, new_tables):
+    figures = preparation.prepared_data_quality(spark, odd_dir)
+    assert new_tables() == {"prepared-figures"}
+    assert figures.first().n_prepared > 0
