@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from reelwise.plans import preparation, streams
+from reelwise.models.registry import fit_model
+from reelwise.plans import prediction, preparation, streams
 from reelwise.sources import filesystem
 from reelwise.sources.workspace import scratch_path
 
@@ -26,3 +27,15 @@ def test_prepared_rows_are_gone_before_raw_repeats_are_counted(spark, odd_dir, n
     figures = preparation.prepared_data_quality(spark, odd_dir)
     assert new_tables() == {"prepared-figures"}
     assert figures.first().n_prepared > 0
+
+
+def test_trees_grow_beside_nothing_but_the_feature_rows(spark, odd_dir, new_tables, monkeypatch):
+    beside = []
+
+    def fitting(*given):
+        beside.append(new_tables())
+        return fit_model(*given, trees=2)
+
+    monkeypatch.setattr(prediction, "fit_model", fitting)
+    assert prediction.boosted_like_predictions(spark, odd_dir).toPandas().probability.between(0, 1).all()
+    assert beside == [{"feature-rows"}]
