@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from reelwise.models.registry import fit_model
-from reelwise.plans import prediction, preparation, streams
-from reelwise.sources import filesystem
+from reelwise.operators import blocks, features
+from reelwise.operators.factorization import factorize
+from reelwise.plans import prediction, preparation, serving, streams
+from reelwise.sources import filesystem, workspace
 from reelwise.sources.workspace import scratch_path
 
 
@@ -39,3 +41,24 @@ def test_trees_grow_beside_nothing_but_the_feature_rows(spark, odd_dir, new_tabl
     monkeypatch.setattr(prediction, "fit_model", fitting)
     assert prediction.boosted_like_predictions(spark, odd_dir).toPandas().probability.between(0, 1).all()
     assert beside == [{"feature-rows"}]
+
+
+def test_the_split_is_gone_before_factors_are_fitted_for_unseen_movies(spark, odd_dir, new_tables, monkeypatch):
+    beside = []
+
+    def fitting(cells, components):
+        beside.append(new_tables())
+        return factorize(cells, components, "random", max_iterations=1)
+
+    monkeypatch.setattr(features, "factorize", fitting)
+    assert serving.user_unseen_features(spark, odd_dir).count() > 0
+    assert "cells" in beside[0] and "split" not in beside[0]
+
+
+def test_dense_starting_vectors_travel_in_more_waves(odd_dataset, monkeypatch):
+    cells, receive, waves = odd_dataset.tables.cells, blocks.Stations.receive, []
+    expected = factorize(cells, 3, max_iterations=1, blocks=2).fit_error
+    monkeypatch.setattr(blocks.Stations, "receive", lambda *given: waves.append(given[-1]) or receive(*given))
+    monkeypatch.setattr(workspace, "_WAVE_ROWS", cells.count() // 2)
+    assert factorize(cells, 3, max_iterations=1, blocks=2).fit_error == pytest.approx(expected)
+    assert waves == [*[2] * 8, 1, 1]
